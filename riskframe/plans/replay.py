@@ -8,8 +8,11 @@ is reachable only through its stored description (exactly, for updates; with
 spaces trimmed, for deletes), and a row's description changes only through such a
 change.  All other rows keep their state, so their register count is computed once
 and their descriptions form a fixed set that blocks duplicate inserts.  The replay
-then runs over the much smaller reachable part, checkpointing every few days to
+then runs over the much smaller reachable part, checkpointing after every day to
 keep the plan short.
+
+The days themselves run one after another: a day's inserts are checked against
+the descriptions left by all earlier days, so the log has no shorter closed form.
 """
 
 from __future__ import annotations
@@ -33,7 +36,6 @@ def daily_register_sizes(
     changes: DataFrame,
     accounts: DataFrame,
     policy: Policy,
-    block_days: int = 14,
 ) -> DataFrame:
     """``day, register_size`` at the end of every day that has authorized risk_data changes."""
     spark = risks.sparkSession
@@ -66,24 +68,22 @@ def daily_register_sizes(
         raise ValueError("change log spans too many days to replay")
 
     state = reachable.select(*RISK_COLUMNS).checkpoint(eager=True)
-    sizes: list[tuple] = []
-    for start in range(0, len(days), block_days):
-        block = days[start : start + block_days]
-        counts = []
-        for day in block:
-            batch = log.filter(F.col("__day") == F.lit(day))
-            survivors = ch.delete_risks(state, batch)
-            updated = ch.update_risks(survivors, batch, policy)
-            inserted = ch.insert_new_risks(
-                state, batch, policy, base_id=F.lit(base_id), first_seq=F.lit(first_seq)
-            ).select(*RISK_COLUMNS)
-            state = updated.unionByName(inserted)
-            counts.append(
-                register_rows(state, policy).agg(F.count(F.lit(1)).alias("n")).select(F.lit(day).alias("day"), "n")
-            )
-        merged = counts[0]
-        for c in counts[1:]:
-            merged = merged.unionByName(c)
-        sizes.extend((r["day"], r["n"] + fixed_size) for r in merged.collect())
-        state = state.checkpoint(eager=True)
-    return spark.createDataFrame(sizes, "day date, register_size bigint")
+    sizes = []
+    for day in days:
+        batch = log.filter(F.col("__day") == F.lit(day))
+        survivors = ch.delete_risks(state, batch)
+        updated = ch.update_risks(survivors, batch, policy)
+        inserted = ch.insert_new_risks(
+            state, batch, policy, base_id=F.lit(base_id), first_seq=F.lit(first_seq)
+        ).select(*RISK_COLUMNS)
+        # The next day reads this day's snapshot twice (deletes/updates and the insert
+        # check); checkpointing keeps each day's plan one step deep.
+        state = updated.unionByName(inserted).checkpoint(eager=True)
+        sizes.append(register_rows(state, policy).agg(F.count(F.lit(1)).alias("n")).select(F.lit(day).alias("day"), "n"))
+    if not sizes:
+        return spark.createDataFrame([], "day date, register_size bigint")
+    # Every day's count reads its own small checkpoint; the union runs as one job.
+    merged = sizes[0]
+    for c in sizes[1:]:
+        merged = merged.unionByName(c)
+    return merged.select("day", (F.col("n") + F.lit(fixed_size)).cast("bigint").alias("register_size"))

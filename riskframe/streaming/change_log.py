@@ -27,10 +27,18 @@ BATCH_PREFIX = "batch_"
 
 
 def change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the change log files under ``path`` with the fixed change schema."""
+    """Stream the change log under ``path`` with the fixed change schema.
+
+    ``path`` is a folder that receives new Parquet files as changes arrive, or a
+    single Parquet file; a file is watched through its folder with a name filter,
+    because the file source tracks new files per folder.
+    """
     reader = spark.readStream.schema(CHANGE_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    fs, p = _hadoop_path(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return reader.option("pathGlobFilter", p.getName()).load(p.getParent().toString())
     return reader.load(path)
 
 
