@@ -53,6 +53,12 @@ def appetite_flags(df: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
+def register_flag(df: DataFrame, policy: Policy, name: str = "in_register") -> DataFrame:
+    """Add boolean ``name``: the row is above its type's ceiling and not an accepted opportunity."""
+    flagged = _with_appetite(df, policy)
+    return flagged.select(*[c for c in df.columns if c != name], (_exceeds() & ~is_opportunity()).alias(name))
+
+
 def register_candidates(df: DataFrame) -> DataFrame:
     """Cheap necessary conditions for register membership, pushed down to the scan.
 
@@ -90,5 +96,6 @@ __all__ = [
     "register_candidates",
     "risk_register",
     "register_rows",
+    "register_flag",
     "RISK_COLUMNS",
 ]

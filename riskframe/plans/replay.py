@@ -1,89 +1,215 @@
 """Replay the change log onto risk_data one day at a time and track the register's size.
 
 Each day's authorized risk_data changes form one batch, applied with the batch rules
-of :mod:`riskframe.plans.batches` to the snapshot left by the previous day.
-
-Only rows that some update or delete can ever reach take part in the replay: a row
-is reachable only through its stored description (exactly, for updates; with
-spaces trimmed, for deletes), and a row's description changes only through such a
-change.  All other rows keep their state, so their register count is computed once
-and their descriptions form a fixed set that blocks duplicate inserts.  The replay
-then runs over the much smaller reachable part, checkpointing after every day to
-keep the plan short.
-
-The days themselves run one after another: a day's inserts are checked against
-the descriptions left by all earlier days, so the log has no shorter closed form.
+of :mod:`riskframe.plans.batches` to the snapshot left by the previous day: deletes
+match the space-trimmed description, updates the exact description (the highest seq
+of the day wins and may rename), inserts are checked against the descriptions that
+existed before the day, and only the lowest seq of a description is inserted.
+
+The replay never materialises a snapshot per day.  Two facts make it small:
+
+* Rows that share a description are matched by the same keys, so they move
+  together; and register membership depends only on a row's type, residual rating
+  and opportunity flag, which an update overwrites.  A snapshot is therefore fully
+  described, for counting, by ``(description, in_register) -> rows``.
+* Descriptions interact only through renames (an update key and its new
+  description), through trimming (a delete key and the padded descriptions it
+  removes) and through the insert check (the same description).  Linking those
+  pairs splits all descriptions into independent components, found with Spark by
+  label propagation.
+
+Descriptions that no update or delete can ever reach keep their rows unchanged
+for the whole log; they only block inserts of their own text, which is settled
+with one anti join.  Each remaining component is replayed day by day inside one
+``applyInPandas`` group over its pre-aggregated events: at most one delete flag,
+one winning update and one winning insert per description and day, so a group's
+size is bounded by its descriptions times the days of the log, however many rows
+share a description or however many changes hit one key.  The groups emit the
+change of the register size per day, and a running sum over the days (one row per
+calendar day) turns those into sizes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.text import trim_spaces
-from riskframe.operators import changes as ch
 from riskframe.operators.accounts import authorized
-from riskframe.operators.appetite import register_rows
+from riskframe.operators.appetite import register_flag, register_rows
+from riskframe.operators.changes import changes_for
 from riskframe.policy import Policy
-from riskframe.schema import RISK_COLUMNS
 from riskframe.sources.storage import ensure_checkpoint_dir
 
-MAX_REPLAY_DAYS = 100_000
+# Label propagation stops after this many rounds without convergence (the longest
+# chain of linked descriptions it can resolve is about this long).
+MAX_LINK_ROUNDS = 200
+
+EVENT_SCHEMA = "comp string, kind string, day date, name string, new_name string, flag boolean, cnt long"
+
+
+def _components(edges: DataFrame) -> DataFrame:
+    """``node, comp``: every node of the undirected ``a, b`` edge list labelled by its component.
 
+    Each node takes the smallest label among itself and its neighbours until no
+    label changes; every round is checkpointed so the plan stays one round deep.
+    """
+    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = both.filter(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct().checkpoint(eager=True)
+    labels = both.select(F.col("a").alias("node")).distinct().withColumn("comp", F.col("node")).checkpoint(eager=True)
+    for _ in range(MAX_LINK_ROUNDS):
+        offered = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("comp").alias("offer"))
+        nxt = (
+            labels.join(offered.withColumnRenamed("a", "node"), "node", "left")
+            .select("node", F.least("comp", F.coalesce("offer", "comp")).alias("comp"), (F.col("offer") < F.col("comp")).alias("moved"))
+            .checkpoint(eager=True)
+        )
+        labels = nxt.select("node", "comp")
+        if nxt.filter(F.coalesce("moved", F.lit(False))).limit(1).count() == 0:
+            return labels
+    raise RuntimeError("linked descriptions did not settle; raise MAX_LINK_ROUNDS")
 
-def daily_register_sizes(
-    risks: DataFrame,
-    changes: DataFrame,
-    accounts: DataFrame,
-    policy: Policy,
-) -> DataFrame:
+
+def _replay_component(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Replay one component's events day by day; return ``day, delta`` of its register rows."""
+    state: dict = defaultdict(lambda: [0, 0])
+    init = pdf[pdf["kind"] == "init"]
+    for name, flag, cnt in zip(init["name"], init["flag"], init["cnt"]):
+        state[name][int(bool(flag))] += int(cnt)
+    events = pdf[pdf["kind"] != "init"].sort_values("day", kind="stable")
+    reg = sum(c[1] for c in state.values())
+    out_days, out_deltas = [], []
+    for day, ev in events.groupby("day", sort=True):
+        deletes = set(ev.loc[ev["kind"] == "delete", "name"])
+        upd = ev[ev["kind"] == "update"]
+        updates = {k: (n, bool(f)) for k, n, f in zip(upd["name"], upd["new_name"], upd["flag"])}
+        ins = ev[ev["kind"] == "insert"]
+        alive = {n for n, c in state.items() if c[0] + c[1] > 0}
+        nxt: dict = defaultdict(lambda: [0, 0])
+        for name, counts in state.items():
+            total = counts[0] + counts[1]
+            if total == 0:
+                continue
+            if name is not None and name.strip(" ") in deletes:
+                continue
+            if name in updates:
+                new_name, flag = updates[name]
+                nxt[new_name][int(flag)] += total
+            else:
+                nxt[name][0] += counts[0]
+                nxt[name][1] += counts[1]
+        for name, flag in zip(ins["name"], ins["flag"]):
+            if name not in alive:
+                nxt[name][int(bool(flag))] += 1
+        state = nxt
+        new_reg = sum(c[1] for c in state.values())
+        if new_reg != reg:
+            out_days.append(day)
+            out_deltas.append(new_reg - reg)
+        reg = new_reg
+    return pd.DataFrame({"day": pd.Series(out_days, dtype="object"), "delta": pd.Series(out_deltas, dtype="int64")})
+
+
+def daily_register_sizes(risks: DataFrame, changes: DataFrame, accounts: DataFrame, policy: Policy) -> DataFrame:
     """``day, register_size`` at the end of every day that has authorized risk_data changes."""
     spark = risks.sparkSession
     ensure_checkpoint_dir(spark)
     ok = authorized(changes.filter(F.col("target_table") == F.lit("risk_data")), accounts).withColumn(
-        "__day", F.to_date("submitted_at")
+        "day", F.to_date("submitted_at")
     )
-    ok = ok.checkpoint(eager=True)
+    ok = ok.filter(F.col("day").isNotNull()).checkpoint(eager=True)
 
-    keys = (
-        ok.filter(F.col("action").isin("update", "delete") & F.col("target_key").isNotNull())
-        .select(F.col("target_key").alias("__key"))
+    # Per (key, day): whether it deletes, the winning update (highest seq) and insert (lowest seq).
+    deletes = (
+        changes_for(ok, "risk_data", "delete")
+        .filter(F.col("target_key").isNotNull())
+        .select(F.col("target_key").alias("name"), "day")
         .distinct()
     )
-    exact = risks.join(keys, risks["risk_description"] == keys["__key"], "left_semi")
-    trimmed = risks.join(keys, trim_spaces(risks["risk_description"]) == keys["__key"], "left_semi")
-    reachable = exact.unionByName(trimmed).dropDuplicates(["id"])
-    fixed = risks.join(reachable.select("id"), "id", "left_anti")
-    fixed_size = register_rows(fixed, policy).agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
-
-    fixed_names = fixed.select("risk_description").filter(F.col("risk_description").isNotNull()).distinct()
-    inserts = ok.filter((F.col("action") == F.lit("insert")) & F.col("risk_description").isNotNull())
-    open_inserts = inserts.join(fixed_names, "risk_description", "left_anti")
-    log = ok.filter(F.col("action") != F.lit("insert")).unionByName(open_inserts).checkpoint(eager=True)
-
-    base_id = risks.agg(F.max("id")).collect()[0][0] or 0
-    first_seq = ok.agg(F.min("seq")).collect()[0][0] or 0
-    days = [r[0] for r in ok.select("__day").filter(F.col("__day").isNotNull()).distinct().orderBy("__day").limit(MAX_REPLAY_DAYS + 1).collect()]
-    if len(days) > MAX_REPLAY_DAYS:
-        raise ValueError("change log spans too many days to replay")
-
-    state = reachable.select(*RISK_COLUMNS).checkpoint(eager=True)
-    sizes = []
-    for day in days:
-        batch = log.filter(F.col("__day") == F.lit(day))
-        survivors = ch.delete_risks(state, batch)
-        updated = ch.update_risks(survivors, batch, policy)
-        inserted = ch.insert_new_risks(
-            state, batch, policy, base_id=F.lit(base_id), first_seq=F.lit(first_seq)
-        ).select(*RISK_COLUMNS)
-        # The next day reads this day's snapshot twice (deletes/updates and the insert
-        # check); checkpointing keeps each day's plan one step deep.
-        state = updated.unionByName(inserted).checkpoint(eager=True)
-        sizes.append(register_rows(state, policy).agg(F.count(F.lit(1)).alias("n")).select(F.lit(day).alias("day"), "n"))
-    if not sizes:
-        return spark.createDataFrame([], "day date, register_size bigint")
-    # Every day's count reads its own small checkpoint; the union runs as one job.
-    merged = sizes[0]
-    for c in sizes[1:]:
-        merged = merged.unionByName(c)
-    return merged.select("day", (F.col("n") + F.lit(fixed_size)).cast("bigint").alias("register_size"))
+    upd = register_flag(policy.with_ratings(changes_for(ok, "risk_data", "update").filter(F.col("target_key").isNotNull())), policy)
+    updates = (
+        upd.groupBy(F.col("target_key").alias("name"), "day")
+        .agg(F.max(F.struct("seq", F.col("risk_description").alias("new_name"), F.col("in_register").alias("flag"))).alias("w"))
+        .select("name", "day", "w.new_name", "w.flag")
+    )
+    ins = register_flag(
+        policy.with_ratings(changes_for(ok, "risk_data", "insert").filter(F.col("risk_description").isNotNull())), policy
+    )
+    keys = deletes.select("name").unionByName(updates.select("name")).distinct()
+
+    # Rows no key can reach stay as they are; their descriptions block inserts for good.
+    reachable = risks.join(keys, risks["risk_description"] == keys["name"], "left_semi").unionByName(
+        risks.join(keys, trim_spaces(risks["risk_description"]) == keys["name"], "left_semi")
+    ).dropDuplicates(["id"])
+    fixed_names = (
+        risks.join(reachable.select("id"), "id", "left_anti")
+        .select(F.col("risk_description").alias("name"))
+        .filter(F.col("name").isNotNull())
+        .distinct()
+    )
+    inserts = (
+        ins.groupBy(F.col("risk_description").alias("name"), "day")
+        .agg(F.min(F.struct("seq", F.col("in_register").alias("flag"))).alias("w"))
+        .select("name", "day", "w.flag")
+        .join(fixed_names, "name", "left_anti")
+    )
+    init = (
+        register_flag(reachable, policy)
+        .groupBy(F.col("risk_description").alias("name"), F.col("in_register").alias("flag"))
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+
+    # Link descriptions that can affect one another, and every node to its trimmed form.
+    nodes = (
+        init.select("name")
+        .unionByName(keys.select("name"))
+        .unionByName(updates.select(F.col("new_name").alias("name")))
+        .unionByName(inserts.select("name"))
+        .filter(F.col("name").isNotNull())
+        .distinct()
+    )
+    edges = (
+        nodes.select(F.col("name").alias("a"), F.col("name").alias("b"))
+        .unionByName(nodes.select(F.col("name").alias("a"), trim_spaces("name").alias("b")))
+        .unionByName(updates.select(F.col("name").alias("a"), F.col("new_name").alias("b")))
+    )
+    comp = _components(edges)
+
+    def tagged(df: DataFrame, kind: str) -> DataFrame:
+        cols = {
+            "day": F.lit(None).cast("date"),
+            "new_name": F.lit(None).cast("string"),
+            "flag": F.lit(None).cast("boolean"),
+            "cnt": F.lit(None).cast("long"),
+        }
+        for c in df.columns:
+            cols.pop(c, None)
+        return (
+            df.withColumns(cols)
+            .join(comp.withColumnRenamed("node", "name"), "name")
+            .select("comp", F.lit(kind).alias("kind"), "day", "name", "new_name", "flag", F.col("cnt").cast("long"))
+        )
+
+    events = (
+        tagged(init, "init")
+        .unionByName(tagged(deletes, "delete"))
+        .unionByName(tagged(updates, "update"))
+        .unionByName(tagged(inserts, "insert"))
+    )
+    deltas = events.groupBy("comp").applyInPandas(_replay_component, "day date, delta long")
+    per_day = deltas.groupBy("day").agg(F.sum("delta").alias("delta"))
+
+    base = register_rows(risks, policy).agg(F.count(F.lit(1)).alias("n")).scalar()
+    days = ok.select("day").distinct()
+    # One row per calendar day of the log: a bounded table, so a single ordered window is fine.
+    running = F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(
+        Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        days.join(per_day, "day", "left")
+        .select("day", (base + running).cast("bigint").alias("register_size"))
+        .orderBy("day")
+    )
