@@ -2,7 +2,7 @@
 
 ``newest_first`` numbers every row with its global position without a global
 window (which would pull all rows into one task): rows are range-partitioned and
-sorted by Spark, the sorted partitions are checkpointed so their boundaries stay
+sorted by Spark, the sorted partitions are written out so their boundaries stay
 fixed, and each row's position is its partition's offset plus its index inside the
 partition.  Offsets come from one row per partition, a table whose size is bounded
 by the partition count.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.sources.storage import ensure_checkpoint_dir
+from riskframe.sources.storage import ensure_checkpoint_dir, materialize
 
 
 def newest_first_order() -> list[Column]:
@@ -35,7 +35,7 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
         .withColumn("__row", F.monotonically_increasing_id())
     )
     # Freeze the sorted partitions; recomputing the sort could move its range boundaries.
-    frozen = tagged.checkpoint(eager=True)
+    frozen = tagged.transform(materialize)
     sizes = frozen.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
     offsets = sizes.withColumn(
         "__offset",

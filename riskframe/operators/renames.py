@@ -14,7 +14,7 @@ Two distributed steps replace the sequential replay:
 2. *Pointer doubling.*  Each rename keeps a pointer to the first link not yet
    covered, the count covered and the last name reached; every round joins the
    table with itself and doubles the covered length, so chains of length L finish
-   in about log2(L) rounds.  Each round is checkpointed to keep lineage short.
+   in about log2(L) rounds.  Each round is written out to keep lineage short.
 
 Seqs strictly increase along a chain, so chains end even when names cycle.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.changes import changes_for
-from riskframe.sources.storage import ensure_checkpoint_dir
+from riskframe.sources.storage import ensure_checkpoint_dir, materialize
 
 DEFAULT_BUCKET_WIDTH = 1 << 20
 
@@ -73,7 +73,7 @@ def _chain_ends(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     ensure_checkpoint_dir(spark)
     state = links.select(
         "seq", F.col("next_seq").alias("ptr"), F.lit(1).cast("bigint").alias("cnt"), F.col("new").alias("last")
-    ).checkpoint(eager=True)
+    ).transform(materialize)
     for _ in range(max_rounds):
         if state.filter(F.col("ptr").isNotNull()).limit(1).count() == 0:
             return state
@@ -87,7 +87,7 @@ def _chain_ends(links: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(has, F.col("__ptr")).otherwise(F.col("ptr")).alias("ptr"),
             (F.col("cnt") + F.when(has, F.col("__cnt")).otherwise(F.lit(0))).alias("cnt"),
             F.when(has, F.col("__last")).otherwise(F.col("last")).alias("last"),
-        ).checkpoint(eager=True)
+        ).transform(materialize)
     raise RuntimeError("rename chains did not converge; increase max_rounds")
 
 

@@ -21,19 +21,22 @@ The replay never materialises a snapshot per day.  Two facts make it small:
 Descriptions that no update or delete can ever reach keep their rows unchanged
 for the whole log; they only block inserts of their own text, which is settled
 with one anti join.  Each remaining component is replayed day by day inside one
-``applyInPandas`` group over its pre-aggregated events: at most one delete flag,
-one winning update and one winning insert per description and day, so a group's
-size is bounded by its descriptions times the days of the log, however many rows
-share a description or however many changes hit one key.  The groups emit the
+pass over its pre-aggregated events, which Spark partitions by component and
+sorts by day: at most one delete flag, one winning update and one winning insert
+per description and day, so the state held for a component is bounded by its
+descriptions, however many rows share a description or however many changes hit
+one key, and a task holds one component at a time.  The groups emit the
 change of the register size per day, and a running sum over the days (one row per
 calendar day) turns those into sizes.
 """
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,75 +45,115 @@ from riskframe.operators.accounts import authorized
 from riskframe.operators.appetite import register_flag, register_rows
 from riskframe.operators.changes import changes_for
 from riskframe.policy import Policy
-from riskframe.sources.storage import ensure_checkpoint_dir
+from riskframe.sources.storage import ensure_checkpoint_dir, materialize
 
 # Label propagation stops after this many rounds without convergence (the longest
 # chain of linked descriptions it can resolve is about this long).
 MAX_LINK_ROUNDS = 200
 
-EVENT_SCHEMA = "comp string, kind string, day date, name string, new_name string, flag boolean, cnt long"
+# Executors run the per-component replay below; sending this module's code with the
+# tasks means executors need only pandas, not this package, on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _components(edges: DataFrame) -> DataFrame:
-    """``node, comp``: every node of the undirected ``a, b`` edge list labelled by its component.
+def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, comp``: every node labelled by its component under the undirected ``a, b`` links.
 
-    Each node takes the smallest label among itself and its neighbours until no
-    label changes; every round is checkpointed so the plan stays one round deep.
+    Nodes without links are their own component.  Linked nodes take the smallest
+    label among themselves and their neighbours until no label changes; only the
+    linked part (renames and padded descriptions, a small share of all nodes) takes
+    part in the rounds, and each round is written out so the plan stays one round deep.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.filter(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct().checkpoint(eager=True)
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("comp", F.col("node")).checkpoint(eager=True)
-    for _ in range(MAX_LINK_ROUNDS):
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = both.filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
+    both = both.distinct().transform(materialize)
+    labels = both.select(F.col("a").alias("node")).distinct().withColumn("comp", F.col("node")).transform(materialize)
+    for rounds in range(MAX_LINK_ROUNDS):
         offered = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("comp").alias("offer"))
         nxt = (
             labels.join(offered.withColumnRenamed("a", "node"), "node", "left")
-            .select("node", F.least("comp", F.coalesce("offer", "comp")).alias("comp"), (F.col("offer") < F.col("comp")).alias("moved"))
-            .checkpoint(eager=True)
+            .select(
+                "node",
+                F.least("comp", F.coalesce("offer", "comp")).alias("comp"),
+                F.coalesce(F.col("offer") < F.col("comp"), F.lit(False)).alias("moved"),
+            )
+            .transform(materialize)
         )
         labels = nxt.select("node", "comp")
-        if nxt.filter(F.coalesce("moved", F.lit(False))).limit(1).count() == 0:
-            return labels
+        if nxt.filter("moved").limit(1).count() == 0:
+            return nodes.join(labels, "node", "left").select("node", F.coalesce("comp", "node").alias("comp"))
     raise RuntimeError("linked descriptions did not settle; raise MAX_LINK_ROUNDS")
 
 
-def _replay_component(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one component's events day by day; return ``day, delta`` of its register rows."""
-    state: dict = defaultdict(lambda: [0, 0])
-    init = pdf[pdf["kind"] == "init"]
-    for name, flag, cnt in zip(init["name"], init["flag"], init["cnt"]):
-        state[name][int(bool(flag))] += int(cnt)
-    events = pdf[pdf["kind"] != "init"].sort_values("day", kind="stable")
-    reg = sum(c[1] for c in state.values())
-    out_days, out_deltas = [], []
-    for day, ev in events.groupby("day", sort=True):
-        deletes = set(ev.loc[ev["kind"] == "delete", "name"])
-        upd = ev[ev["kind"] == "update"]
-        updates = {k: (n, bool(f)) for k, n, f in zip(upd["name"], upd["new_name"], upd["flag"])}
-        ins = ev[ev["kind"] == "insert"]
-        alive = {n for n, c in state.items() if c[0] + c[1] > 0}
-        nxt: dict = defaultdict(lambda: [0, 0])
-        for name, counts in state.items():
-            total = counts[0] + counts[1]
-            if total == 0:
-                continue
-            if name is not None and name.strip(" ") in deletes:
-                continue
-            if name in updates:
-                new_name, flag = updates[name]
-                nxt[new_name][int(flag)] += total
-            else:
-                nxt[name][0] += counts[0]
-                nxt[name][1] += counts[1]
-        for name, flag in zip(ins["name"], ins["flag"]):
-            if name not in alive:
-                nxt[name][int(bool(flag))] += 1
-        state = nxt
+def _apply_day(state: dict, deletes: set, updates: dict, inserts: list) -> dict:
+    """One day's batch on ``name -> [rows outside, rows in register]``; returns the new state."""
+    alive = {n for n, c in state.items() if c[0] + c[1] > 0}
+    nxt: dict = defaultdict(lambda: [0, 0])
+    for name, counts in state.items():
+        total = counts[0] + counts[1]
+        if total == 0 or (name is not None and name.strip(" ") in deletes):
+            continue
+        if name in updates:
+            new_name, flag = updates[name]
+            nxt[new_name][int(flag)] += total
+        else:
+            nxt[name][0] += counts[0]
+            nxt[name][1] += counts[1]
+    for name, flag in inserts:
+        if name not in alive:
+            nxt[name][int(flag)] += 1
+    return nxt
+
+
+def _replay_partitions(batches):
+    """Replay every component of a partition sorted by ``comp, day`` (initial rows first).
+
+    Yields ``day, delta``: the change of the component's register rows at the end
+    of each day that changed it.  Only the current component is held in memory.
+    """
+    comp = day = None
+    state: dict = {}
+    deletes: set = set()
+    updates: dict = {}
+    inserts: list = []
+    reg = 0
+    days: list = []
+    deltas: list = []
+
+    def close_day():
+        nonlocal state, reg
+        if day is None:
+            return
+        state = _apply_day(state, deletes, updates, inserts)
         new_reg = sum(c[1] for c in state.values())
         if new_reg != reg:
-            out_days.append(day)
-            out_deltas.append(new_reg - reg)
+            days.append(day)
+            deltas.append(new_reg - reg)
         reg = new_reg
-    return pd.DataFrame({"day": pd.Series(out_days, dtype="object"), "delta": pd.Series(out_deltas, dtype="int64")})
+
+    for pdf in batches:
+        cols = [pdf[c].tolist() for c in ("comp", "kind", "day", "name", "new_name", "flag", "cnt")]
+        for c, kind, d, name, new_name, flag, cnt in zip(*cols):
+            if c != comp or d != day:
+                close_day()
+                if c != comp:
+                    comp, state, reg = c, defaultdict(lambda: [0, 0]), 0
+                day, deletes, updates, inserts = d, set(), {}, []
+            if kind == "init":
+                state[name][int(bool(flag))] += int(cnt)
+                reg += int(cnt) if flag else 0
+            elif kind == "delete":
+                deletes.add(name)
+            elif kind == "update":
+                updates[name] = (new_name, bool(flag))
+            else:
+                inserts.append((name, bool(flag)))
+        if days:
+            yield pd.DataFrame({"day": pd.Series(days, dtype="object"), "delta": pd.Series(deltas, dtype="int64")})
+            days, deltas = [], []
+    close_day()
+    if days:
+        yield pd.DataFrame({"day": pd.Series(days, dtype="object"), "delta": pd.Series(deltas, dtype="int64")})
 
 
 def daily_register_sizes(risks: DataFrame, changes: DataFrame, accounts: DataFrame, policy: Policy) -> DataFrame:
@@ -120,7 +163,7 @@ def daily_register_sizes(risks: DataFrame, changes: DataFrame, accounts: DataFra
     ok = authorized(changes.filter(F.col("target_table") == F.lit("risk_data")), accounts).withColumn(
         "day", F.to_date("submitted_at")
     )
-    ok = ok.filter(F.col("day").isNotNull()).checkpoint(eager=True)
+    ok = ok.filter(F.col("day").isNotNull()).transform(materialize)
 
     # Per (key, day): whether it deletes, the winning update (highest seq) and insert (lowest seq).
     deletes = (
@@ -162,44 +205,44 @@ def daily_register_sizes(risks: DataFrame, changes: DataFrame, accounts: DataFra
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
 
-    # Link descriptions that can affect one another, and every node to its trimmed form.
-    nodes = (
-        init.select("name")
-        .unionByName(keys.select("name"))
-        .unionByName(updates.select(F.col("new_name").alias("name")))
-        .unionByName(inserts.select("name"))
-        .filter(F.col("name").isNotNull())
-        .distinct()
-    )
-    edges = (
-        nodes.select(F.col("name").alias("a"), F.col("name").alias("b"))
-        .unionByName(nodes.select(F.col("name").alias("a"), trim_spaces("name").alias("b")))
-        .unionByName(updates.select(F.col("name").alias("a"), F.col("new_name").alias("b")))
-    )
-    comp = _components(edges)
-
     def tagged(df: DataFrame, kind: str) -> DataFrame:
-        cols = {
+        fill = {
             "day": F.lit(None).cast("date"),
             "new_name": F.lit(None).cast("string"),
             "flag": F.lit(None).cast("boolean"),
             "cnt": F.lit(None).cast("long"),
         }
-        for c in df.columns:
-            cols.pop(c, None)
-        return (
-            df.withColumns(cols)
-            .join(comp.withColumnRenamed("node", "name"), "name")
-            .select("comp", F.lit(kind).alias("kind"), "day", "name", "new_name", "flag", F.col("cnt").cast("long"))
-        )
+        present = {c: F.col(c) for c in df.columns if c in fill}
+        cols = {**fill, **present}
+        return df.select(F.lit(kind).alias("kind"), "name", *[cols[c].alias(c) for c in ("day", "new_name", "flag")], cols["cnt"].cast("long").alias("cnt"))
 
-    events = (
+    # All events once, written so the graph and the replay below read the same rows.
+    raw = (
         tagged(init, "init")
         .unionByName(tagged(deletes, "delete"))
         .unionByName(tagged(updates, "update"))
         .unionByName(tagged(inserts, "insert"))
+        .transform(materialize)
     )
-    deltas = events.groupBy("comp").applyInPandas(_replay_component, "day date, delta long")
+
+    # Link descriptions that can affect one another: renames, and every name to its trimmed form.
+    nodes = (
+        raw.select("name")
+        .unionByName(raw.filter(F.col("kind") == F.lit("update")).select(F.col("new_name").alias("name")))
+        .filter(F.col("name").isNotNull())
+        .distinct()
+    )
+    links = nodes.select(F.col("name").alias("a"), trim_spaces("name").alias("b")).unionByName(
+        raw.filter(F.col("kind") == F.lit("update")).select(F.col("name").alias("a"), F.col("new_name").alias("b"))
+    )
+    comp = _components(nodes.select(F.col("name").alias("node")), links)
+    events = raw.join(comp.withColumnRenamed("node", "name"), "name").select(
+        "comp", "kind", "day", "name", "new_name", "flag", "cnt"
+    )
+
+    # A component's events meet in one partition, in day order with its initial rows first.
+    ordered = events.repartition("comp").sortWithinPartitions("comp", F.col("day").asc_nulls_first())
+    deltas = ordered.mapInPandas(_replay_partitions, "day date, delta long")
     per_day = deltas.groupBy("day").agg(F.sum("delta").alias("delta"))
 
     base = register_rows(risks, policy).agg(F.count(F.lit(1)).alias("n")).scalar()

@@ -25,14 +25,6 @@ from riskframe.schema import APPETITE_SCHEMA, MATRIX_SCHEMA, conform_schema
 MAX_BROADCAST_TYPES = 100_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    Counting stops after ``max_rows + 1`` rows, so the check stays cheap even when
-    the table turns out to be large.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 @dataclass(frozen=True)
@@ -59,22 +51,24 @@ class Policy:
         display_matrix: str = "display",
         max_broadcast_types: int = MAX_BROADCAST_TYPES,
     ) -> "Policy":
-        app = (
+        entries = (
             conform_schema(appetite, APPETITE_SCHEMA)
             .filter(F.col("policy") == F.lit(name))
             .filter(F.col("risk_type").isNotNull())
-            .dropDuplicates(["risk_type"])
-            .select(
-                "risk_type",
-                F.coalesce(F.col("risk_appetite"), F.array().cast("array<string>")).alias("risk_appetite"),
-            )
+        )
+        # The size bound is checked on the entries before deduplication (a plain scan,
+        # no shuffle); the deduplicated table can only be smaller.
+        small = entries.limit(max_broadcast_types + 1).count() <= max_broadcast_types
+        app = entries.dropDuplicates(["risk_type"]).select(
+            "risk_type",
+            F.coalesce(F.col("risk_appetite"), F.array().cast("array<string>")).alias("risk_appetite"),
         )
         # Ceiling = highest-ranked rating of the list, computed once on the small table.
         ranked = app.withColumn("ceiling_rank", F.array_max(F.transform("risk_appetite", lambda r: rating_rank(r))))
         ranked = ranked.withColumn("ceiling", rating_from_rank("ceiling_rank"))
         return cls(
             name=name,
-            appetite=bounded_broadcast(ranked, max_broadcast_types),
+            appetite=F.broadcast(ranked) if small else ranked,
             scoring=_matrix(matrix, scoring_matrix),
             display=_matrix(matrix, display_matrix),
         )

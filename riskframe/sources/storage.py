@@ -76,6 +76,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and return the table read back.
+
+    Cuts the lineage of iterative plans like ``checkpoint()``, but computes the plan
+    only once (an eager ``checkpoint()`` of an unpersisted frame runs it twice) and
+    leaves a plain table that any executor can re-read after a failure.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    root = spark.sparkContext.getCheckpointDir().rstrip("/")
+    path = f"{root}/riskframe-stages/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def new_output_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
     """A fresh, never-used folder ``<root>/<name>/<utc-stamp>-<random>``."""
     base = (root or shared_dir(spark)).rstrip("/")
