@@ -76,9 +76,15 @@ def insert_new_risks(
         .agg(F.min(F.struct("seq", *others)).alias("w"))
         .select("risk_description", "w.*")
     )
-    # Pre-aggregated key set: a description stored many times becomes one row per task.
-    existing = risks.select("risk_description").filter(F.col("risk_description").isNotNull()).distinct()
-    fresh = winners.join(existing, "risk_description", "left_anti")
+    # Only descriptions that some insert names are looked up in risk_data: the small
+    # set of winners is the build side, so the large table is scanned, not shuffled
+    # whole, when the winners fit a broadcast (adaptive execution decides at run time).
+    taken = (
+        risks.select("risk_description")
+        .join(winners.select("risk_description"), "risk_description", "left_semi")
+        .distinct()
+    )
+    fresh = winners.join(taken, "risk_description", "left_anti")
     if base_id is None:
         base_id = risks.agg(F.max("id")).scalar()
     if first_seq is None:
