@@ -152,7 +152,8 @@ def owner_register_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def heat_maps_after_appetite(spark: SparkSession, tables: str) -> DataFrame:
-    return hm.heat_maps(_register(spark, tables), policy(spark, tables))
+    pol = policy(spark, tables)
+    return hm.heat_maps(app.register_rows(read_risks(spark, tables), pol), pol)
 
 
 def register_drift(spark: SparkSession, tables: str) -> DataFrame:
