@@ -117,3 +117,24 @@ def test_register_job_writes_a_new_folder_and_a_csv(spark, small_tables):
     assert len(folders) == 2 and a.count() == b.count()
     for f in folders:
         assert os.path.exists(f"{f}/table/_SUCCESS") and glob.glob(f"{f}/csv/part-*.csv")
+
+
+def test_risk_table_stream_applies_each_change_once_across_restarts(spark, small_tables):
+    from riskframe.plans import batches
+    from riskframe.sources.tables import read_accounts, read_changes, read_risks
+
+    policy = jobs.policy(spark, small_tables)
+    risks, accounts = read_risks(spark, small_tables), read_accounts(spark, small_tables)
+    log = read_changes(spark, small_tables)
+    inbox = tempfile.mkdtemp(prefix="riskframe-inbox-")
+    out_dir = tempfile.mkdtemp(prefix="riskframe-stream-")
+    first, second = log.filter("seq <= 150"), log.filter("seq > 140")
+    first.write.mode("append").parquet(inbox)
+    change_log.run_risk_changes(spark, inbox, risks, accounts, policy, out_dir)
+    second.write.mode("append").parquet(inbox)
+    final = change_log.run_risk_changes(spark, inbox, risks, accounts, policy, out_dir)
+    # Expected: the first part as one batch, then the rows not seen before as the next batch.
+    step1 = batches.apply_risk_changes(risks, first, accounts, policy).snapshot
+    step1 = spark.createDataFrame(step1.collect(), step1.schema)
+    step2 = batches.apply_risk_changes(step1, second.filter("seq > 150"), accounts, policy).snapshot
+    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, step2.collect()))
