@@ -141,6 +141,12 @@ def parse_upload_dates(df: DataFrame) -> DataFrame:
     )
 
 
-def coerce_dates(df: DataFrame, column: str = "date_last_updated") -> DataFrame:
-    """Replace a typed date column by its strict ``yyyy-M-d`` parse (NULL when bad)."""
-    return df.withColumn(column, strict_ymd_date(column))
+def coerce_dates(df: DataFrame, column: str = "date_last_updated", fmt: str | None = None) -> DataFrame:
+    """Replace a typed date column by its parse, NULL when the text is not a date.
+
+    By default only ``yyyy-M-d`` is accepted (see :func:`strict_ymd_date`); ``fmt``
+    names another Spark datetime pattern, such as ``dd/MM/yyyy``, for sources that
+    write dates another way.
+    """
+    parsed = strict_ymd_date(column) if fmt is None else F.try_to_date(F.col(column), F.lit(fmt))
+    return df.withColumn(column, parsed)

@@ -47,10 +47,6 @@ from riskframe.operators.changes import changes_for
 from riskframe.policy import Policy
 from riskframe.sources.storage import ensure_checkpoint_dir, materialize
 
-# Label propagation stops after this many rounds without convergence (the longest
-# chain of linked descriptions it can resolve is about this long).
-MAX_LINK_ROUNDS = 200
-
 # Executors run the per-component replay below; sending this module's code with the
 # tasks means executors need only pandas, not this package, on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -59,30 +55,32 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``node, comp``: every node labelled by its component under the undirected ``a, b`` links.
 
-    Nodes without links are their own component.  Linked nodes take the smallest
-    label among themselves and their neighbours until no label changes; only the
-    linked part (renames and padded descriptions, a small share of all nodes) takes
-    part in the rounds, and each round is written out so the plan stays one round deep.
+    Nodes without links are their own component.  Linked nodes (renames and padded
+    descriptions, a small share of all nodes) repeat two steps until no label
+    changes: take the smallest label among themselves and their neighbours, then
+    jump to the label of their label, which halves long chains each round.  Labels
+    only decrease, so the loop ends; each round is written out so the plan stays
+    one round deep.
     """
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
     both = both.distinct().transform(materialize)
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("comp", F.col("node")).transform(materialize)
-    for rounds in range(MAX_LINK_ROUNDS):
+    while True:
         offered = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("comp").alias("offer"))
+        hooked = labels.join(offered.withColumnRenamed("a", "node"), "node", "left").select(
+            "node", "comp", F.least("comp", F.coalesce("offer", "comp")).alias("new")
+        )
+        jumps = hooked.select(F.col("node").alias("new"), F.col("new").alias("via"))
         nxt = (
-            labels.join(offered.withColumnRenamed("a", "node"), "node", "left")
-            .select(
-                "node",
-                F.least("comp", F.coalesce("offer", "comp")).alias("comp"),
-                F.coalesce(F.col("offer") < F.col("comp"), F.lit(False)).alias("moved"),
-            )
+            hooked.join(jumps, "new", "left")
+            .select("node", F.least("new", F.coalesce("via", "new")).alias("new"), "comp")
+            .select("node", F.col("new").alias("comp"), (F.col("new") < F.col("comp")).alias("moved"))
             .transform(materialize)
         )
         labels = nxt.select("node", "comp")
         if nxt.filter("moved").limit(1).count() == 0:
             return nodes.join(labels, "node", "left").select("node", F.coalesce("comp", "node").alias("comp"))
-    raise RuntimeError("linked descriptions did not settle; raise MAX_LINK_ROUNDS")
 
 
 def _apply_day(state: dict, deletes: set, updates: dict, inserts: list) -> dict:

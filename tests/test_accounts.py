@@ -49,6 +49,7 @@ def _ch(seq, action, name, actor="root", role=None, expiry=None, has_password=No
 
 
 def test_sequential_rules_on_hand_built_log(spark):
+    # Made-up accounts and administration log for the test.
     accounts = [_acct(1, "root", "superadmin"), _acct(2, "amy"), _acct(3, "amy"), _acct(5, "bob", "admin", "2026-01-01")]
     log = [
         _ch(1, "update", "amy", role="admin", expiry=dt.date(2027, 1, 2)),
@@ -84,6 +85,7 @@ def test_matches_brute_force_on_the_tables(spark, data_root, table_set):
 
 
 def test_account_status_first_rule_wins(spark):
+    # Made-up accounts with deliberately malformed expiry dates.
     accounts = [
         _acct(1, "a", role=None, expiry="2020-01-01", has_password=False),
         _acct(2, "b", expiry="31/12/2025"),

@@ -138,6 +138,7 @@ def test_append_register_keeps_duplicates_and_rates(spark):
 
 
 def test_batch_applies_only_authorized_changes_and_keeps_refusals(spark):
+    # Made-up accounts for the test.
     accounts = [{"id": 1, "user_name": "risk.office", "has_password": True, "role": "admin"},
                 {"id": 2, "user_name": "ops.desk", "has_password": True, "role": "user"},
                 {"id": 3, "user_name": "Admin.Desk", "has_password": True, "role": "Admin"}]
