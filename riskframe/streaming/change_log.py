@@ -55,14 +55,16 @@ def register_alerts(stream: DataFrame, policy: Policy) -> DataFrame:
     """Inserts and updates of risk_data whose entered levels rate above the type's appetite.
 
     The residual rating comes from the scoring matrix and the ceiling from the
-    appetite table, both small static tables joined by broadcast to each micro-batch.
+    appetite table, both small static tables broadcast to each micro-batch (the appetite
+    table only when its size check passed).
     """
     cand = stream.dropDuplicates(["seq"]).filter(
         (F.col("target_table") == F.lit("risk_data")) & F.col("action").isin("insert", "update")
     )
     rated = policy.rating_of(cand, F.col("residual_risk_probability"), F.col("residual_risk_impact"), "residual_rating")
     app = policy.appetite.select(F.col("risk_type").alias("__type"), "ceiling", "ceiling_rank")
-    joined = rated.join(F.broadcast(app), rated["risk_type"] == app["__type"], "left")
+    # The policy's appetite table already carries a broadcast hint when its size check passed.
+    joined = rated.join(app, rated["risk_type"] == app["__type"], "left")
     alert = F.coalesce(rating_rank("residual_rating") > F.col("ceiling_rank"), F.lit(False)) & ~is_opportunity()
     return joined.filter(alert).select(
         "seq", "submitted_at", "action", "risk_description", "risk_type", "residual_rating", "ceiling"
