@@ -152,8 +152,7 @@ def owner_register_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def heat_maps_after_appetite(spark: SparkSession, tables: str) -> DataFrame:
-    pol = policy(spark, tables)
-    return hm.heat_maps(app.register_rows(read_risks(spark, tables), pol), pol)
+    return hm.heat_maps_after_appetite(read_risks(spark, tables), policy(spark, tables))
 
 
 def register_drift(spark: SparkSession, tables: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.labels import RATINGS, level_score
+from riskframe.operators.appetite import register_rows
 from riskframe.policy import Policy
 
 STAGES = ("inherent", "residual")
@@ -89,6 +90,11 @@ def heat_maps(df: DataFrame, policy: Policy) -> DataFrame:
     ).orderBy("stage", "probability", "impact")
 
 
+def heat_maps_after_appetite(df: DataFrame, policy: Policy) -> DataFrame:
+    """The 50 heat-map cells over the risks in the register of ``policy``."""
+    return heat_maps(register_rows(df, policy), policy)
+
+
 def heat_maps_by_unit(df: DataFrame, policy: Policy) -> DataFrame:
     """50 cells for every distinct non-NULL unit; risks without a unit count in every unit.
 

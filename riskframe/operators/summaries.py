@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.labels import RATINGS, opportunity_label
+from riskframe.operators.appetite import register_rows
 
 STAGES: tuple[str, ...] = ("inherent", "residual")
 
@@ -115,11 +116,27 @@ def _largest_first(df: DataFrame, column: str) -> DataFrame:
     return df.orderBy(F.col("n").desc(), F.col(column).asc())
 
 
-def type_counts(df: DataFrame) -> DataFrame:
-    """Risks per exact ``risk_type``, largest first; NULL types left out."""
+def type_counts(df: DataFrame, after_appetite: bool = False, policy=None) -> DataFrame:
+    """Risks per exact ``risk_type``, largest first; NULL types left out.
+
+    With ``after_appetite`` the count is over the register of ``policy`` only.
+    """
+    if after_appetite:
+        df = _register_of(df, policy)
     return _largest_first(_count_by(df, "risk_type"), "risk_type")
 
 
+def _register_of(df: DataFrame, policy) -> DataFrame:
+    if policy is None:
+        raise ValueError("a policy is needed to count register risks")
+    return register_rows(df, policy)
+
+
+def rating_counts_after_appetite(df: DataFrame, policy) -> DataFrame:
+    """The 8 zero-filled stage/rating counts over the register of ``policy``."""
+    return rating_counts(_register_of(df, policy))
+
+
 def owner_counts(df: DataFrame) -> DataFrame:
     """Risks per whole ``risk_owners`` text, largest first; NULL left out."""
     return _largest_first(_count_by(df, "risk_owners"), "risk_owners")

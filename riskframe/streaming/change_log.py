@@ -162,9 +162,14 @@ def run_risk_changes(
             return
         prev_path = latest_committed(spark, snapshots, before=batch_id)
         prev = spark.read.parquet(prev_path) if prev_path else initial
-        result = apply_risk_changes(prev, batch, accounts, policy)
-        write_snapshot(result.refused, f"{root}/refused/{BATCH_PREFIX}{batch_id:012d}")
-        write_snapshot(result.snapshot, target)
+        # The batch feeds several joins and two writes; keep it instead of re-reading the source.
+        batch = batch.persist()
+        try:
+            result = apply_risk_changes(prev, batch, accounts, policy)
+            write_snapshot(result.refused, f"{root}/refused/{BATCH_PREFIX}{batch_id:012d}")
+            write_snapshot(result.snapshot, target)
+        finally:
+            batch.unpersist()
 
     _run(change_stream(spark, log_path).dropDuplicates(["seq"]), f"{root}/_checkpoint", "append", apply)
     latest = latest_committed(spark, snapshots)
