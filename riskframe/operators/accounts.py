@@ -46,8 +46,8 @@ def actor_accounts(accounts: DataFrame) -> DataFrame:
     )
 
 
-def authorize_changes(changes: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each distinct logged change with its submitter's account and whether it is allowed.
+def judge_changes(changes: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each distinct change with all its columns plus ``actor_id``, ``role`` and ``allowed``.
 
     Inserts need a known submitter; updates and deletes of risk_data need role
     ``admin`` or ``superadmin``; of the stored register, ``admin``.  Everything else
@@ -56,7 +56,7 @@ def authorize_changes(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     ch = distinct_changes(changes)
     acct = actor_accounts(accounts)
-    joined = ch.join(acct, ch["actor"] == acct["__actor"], "left")
+    joined = ch.join(acct, ch["actor"] == acct["__actor"], "left").drop("__actor")
     action, table, role = F.col("action"), F.col("target_table"), F.col("role")
     edit = action.isin("update", "delete")
     allowed = (
@@ -64,15 +64,20 @@ def authorize_changes(changes: DataFrame, accounts: DataFrame) -> DataFrame:
         | (edit & (table == F.lit("risk_data")) & role.isin("admin", "superadmin"))
         | (edit & (table == F.lit("risk_register")) & (role == F.lit("admin")))
     )
-    return joined.select(
-        "seq", "actor", "action", "target_table", "actor_id", "role", F.coalesce(allowed, F.lit(False)).alias("allowed")
-    )
+    return joined.withColumn("allowed", F.coalesce(allowed, F.lit(False)))
+
+
+VERDICT_COLUMNS = ("seq", "actor", "action", "target_table", "actor_id", "role", "allowed")
+
+
+def authorize_changes(changes: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each distinct logged change with its submitter's account and whether it is allowed."""
+    return judge_changes(changes, accounts).select(*VERDICT_COLUMNS)
 
 
 def authorized(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     """The distinct changes whose submitter may make them (all change columns kept)."""
-    verdict = authorize_changes(changes, accounts).filter("allowed").select("seq")
-    return distinct_changes(changes).join(verdict, "seq", "left_semi")
+    return judge_changes(changes, accounts).filter("allowed").select(*changes.columns)
 
 
 def apply_account_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:

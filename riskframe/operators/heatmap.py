@@ -69,17 +69,13 @@ def _grid_cells() -> Column:
     )
 
 
-def _display(policy: Policy) -> DataFrame:
-    return F.broadcast(policy.display.select("probability", "impact", F.col("rating").alias("display_rating")))
-
-
 def heat_maps(df: DataFrame, policy: Policy) -> DataFrame:
     """Exactly 50 rows ``stage, probability, impact, n, rating`` (also on empty input)."""
     stats = _cell_stats(_stage_cells(df, []), [])
     grid = df.sparkSession.range(1).select(F.explode(_grid_cells()).alias("g")).select("g.*")
     # The per-cell table has at most 50 rows by construction.
-    out = grid.join(F.broadcast(stats), ["stage", "probability", "impact"], "left").join(
-        _display(policy), ["probability", "impact"], "left"
+    out = grid.join(F.broadcast(stats), ["stage", "probability", "impact"], "left").withColumn(
+        "display_rating", policy.display_rating(F.col("probability"), F.col("impact"))
     )
     return out.select(
         "stage",
@@ -111,7 +107,7 @@ def heat_maps_by_unit(df: DataFrame, policy: Policy) -> DataFrame:
     out = (
         grid.join(per_unit, ["unit", "stage", "probability", "impact"], "left")
         .join(F.broadcast(shared), ["stage", "probability", "impact"], "left")
-        .join(_display(policy), ["probability", "impact"], "left")
+        .withColumn("display_rating", policy.display_rating(F.col("probability"), F.col("impact")))
     )
     n = F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("n_shared"), F.lit(0))
     oldest = F.least(F.col("oldest"), F.col("oldest_shared"))

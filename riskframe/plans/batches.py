@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators import changes as ch
-from riskframe.operators.accounts import authorize_changes, authorized
+from riskframe.operators.accounts import VERDICT_COLUMNS, authorize_changes, judge_changes
+from riskframe.sources.storage import materialize
 from riskframe.policy import Policy
 from riskframe.schema import REGISTER_COLUMNS, RISK_COLUMNS
 
@@ -29,24 +30,36 @@ def refused_changes(changes: DataFrame, accounts: DataFrame, table: str | None =
     return verdicts if table is None else verdicts.filter(F.col("target_table") == F.lit(table))
 
 
+def _judged_batch(changes: DataFrame, accounts: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Accepted changes (change columns) and refusals (verdicts) of ``table``, judged once.
+
+    The judged batch is written once, so the deletes, updates, inserts and the
+    refusal table all read it instead of deduplicating and authorizing the log again.
+    """
+    judged = judge_changes(changes.filter(F.col("target_table") == F.lit(table)), accounts).transform(materialize)
+    ok = judged.filter("allowed").select(*changes.columns)
+    refused = judged.filter(~F.col("allowed")).select(*VERDICT_COLUMNS)
+    return ok, refused
+
+
 def apply_risk_changes(risks: DataFrame, changes: DataFrame, accounts: DataFrame, policy: Policy) -> BatchResult:
     """Next risk_data snapshot after the authorized changes of one batch.
 
     Deletes and updates match descriptions as stored before the batch, and inserts
     are checked against those descriptions too.
     """
-    ok = authorized(changes.filter(F.col("target_table") == F.lit("risk_data")), accounts)
+    ok, refused = _judged_batch(changes, accounts, "risk_data")
     survivors = ch.delete_risks(risks, ok)
     updated = ch.update_risks(survivors, ok, policy)
     inserted = ch.insert_new_risks(risks, ok, policy).select(*RISK_COLUMNS)
-    return BatchResult(updated.unionByName(inserted), refused_changes(changes, accounts, "risk_data"))
+    return BatchResult(updated.unionByName(inserted), refused)
 
 
 def apply_register_changes(register: DataFrame, changes: DataFrame, accounts: DataFrame, policy: Policy) -> BatchResult:
     """Next stored register after the authorized register changes: patches, deletes, then appends."""
-    ok = authorized(changes.filter(F.col("target_table") == F.lit("risk_register")), accounts)
+    ok, refused = _judged_batch(changes, accounts, "risk_register")
     patched = ch.patch_register(register, ok)
     kept = ch.delete_from_register(patched, ok)
     # Deletes match descriptions before the batch; patches never change the description.
     out = kept.unionByName(ch.register_insertions(ok, policy))
-    return BatchResult(out.select(*REGISTER_COLUMNS), refused_changes(changes, accounts, "risk_register"))
+    return BatchResult(out.select(*REGISTER_COLUMNS), refused)

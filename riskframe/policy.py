@@ -5,10 +5,13 @@ organisation can supply its own.  The *scoring* matrix gives stored ratings; the
 *display* matrix labels heat-map cells that hold no risk.  The two disagree in some
 cells and each keeps its own role.
 
-Policy tables are tiny next to the risk tables.  They are broadcast to every
-executor only behind a size bound: the matrices are limited by construction to the
-25 cells of a 5x5 grid, and the appetite table is counted once against
-``max_broadcast_types``; beyond it, joins fall back to a shuffle.
+Policy tables are tiny next to the risk tables.  The matrices are limited by
+construction to the 25 cells of a 5x5 grid, so they are read once and become
+literal 25-entry arrays: a rating is then a plain projection,
+``try_element_at(cells, (probability - 1) * 5 + impact)``, inside whole-stage code
+generation, with no join at all.  The appetite table is counted once against
+``max_broadcast_types`` and broadcast only within that bound; beyond it, joins fall
+back to a shuffle.
 """
 
 from __future__ import annotations
@@ -29,17 +32,18 @@ MAX_BROADCAST_TYPES = 100_000
 
 @dataclass(frozen=True)
 class Policy:
-    """Appetite and matrices of one named policy, as small DataFrames ready to join.
+    """Appetite and matrices of one named policy.
 
-    ``appetite`` has one row per risk type: ``risk_type, risk_appetite, ceiling,
-    ceiling_rank``.  ``scoring`` and ``display`` have one row per cell:
-    ``probability, impact, rating``.
+    ``appetite`` is a small DataFrame with one row per risk type: ``risk_type,
+    risk_appetite, ceiling, ceiling_rank``.  ``scoring_cells`` and ``display_cells``
+    hold the 25 ratings of each matrix in (probability, impact) order, NULL for a
+    cell the table leaves out.
     """
 
     name: str
     appetite: DataFrame
-    scoring: DataFrame
-    display: DataFrame
+    scoring_cells: tuple[str | None, ...]
+    display_cells: tuple[str | None, ...]
 
     @classmethod
     def from_tables(
@@ -66,25 +70,25 @@ class Policy:
         # Ceiling = highest-ranked rating of the list, computed once on the small table.
         ranked = app.withColumn("ceiling_rank", F.array_max(F.transform("risk_appetite", lambda r: rating_rank(r))))
         ranked = ranked.withColumn("ceiling", rating_from_rank("ceiling_rank"))
+        cells = _matrix_cells(matrix, (scoring_matrix, display_matrix))
         return cls(
             name=name,
             appetite=F.broadcast(ranked) if small else ranked,
-            scoring=_matrix(matrix, scoring_matrix),
-            display=_matrix(matrix, display_matrix),
+            scoring_cells=cells[scoring_matrix],
+            display_cells=cells[display_matrix],
         )
 
+    def scoring_rating(self, probability: Column, impact: Column) -> Column:
+        """The scoring-matrix rating at two level labels; NULL unless both are exact levels."""
+        return cell_lookup(self.scoring_cells, level_score(probability), level_score(impact))
+
+    def display_rating(self, probability: Column, impact: Column) -> Column:
+        """The display-matrix rating at two scores (1-5)."""
+        return cell_lookup(self.display_cells, probability, impact)
+
     def rating_of(self, df: DataFrame, probability: Column, impact: Column, out: str) -> DataFrame:
-        """Add column ``out``: the scoring-matrix rating at the two level labels' scores.
-
-        NULL when either label is not an exact level.  The lookup is a broadcast hash
-        join against the (at most 25-row) matrix, so no shuffle of ``df`` happens.
-        """
-        pk, ik = f"__{out}_p", f"__{out}_i"
-        keyed = df.withColumn(pk, level_score(probability)).withColumn(ik, level_score(impact))
-        if out in df.columns:
-            keyed = keyed.drop(out)
-        m = self.scoring.select(F.col("probability").alias(pk), F.col("impact").alias(ik), F.col("rating").alias(out))
-        return keyed.join(F.broadcast(m), [pk, ik], "left").drop(pk, ik)
+        """Add (or replace) column ``out``: the scoring-matrix rating at the two level labels."""
+        return df.withColumn(out, self.scoring_rating(probability, impact))
 
     def with_ratings(self, df: DataFrame) -> DataFrame:
         """Recompute ``inherent_risk_rating`` and ``residual_risk_rating`` from the level labels."""
@@ -96,12 +100,29 @@ class Policy:
         )
 
 
-def _matrix(matrix: DataFrame, name: str) -> DataFrame:
-    # Keeping only cells 1-5 x 1-5, once each, bounds the table to 25 rows.
-    return (
+def cell_lookup(cells: tuple[str | None, ...], probability: Column, impact: Column) -> Column:
+    """Rating of cell (probability, impact) of a 25-cell matrix; NULL for scores outside 1-5."""
+    grid = F.array(*[F.lit(c).cast("string") for c in cells])
+    index = (probability.cast("int") - F.lit(1)) * F.lit(5) + impact.cast("int")
+    valid = probability.between(1, 5) & impact.between(1, 5)
+    return F.when(valid, F.try_element_at(grid, index))
+
+
+def _matrix_cells(matrix: DataFrame, names: tuple[str, ...]) -> dict[str, tuple[str | None, ...]]:
+    """The 25 cells of each named matrix, read once.
+
+    Keeping cells 1-5 x 1-5 once each bounds what is read to 25 rows per matrix, so
+    the matrices are safe to hold as constants.
+    """
+    rows = (
         conform_schema(matrix, MATRIX_SCHEMA)
-        .filter(F.col("matrix") == F.lit(name))
+        .filter(F.col("matrix").isin(*names))
         .filter(F.col("probability").between(1, 5) & F.col("impact").between(1, 5))
-        .dropDuplicates(["probability", "impact"])
-        .select("probability", "impact", "rating")
+        .groupBy("matrix", "probability", "impact")
+        .agg(F.min("rating").alias("rating"))
+        .collect()
     )
+    out = {n: [None] * 25 for n in names}
+    for r in rows:
+        out[r["matrix"]][(r["probability"] - 1) * 5 + r["impact"] - 1] = r["rating"]
+    return {n: tuple(v) for n, v in out.items()}
