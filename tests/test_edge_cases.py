@@ -46,6 +46,7 @@ def test_trend_filter_lists_and_dates(spark):
             risk(3, risk_type="Ethical Risk", risk_owners="A"), risk(4, risk_type="Financial Risk", date_last_updated=None)]
     folder = write_tables(spark, risk_data=rows)
     df = read_risks(spark, folder)
+
     def ids(d):
         return sorted(r["id"] for r in d.collect())
 
