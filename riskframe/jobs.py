@@ -380,13 +380,13 @@ def account_status(spark: SparkSession, tables: str, as_of: _dt.date | None = RE
 
 
 def authorize_changes(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """Verdict per logged change; refused changes are kept with their seq in a side table."""
+    """Decision per logged change; refused changes are kept with their seq in a side table."""
     folder = _out(spark, "authorize_changes", out_dir)
-    verdicts = storage.write_snapshot(
-        acc.authorize_changes(read_changes(spark, tables), read_accounts(spark, tables)), f"{folder}/verdicts"
+    decisions = storage.write_snapshot(
+        acc.authorize_changes(read_changes(spark, tables), read_accounts(spark, tables)), f"{folder}/decisions"
     )
-    storage.write_snapshot(verdicts.filter(~F.col("allowed")), f"{folder}/refused")
-    return verdicts
+    storage.write_snapshot(decisions.filter(~F.col("allowed")), f"{folder}/refused")
+    return decisions
 
 
 def apply_account_changes(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:

@@ -46,7 +46,7 @@ def actor_accounts(accounts: DataFrame) -> DataFrame:
     )
 
 
-def judge_changes(changes: DataFrame, accounts: DataFrame) -> DataFrame:
+def screen_changes(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each distinct change with all its columns plus ``actor_id``, ``role`` and ``allowed``.
 
     Inserts need a known submitter; updates and deletes of risk_data need role
@@ -67,17 +67,17 @@ def judge_changes(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     return joined.withColumn("allowed", F.coalesce(allowed, F.lit(False)))
 
 
-VERDICT_COLUMNS = ("seq", "actor", "action", "target_table", "actor_id", "role", "allowed")
+DECISION_COLUMNS = ("seq", "actor", "action", "target_table", "actor_id", "role", "allowed")
 
 
 def authorize_changes(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each distinct logged change with its submitter's account and whether it is allowed."""
-    return judge_changes(changes, accounts).select(*VERDICT_COLUMNS)
+    return screen_changes(changes, accounts).select(*DECISION_COLUMNS)
 
 
 def authorized(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     """The distinct changes whose submitter may make them (all change columns kept)."""
-    return judge_changes(changes, accounts).filter("allowed").select(*changes.columns)
+    return screen_changes(changes, accounts).filter("allowed").select(*changes.columns)
 
 
 def apply_account_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:

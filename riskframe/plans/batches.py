@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators import changes as ch
-from riskframe.operators.accounts import VERDICT_COLUMNS, authorize_changes, judge_changes
+from riskframe.operators.accounts import DECISION_COLUMNS, authorize_changes, screen_changes
 from riskframe.sources.storage import materialize
 from riskframe.policy import Policy
 from riskframe.schema import REGISTER_COLUMNS, RISK_COLUMNS
@@ -25,20 +25,20 @@ class BatchResult:
 
 
 def refused_changes(changes: DataFrame, accounts: DataFrame, table: str | None = None) -> DataFrame:
-    """Authorization verdicts of the changes that may not be made (``seq`` kept)."""
-    verdicts = authorize_changes(changes, accounts).filter(~F.col("allowed"))
-    return verdicts if table is None else verdicts.filter(F.col("target_table") == F.lit(table))
+    """Authorization decisions of the changes that may not be made (``seq`` kept)."""
+    decisions = authorize_changes(changes, accounts).filter(~F.col("allowed"))
+    return decisions if table is None else decisions.filter(F.col("target_table") == F.lit(table))
 
 
-def _judged_batch(changes: DataFrame, accounts: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Accepted changes (change columns) and refusals (verdicts) of ``table``, judged once.
+def _screened_batch(changes: DataFrame, accounts: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Accepted changes (change columns) and refusals (decisions) of ``table``, screened once.
 
-    The judged batch is written once, so the deletes, updates, inserts and the
+    The screened batch is written once, so the deletes, updates, inserts and the
     refusal table all read it instead of deduplicating and authorizing the log again.
     """
-    judged = judge_changes(changes.filter(F.col("target_table") == F.lit(table)), accounts).transform(materialize)
-    ok = judged.filter("allowed").select(*changes.columns)
-    refused = judged.filter(~F.col("allowed")).select(*VERDICT_COLUMNS)
+    screened = screen_changes(changes.filter(F.col("target_table") == F.lit(table)), accounts).transform(materialize)
+    ok = screened.filter("allowed").select(*changes.columns)
+    refused = screened.filter(~F.col("allowed")).select(*DECISION_COLUMNS)
     return ok, refused
 
 
@@ -48,7 +48,7 @@ def apply_risk_changes(risks: DataFrame, changes: DataFrame, accounts: DataFrame
     Deletes and updates match descriptions as stored before the batch, and inserts
     are checked against those descriptions too.
     """
-    ok, refused = _judged_batch(changes, accounts, "risk_data")
+    ok, refused = _screened_batch(changes, accounts, "risk_data")
     survivors = ch.delete_risks(risks, ok)
     updated = ch.update_risks(survivors, ok, policy)
     inserted = ch.insert_new_risks(risks, ok, policy).select(*RISK_COLUMNS)
@@ -57,7 +57,7 @@ def apply_risk_changes(risks: DataFrame, changes: DataFrame, accounts: DataFrame
 
 def apply_register_changes(register: DataFrame, changes: DataFrame, accounts: DataFrame, policy: Policy) -> BatchResult:
     """Next stored register after the authorized register changes: patches, deletes, then appends."""
-    ok, refused = _judged_batch(changes, accounts, "risk_register")
+    ok, refused = _screened_batch(changes, accounts, "risk_register")
     patched = ch.patch_register(register, ok)
     kept = ch.delete_from_register(patched, ok)
     # Deletes match descriptions before the batch; patches never change the description.

@@ -1,4 +1,4 @@
--- Verdict per distinct logged change: may its submitter make it, by role and target table.
+-- Decision per distinct logged change: may its submitter make it, by role and target table.
 WITH ch AS (SELECT DISTINCT seq, actor, action, target_table FROM risk_changes),
 acct AS (SELECT user_name, arg_min(id, id) AS actor_id, arg_min(role, id) AS role FROM accounts GROUP BY user_name)
 SELECT ch.seq, ch.actor, ch.action, ch.target_table, acct.actor_id, acct.role,

@@ -159,5 +159,5 @@ def test_batch_applies_only_authorized_changes_and_keeps_refusals(spark):
 
     refused = spark.read.parquet(glob.glob(f"{out_dir}/apply_risk_changes/*/refused")[0])
     assert sorted(r["seq"] for r in refused.collect()) == [1, 3, 5]
-    verdicts = {r["seq"]: r["allowed"] for r in jobs.authorize_changes(spark, folder).collect()}
-    assert verdicts == {1: False, 2: True, 3: False, 4: True, 5: False, 6: True}
+    decisions = {r["seq"]: r["allowed"] for r in jobs.authorize_changes(spark, folder).collect()}
+    assert decisions == {1: False, 2: True, 3: False, 4: True, 5: False, 6: True}
