@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.labels import RATINGS, opportunity_label
@@ -171,8 +171,9 @@ def progress_report(df: DataFrame) -> DataFrame:
 def shares(df: DataFrame, value: Column, value_name: str = "value") -> DataFrame:
     """``value, n, pct, label`` over non-NULL values; ``label`` is ``'<value> (<n>)'``.
 
-    The denominator is summed over the grouped result (one row per distinct value),
-    not over the raw rows, so the input is scanned once.
+    The denominator is the sum of the grouped counts, taken as a one-row scalar
+    subquery over the grouped result, so the input is scanned once and no single
+    task ever holds all groups.
     """
     counts = (
         df.select(value.alias(value_name))
@@ -180,7 +181,7 @@ def shares(df: DataFrame, value: Column, value_name: str = "value") -> DataFrame
         .groupBy(value_name)
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    total = F.sum("n").over(Window.partitionBy(F.lit(1)))
+    total = counts.agg(F.sum("n")).scalar()
     return counts.select(
         value_name,
         "n",
@@ -225,12 +226,13 @@ def performance_shares(df: DataFrame) -> DataFrame:
         ).alias("p")
     ).select("p.*")
     counts = pairs.filter(F.col("value").isNotNull()).groupBy("metric", "value").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy("metric"))
-    return counts.select(
+    # One total per metric: a four-row table, broadcast by construction.
+    totals = counts.groupBy("metric").agg(F.sum("n").alias("total"))
+    return counts.join(F.broadcast(totals), "metric").select(
         "metric",
         "value",
         "n",
-        (F.lit(100.0) * F.col("n") / total).alias("pct"),
+        (F.lit(100.0) * F.col("n") / F.col("total")).alias("pct"),
         F.concat(F.col("value"), F.lit(" ("), F.col("n").cast("string"), F.lit(")")).alias("label"),
     )
 
