@@ -364,6 +364,11 @@ def unit_rating_counts(spark: SparkSession, tables: str) -> DataFrame:
     return units.unit_rating_counts(read_risks(spark, tables))
 
 
+def unit_register_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Register rating counts (default policy) for every unit; risks without a unit count in every unit."""
+    return units.unit_register_counts(read_risks(spark, tables), policy(spark, tables))
+
+
 def unit_kpis(spark: SparkSession, tables: str) -> DataFrame:
     return units.unit_kpis(read_risks(spark, tables))
 

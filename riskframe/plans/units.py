@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.labels import RATINGS
 from riskframe.operators import heatmap
+from riskframe.operators.appetite import register_flag
 from riskframe.operators.kpis import kpi_counts, kpi_values
 from riskframe.operators.summaries import STAGES, _stack, _stage_rating_counts
 from riskframe.policy import Policy
@@ -33,6 +34,25 @@ def unit_rating_counts(df: DataFrame) -> DataFrame:
     return _stack(wide, ["unit"], [(n, tuple(n.split("|"))) for n in names], ["stage", "rating"])
 
 
+def unit_register_counts(df: DataFrame, policy: Policy) -> DataFrame:
+    """``unit, stage, rating, n`` over the register of ``policy`` for every unit at once.
+
+    The risks overview's register counts with the unit filter applied to every unit
+    of the table: register risks without a unit count in every unit, and a unit
+    with no register risk of its own still gets its rows.  Membership is a flag from
+    one broadcast join, so all units come from one aggregate over one scan.
+    """
+    flagged = register_flag(df, policy)
+    aggs = [
+        F.count_if((F.col(f"{s}_risk_rating") == F.lit(r)) & F.col("in_register")).alias(f"{s}|{r}")
+        for s in STAGES
+        for r in RATINGS
+    ]
+    names = [f"{s}|{r}" for s in STAGES for r in RATINGS]
+    wide = _with_shared(flagged, aggs, names)
+    return _stack(wide, ["unit"], [(n, tuple(n.split("|"))) for n in names], ["stage", "rating"])
+
+
 def unit_kpis(df: DataFrame) -> DataFrame:
     """All treatment KPIs per unit; unit-less risks enter every unit's numerators and denominators."""
     aggs = kpi_counts()
