@@ -394,6 +394,11 @@ def authorize_changes(spark: SparkSession, tables: str, out_dir: str | None = No
     return decisions
 
 
+def refused_change_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Refused logged changes per submitter, action, target and reason, for access audits."""
+    return acc.refused_change_summary(read_changes(spark, tables), read_accounts(spark, tables))
+
+
 def apply_account_changes(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Accounts after the administration log, written as a new accounts snapshot."""
     result = acc.apply_account_changes(read_accounts(spark, tables), read_account_changes(spark, tables))

@@ -75,6 +75,30 @@ def authorize_changes(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     return screen_changes(changes, accounts).select(*DECISION_COLUMNS)
 
 
+def refused_change_summary(changes: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Refused distinct changes per ``actor, action, target_table, reason``, most frequent first.
+
+    ``reason`` is ``unknown_action`` for an action or target table that no rule
+    covers, ``unknown_actor`` when no account has the submitter's exact name, and
+    ``role`` when the account's role does not permit the change.  A grouped count,
+    combined map-side, so a prolific submitter is reduced inside every task.
+    """
+    action, table = F.col("action"), F.col("target_table")
+    known = action.isin("insert", "update", "delete") & table.isin(*KNOWN_TABLES)
+    reason = (
+        F.when(~F.coalesce(known, F.lit(False)), F.lit("unknown_action"))
+        .when(F.col("actor_id").isNull(), F.lit("unknown_actor"))
+        .otherwise(F.lit("role"))
+    )
+    return (
+        screen_changes(changes, accounts)
+        .filter(~F.col("allowed"))
+        .groupBy("actor", "action", "target_table", reason.alias("reason"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.col("n").desc(), F.col("actor").asc_nulls_first(), "action", "target_table", "reason")
+    )
+
+
 def authorized(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     """The distinct changes whose submitter may make them (all change columns kept)."""
     return screen_changes(changes, accounts).filter("allowed").select(*changes.columns)

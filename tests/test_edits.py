@@ -161,3 +161,5 @@ def test_batch_applies_only_authorized_changes_and_keeps_refusals(spark):
     assert sorted(r["seq"] for r in refused.collect()) == [1, 3, 5]
     decisions = {r["seq"]: r["allowed"] for r in jobs.authorize_changes(spark, folder).collect()}
     assert decisions == {1: False, 2: True, 3: False, 4: True, 5: False, 6: True}
+    reasons = sorted((r["actor"], r["reason"], r["n"]) for r in jobs.refused_change_summary(spark, folder).collect())
+    assert reasons == [("Admin.Desk", "role", 1), ("ops.desk", "role", 1), ("stranger", "unknown_actor", 1)]
