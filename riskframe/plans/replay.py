@@ -181,21 +181,30 @@ def daily_register_sizes(risks: DataFrame, changes: DataFrame, accounts: DataFra
     )
     keys = deletes.select("name").unionByName(updates.select("name")).distinct()
 
-    # Rows no key can reach stay as they are; their descriptions block inserts for good.
-    reachable = risks.join(keys, risks["risk_description"] == keys["name"], "left_semi").unionByName(
-        risks.join(keys, trim_spaces(risks["risk_description"]) == keys["name"], "left_semi")
-    ).dropDuplicates(["id"])
-    fixed_names = (
-        risks.join(reachable.select("id"), "id", "left_anti")
+    # Tag every risk row as reachable (some key matches its description exactly or
+    # trimmed) in one scan: keys are distinct, so the two left joins against the
+    # small key set never duplicate a row, and risk_data itself is not shuffled.
+    tagged_rows = (
+        risks.select("risk_description", "risk_type", "residual_risk_rating", "opportunity_type")
+        .join(keys.select(F.col("name").alias("__exact")), F.col("risk_description") == F.col("__exact"), "left")
+        .join(keys.select(F.col("name").alias("__trimmed")), trim_spaces("risk_description") == F.col("__trimmed"), "left")
+        .withColumn("__reachable", F.col("__exact").isNotNull() | F.col("__trimmed").isNotNull())
+    )
+    reachable = tagged_rows.filter("__reachable")
+    # Rows no key can reach stay as they are; their descriptions block inserts for
+    # good.  Only descriptions that some insert names are looked up.
+    insert_names = ins.select(F.col("risk_description").alias("name")).distinct()
+    blocked = (
+        tagged_rows.filter(~F.col("__reachable"))
         .select(F.col("risk_description").alias("name"))
-        .filter(F.col("name").isNotNull())
+        .join(insert_names, "name", "left_semi")
         .distinct()
     )
     inserts = (
         ins.groupBy(F.col("risk_description").alias("name"), "day")
         .agg(F.min(F.struct("seq", F.col("in_register").alias("flag"))).alias("w"))
         .select("name", "day", "w.flag")
-        .join(fixed_names, "name", "left_anti")
+        .join(blocked, "name", "left_anti")
     )
     init = (
         register_flag(reachable, policy)
