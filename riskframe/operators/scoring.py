@@ -1,7 +1,8 @@
 """Row-wise scoring: level scores, matrix ratings, rating audits, labels, colours and domain checks.
 
-Each operator is a projection over the risk rows (plus, for ratings, a broadcast
-lookup into the 25-cell scoring matrix), so it runs in one pass with no shuffle.
+Each operator is a projection over the risk rows (ratings index the policy's
+25-cell scoring matrix, held as a literal array), so it runs in one pass with no
+join and no shuffle.
 """
 
 from __future__ import annotations
