@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+from collections import OrderedDict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,9 +54,29 @@ EXAMPLE_OWNER = "Director of Operations"
 EXAMPLE_DESCRIPTION = "Unplanned outage of the central case-management platform – Head office"
 
 
+# Recently loaded policies, keyed by session, policy name and the identity of the
+# policy tables' files; a changed file has a new identity and is read again.
+_POLICIES: OrderedDict[tuple, Policy] = OrderedDict()
+_MAX_CACHED_POLICIES = 32
+
+
 def policy(spark: SparkSession, tables: str, name: str = "default") -> Policy:
-    """The named appetite policy with the scoring and display matrices."""
-    return Policy.from_tables(read_appetite(spark, tables), read_matrix(spark, tables), name)
+    """The named appetite policy with the scoring and display matrices.
+
+    Policy tables are small constants, so each version of them is read once per
+    session and reused by every job that needs it.
+    """
+    files = _fingerprint(spark, [table_path(tables, "appetite"), table_path(tables, "rating_matrix")])
+    key = (id(spark), name, files)
+    cached = _POLICIES.get(key)
+    if cached is not None and cached.appetite.sparkSession is spark:
+        _POLICIES.move_to_end(key)
+        return cached
+    loaded = Policy.from_tables(read_appetite(spark, tables), read_matrix(spark, tables), name)
+    _POLICIES[key] = loaded
+    while len(_POLICIES) > _MAX_CACHED_POLICIES:
+        _POLICIES.popitem(last=False)
+    return loaded
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
