@@ -6,10 +6,11 @@ labelled with the stored rating of its *oldest* counted risk (smallest update da
 a NULL date older than any, ties to the highest id); an empty cell takes the
 display matrix's rating.
 
-Cells are counted with one grouped aggregate: ``count`` and ``min`` of an
-(age, rating) struct, both of which combine map-side, so a crowded cell is never
-gathered in one task.  The 50-cell grid is generated, not joined, and the small
-per-cell results are joined to it.
+Cells are counted with a hash aggregate of ``count`` and the oldest age key, both
+combined map-side, so a crowded cell is never gathered in one task; only the rows
+tied at a cell's oldest date are then compared by id to pick the label.  The
+50-cell grid is generated, not joined, and the small per-cell results are joined
+to it.
 """
 
 from __future__ import annotations
@@ -24,8 +25,14 @@ from riskframe.policy import Policy
 STAGES = ("inherent", "residual")
 
 
+# Age key of a row: 0 for a NULL date (older than any date), else the date's day
+# number shifted above 0.  A fixed-width long, so the oldest date per cell is a
+# plain hash aggregate.
+_DAY_SHIFT = 1 << 32
+
+
 def _stage_cells(df: DataFrame, extra: list[str]) -> DataFrame:
-    """One row per (risk, stage) that counts in a cell, with the cell and an age key."""
+    """One row per (risk, stage) that counts in a cell: the cell, the age key, the id and the rating."""
     per_stage = [
         F.struct(
             F.lit(stage).alias("stage"),
@@ -35,25 +42,33 @@ def _stage_cells(df: DataFrame, extra: list[str]) -> DataFrame:
         )
         for stage in STAGES
     ]
-    # Oldest first: NULL dates before any date, then the earliest date, then the highest id.
-    age = F.struct(
-        F.col("date_last_updated").isNotNull().alias("has_date"),
-        F.col("date_last_updated").alias("d"),
-        (-F.col("id")).alias("neg_id"),
-        F.col("__rating").alias("rating"),
-    )
-    cells = df.select(*extra, "date_last_updated", "id", F.explode(F.array(*per_stage)).alias("c")).select(
-        *extra, "date_last_updated", "id", "c.stage", "c.probability", "c.impact", F.col("c.rating").alias("__rating")
+    d = F.col("date_last_updated")
+    age_key = F.when(d.isNull(), F.lit(0).cast("long")).otherwise(F.unix_date(d).cast("long") + F.lit(_DAY_SHIFT))
+    cells = df.select(*extra, age_key.alias("age_key"), "id", F.explode(F.array(*per_stage)).alias("c")).select(
+        *extra, "age_key", "id", "c.stage", "c.probability", "c.impact", "c.rating"
     )
-    cells = cells.filter(
-        F.col("probability").isNotNull() & F.col("impact").isNotNull() & F.col("__rating").isin(*RATINGS)
+    return cells.filter(
+        F.col("probability").isNotNull() & F.col("impact").isNotNull() & F.col("rating").isin(*RATINGS)
     )
-    return cells.select(*extra, "stage", "probability", "impact", age.alias("age"))
 
 
 def _cell_stats(cells: DataFrame, keys: list[str]) -> DataFrame:
-    return cells.groupBy(*keys, "stage", "probability", "impact").agg(
-        F.count(F.lit(1)).alias("n"), F.min("age").alias("oldest")
+    """Per cell: ``n`` and ``oldest``, a struct (age_key, neg_id, rating) of the oldest counted row.
+
+    First a hash aggregate finds each cell's count and oldest age key; then only the
+    rows tied at that age pick the highest id (and its rating).  Both steps combine
+    map-side.  ``oldest`` structs order as age: a smaller struct is an older row.
+    """
+    group = [*keys, "stage", "probability", "impact"]
+    first = cells.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.min("age_key").alias("oldest_key"))
+    tied = cells.join(first.select(*group, "oldest_key"), group).filter(F.col("age_key") == F.col("oldest_key"))
+    pick = tied.groupBy(*group).agg(F.max(F.struct("id", "rating")).alias("w"))
+    return first.join(pick, group).select(
+        *group,
+        "n",
+        F.struct(
+            F.col("oldest_key").alias("age_key"), (-F.col("w.id")).alias("neg_id"), F.col("w.rating").alias("rating")
+        ).alias("oldest"),
     )
 
 
