@@ -119,3 +119,20 @@ def test_validate_domains_names_bad_columns_in_order(spark):
     got = {r["id"]: list(r["bad_columns"]) for r in jobs.validate_domains(spark, folder).collect()}
     assert got == {2: ["risk_type", "residual_risk_impact", "status", "opportunity_type"],
                    3: ["inherent_risk_rating", "adequacy"]}
+
+
+def test_policy_is_reused_until_its_tables_change(spark):
+    import time
+
+    from tests.tables import SCHEMAS
+
+    folder = write_tables(spark, risk_data=[risk(1, risk_type="Cyber Risk", residual_risk_rating="Critical")])
+    first = jobs.policy(spark, folder)
+    assert jobs.policy(spark, folder) is first
+    assert jobs.register_above_appetite(spark, folder).count() == 0
+    time.sleep(1.1)
+    spark.createDataFrame([("default", "Cyber Risk", ["Low"])], SCHEMAS["appetite"]).write.mode("append").parquet(
+        f"{folder}/appetite.parquet"
+    )
+    assert jobs.policy(spark, folder) is not first
+    assert [r["id"] for r in jobs.register_above_appetite(spark, folder).collect()] == [1]
