@@ -26,7 +26,9 @@ from riskframe.schema import (
     ENTERED_COLUMNS,
     REGISTER_COLUMNS,
     REGISTER_ENTERED_COLUMNS,
+    REGISTER_SCHEMA,
     RISK_COLUMNS,
+    conform_schema,
 )
 
 
@@ -182,6 +184,16 @@ def register_insertions(changes: DataFrame, policy: Policy) -> DataFrame:
     return policy.with_ratings(ins).select(*REGISTER_COLUMNS)
 
 
+def append_register_rows(register: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored register plus ``rows``, keeping only the 14 register columns; duplicates stay.
+
+    Columns of ``rows`` outside the register are dropped and missing ones are NULL.
+    """
+    return register.select(*REGISTER_COLUMNS).unionByName(
+        conform_schema(rows, REGISTER_SCHEMA, optional=REGISTER_COLUMNS)
+    )
+
+
 def append_register(register: DataFrame, changes: DataFrame, policy: Policy) -> DataFrame:
     """The stored register plus one row per logged register insertion; duplicates stay."""
     return register.select(*REGISTER_COLUMNS).unionByName(register_insertions(changes, policy))

@@ -163,3 +163,15 @@ def test_batch_applies_only_authorized_changes_and_keeps_refusals(spark):
     assert decisions == {1: False, 2: True, 3: False, 4: True, 5: False, 6: True}
     reasons = sorted((r["actor"], r["reason"], r["n"]) for r in jobs.refused_change_summary(spark, folder).collect())
     assert reasons == [("Admin.Desk", "role", 1), ("ops.desk", "role", 1), ("stranger", "unknown_actor", 1)]
+
+
+def test_append_register_rows_keeps_register_columns_and_duplicates(spark):
+    from riskframe.operators.changes import append_register_rows
+    from riskframe.sources.tables import read_register
+
+    folder = write_tables(spark, risk_register=[_reg("A")])
+    rows = spark.createDataFrame([("A", "Operational Risk", "Finance", 3), ("A", None, None, None)],
+                                 "risk_description string, risk_type string, unit string, time_open int")
+    out = append_register_rows(read_register(spark, folder), rows)
+    assert out.count() == 3 and "unit" not in out.columns
+    assert len(out.columns) == 14
