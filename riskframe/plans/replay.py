@@ -221,7 +221,12 @@ def daily_register_sizes(risks: DataFrame, changes: DataFrame, accounts: DataFra
         }
         present = {c: F.col(c) for c in df.columns if c in fill}
         cols = {**fill, **present}
-        return df.select(F.lit(kind).alias("kind"), "name", *[cols[c].alias(c) for c in ("day", "new_name", "flag")], cols["cnt"].cast("long").alias("cnt"))
+        return df.select(
+            F.lit(kind).alias("kind"),
+            "name",
+            *[cols[c].alias(c) for c in ("day", "new_name", "flag")],
+            cols["cnt"].cast("long").alias("cnt"),
+        )
 
     # All events once, written so the graph and the replay below read the same rows.
     raw = (
