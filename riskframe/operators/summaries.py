@@ -88,7 +88,13 @@ def _stage_rating_counts(df: DataFrame, prefix: str = "") -> list[Column]:
     ]
 
 
-def _stack(wide: DataFrame, keys: Sequence[str], names: Sequence[tuple[str, ...]], labels: Sequence[str], value: str = "n") -> DataFrame:
+def _stack(
+    wide: DataFrame,
+    keys: Sequence[str],
+    names: Sequence[tuple[str, ...]],
+    labels: Sequence[str],
+    value: str = "n",
+) -> DataFrame:
     """Turn the wide count columns ``names`` into rows labelled by ``labels``."""
     rows = [
         F.struct(*[F.lit(v).alias(lbl) for v, lbl in zip(parts, labels)], F.col(f"`{col}`").alias(value))
@@ -265,7 +271,8 @@ def date_type_counts(df: DataFrame, types: Sequence[str] | None = None) -> DataF
     counts = considered.groupBy("date_last_updated", "risk_type").agg(F.count(F.lit(1)).alias("n"))
     dates = considered.select("date_last_updated").distinct()
     grid = dates.select(
-        "date_last_updated", F.explode(F.array(*[F.lit(t) for t in types]) if types else F.array().cast("array<string>")).alias("risk_type")
+        "date_last_updated",
+        F.explode(F.array(*[F.lit(t) for t in types]) if types else F.array().cast("array<string>")).alias("risk_type"),
     )
     return (
         grid.join(counts, ["date_last_updated", "risk_type"], "left")

@@ -26,7 +26,8 @@ def committed_attempt(spark: SparkSession, root: str) -> str | None:
         return None
     for status in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
         path = status.getPath().toString()
-        if status.isDirectory() and status.getPath().getName().startswith("attempt-") and is_committed(spark, f"{path}/risk_data"):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("attempt-") and is_committed(spark, f"{path}/risk_data"):
             return path
     return None
 

@@ -170,7 +170,9 @@ def daily_register_sizes(risks: DataFrame, changes: DataFrame, accounts: DataFra
         .select(F.col("target_key").alias("name"), "day")
         .distinct()
     )
-    upd = register_flag(policy.with_ratings(changes_for(ok, "risk_data", "update").filter(F.col("target_key").isNotNull())), policy)
+    upd = register_flag(
+        policy.with_ratings(changes_for(ok, "risk_data", "update").filter(F.col("target_key").isNotNull())), policy
+    )
     updates = (
         upd.groupBy(F.col("target_key").alias("name"), "day")
         .agg(F.max(F.struct("seq", F.col("risk_description").alias("new_name"), F.col("in_register").alias("flag"))).alias("w"))
