@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.llm.documents import read
-from riskframe.llm.texts import LETTERS_DIGITS, Texts, map_texts
+from riskframe.llm.texts import LETTERS_DIGITS, Lookup, map_texts, word_hashes
 
 #: Short phrases that name a licence.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -36,12 +36,6 @@ def read_templates(path: str | Path = TEMPLATES) -> list[tuple[str, str]]:
     return [(label.strip(), text.strip()) for label, _, text in (part.partition("\n") for part in parts)]
 
 
-def word_hashes(text: str) -> np.ndarray:
-    texts = Texts.of(pa.array([text])).lower()
-    words = texts.words(LETTERS_DIGITS)
-    return texts.range_hashes(words.start, words.end)
-
-
 class SuffixAutomaton:
     """Every run of words of every template, with a template and the place in it where the run first ends."""
 
@@ -108,20 +102,10 @@ class LicenseMatcher:
         hashed = [word_hashes(text) for _, text in templates]
         self.labels = [label for label, _ in templates]
         self.sizes = [len(h) for h in hashed]
-        self.vocabulary = np.unique(np.concatenate([*hashed, np.zeros(1, np.uint64)]))
-        self.known = np.zeros(1 << 16, dtype=bool)
-        self.known[self.vocabulary & np.uint64(0xFFFF)] = True
-        self.automaton = SuffixAutomaton([np.searchsorted(self.vocabulary, h).tolist() for h in hashed])
+        self.vocabulary = Lookup(np.concatenate([*hashed, np.zeros(0, np.uint64)]))
+        self.automaton = SuffixAutomaton([self.vocabulary.find(h).tolist() for h in hashed])
         self.phrases = [(word_hashes(phrase), label) for phrase, label in PHRASES.items()]
 
-    def symbols(self, hashes: np.ndarray) -> np.ndarray:
-        """Each word's number in the vocabulary of the templates, or -1."""
-        out = np.full(len(hashes), -1)
-        maybe = np.flatnonzero(self.known[(hashes & np.uint64(0xFFFF)).astype(np.int64)])
-        at = np.minimum(np.searchsorted(self.vocabulary, hashes[maybe]), len(self.vocabulary) - 1)
-        out[maybe] = np.where(self.vocabulary[at] == hashes[maybe], at, -1)
-        return out
-
     def chain(self, matches: list[tuple[int, int, int, int]]) -> list[tuple[str, int, int, float]]:
         """(label, first word, end, share of the template covered) of chains that cover enough of a template."""
         open_: dict[int, list[int]] = {}  # template: start, end, end in the template, words covered
@@ -186,7 +170,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
                 base[d].add(label)
 
         # Only runs of template words can hold a match: the automaton streams those.
-        symbols = model.symbols(hashes)
+        symbols = model.vocabulary.find(hashes)
         edge = np.zeros(len(symbols) + 1, dtype=bool)
         edge[words.first] = True
         member = symbols >= 0

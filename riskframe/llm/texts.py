@@ -155,6 +155,31 @@ def whole_windows(words: Words, width: int) -> np.ndarray:
     return words.doc[:n] == words.doc[width - 1 :]
 
 
+class Lookup:
+    """Places of hashes in a small sorted set."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.unique(np.asarray(hashes, dtype=np.uint64))
+        self.maybe = np.zeros(1 << 16, dtype=bool)
+        self.maybe[self.hashes & np.uint64(0xFFFF)] = True
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Index of each hash in ``self.hashes``, or -1."""
+        out = np.full(len(hashes), -1)
+        if len(self.hashes):
+            some = np.flatnonzero(self.maybe[(hashes & np.uint64(0xFFFF)).astype(np.int64)])
+            at = np.minimum(np.searchsorted(self.hashes, hashes[some]), len(self.hashes) - 1)
+            out[some] = np.where(self.hashes[at] == hashes[some], at, -1)
+        return out
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """Hashes of the words of one text, made of digits and letters, with A-Z in lower case."""
+    texts = Texts.of(pa.array([text])).lower()
+    words = texts.words(LETTERS_DIGITS)
+    return texts.range_hashes(words.start, words.end)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Cut batches into runs of whole documents of about ``SLICE_BYTES`` bytes of text."""
     for batch in batches:
