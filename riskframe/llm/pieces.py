@@ -23,7 +23,7 @@ from riskframe.llm.texts import map_texts
 SPACE = "▁"
 
 #: Words, and pairs of pieces, that one Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 
 @dataclass(frozen=True)
