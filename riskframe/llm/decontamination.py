@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +29,9 @@ MIN_WORDS = 10
 FILTER_BITS = 24
 
 
-def seeds(texts: Texts) -> tuple[Words, list[tuple[np.ndarray, np.ndarray]]]:
-    """Words of the texts and, for each mask, the first word and the hash of each place it fits."""
-    lower = texts.lower()
+def seeds(column: pa.Array) -> tuple[Words, list[tuple[np.ndarray, np.ndarray]]]:
+    """Words of the texts in lower case and, for each mask, the first word and the hash of each place it fits."""
+    lower = Texts.of(pc.utf8_lower(column))
     words = lower.words(LETTERS_DIGITS)
     hashes, found = lower.range_hashes(words.start, words.end), []
     for k, offsets in enumerate(OFFSETS):
@@ -66,7 +67,7 @@ def seed_filter(items: DataFrame) -> np.ndarray:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE, min_words: int = MIN_WORDS) -> DataFrame:
     """Pairs of a document of ``docs`` (doc_id, text) and an item of ``benchmark`` (item_id, text) it holds.
 
-    Words are runs of digits, letters and characters beyond ASCII, so punctuation and the case of A-Z don't
+    Words are runs of digits, letters and characters beyond ASCII, so punctuation and case don't
     matter.  Returns doc_id, item_id, n_words (of the item), n_found (its words that the document has in
     place) and first_word (where the item would begin in the document, from 0; negative if its beginning is
     missing).  Of items with the same text the smallest item_id stands for all.  Items with fewer words than
@@ -75,7 +76,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     unique = benchmark.filter("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("doc_id"))
 
     def item_seeds(batch, texts):
-        words, found = seeds(texts)
+        words, found = seeds(batch.column("text"))
         at = np.concatenate([a for a, _ in found])
         hashes = np.concatenate([h for _, h in found])
         slot_a, slot_b = filter_slots(hashes)
@@ -95,7 +96,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     bits = docs.sparkSession.sparkContext.broadcast(seed_filter(items))
 
     def passing(batch, texts):
-        words, found = seeds(texts)
+        words, found = seeds(batch.column("text"))
         at, hashes = [], []
         for places, seed in found:
             hit = np.ones(len(seed), dtype=bool)
