@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.documents import read
-from riskframe.llm.texts import LETTERS_DIGITS, Texts, Words, map_texts, mix, whole_windows, window_hashes
+from riskframe.llm.membership import membership
+from riskframe.llm.texts import LETTERS_DIGITS, Texts, Words, map_texts, whole_windows, window_hashes
 
 MASKS = ("1111111", "1101101011", "11101001101")
 OFFSETS = tuple(tuple(k for k, bit in enumerate(mask) if bit == "1") for mask in MASKS)
@@ -25,9 +26,6 @@ OFFSETS = tuple(tuple(k for k, bit in enumerate(mask) if bit == "1") for mask in
 MIN_SHARE = 0.5
 MIN_WORDS = 10
 
-#: Size of the filter that documents' seeds pass before they are joined: 2 MB, whatever the benchmark's size.
-FILTER_BITS = 24
-
 
 def seeds(column: pa.Array) -> tuple[Words, list[tuple[np.ndarray, np.ndarray]]]:
     """Words of the texts in lower case and, for each mask, the first word and the hash of each place it fits."""
@@ -40,30 +38,6 @@ def seeds(column: pa.Array) -> tuple[Words, list[tuple[np.ndarray, np.ndarray]]]
     return words, found
 
 
-def filter_slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two bits of the filter that stand for each hash."""
-    h = mix(hashes)
-    low = np.uint64((1 << FILTER_BITS) - 1)
-    return (h & low).astype(np.int64), ((h >> np.uint64(FILTER_BITS)) & low).astype(np.int64)
-
-
-def seed_filter(items: DataFrame) -> np.ndarray:
-    """A bit for each slot, packed by 64, set for the seeds of ``items`` (slot_a, slot_b).
-
-    Spark joins the bits of 64 slots into one number, so the driver gets 2**18 numbers at most.
-    """
-    slot = F.explode(F.array("slot_a", "slot_b")).alias("slot")
-    blocks = (
-        items.select(slot)
-        .groupBy(F.shiftright("slot", 6).alias("block"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, CAST(slot & 63 AS INT))")).alias("bits"))
-        .toPandas()
-    )
-    bits = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
-    bits[blocks["block"].to_numpy(np.int64)] = blocks["bits"].to_numpy(np.int64)
-    return bits.view(np.uint64)
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE, min_words: int = MIN_WORDS) -> DataFrame:
     """Pairs of a document of ``docs`` (doc_id, text) and an item of ``benchmark`` (item_id, text) it holds.
 
@@ -79,7 +53,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
         words, found = seeds(batch.column("text"))
         at = np.concatenate([a for a, _ in found])
         hashes = np.concatenate([h for _, h in found])
-        slot_a, slot_b = filter_slots(hashes)
         doc = words.doc[at]
         return {
             "item_id": batch.column("doc_id").take(pa.array(doc)),
@@ -87,21 +60,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
             "mask": np.repeat(np.arange(len(MASKS)), [len(a) for a, _ in found]),
             "place": at - words.first[doc],
             "seed": hashes.astype(np.int64),
-            "slot_a": slot_a,
-            "slot_b": slot_b,
         }
 
-    schema = "item_id long; n_words long; mask long; place long; seed long; slot_a long; slot_b long"
+    schema = "item_id long; n_words long; mask long; place long; seed long"
     items = map_texts(unique, item_seeds, schema)
-    bits = docs.sparkSession.sparkContext.broadcast(seed_filter(items))
+    wanted = membership(items, "seed")
 
     def passing(batch, texts):
         words, found = seeds(batch.column("text"))
         at, hashes = [], []
         for places, seed in found:
-            hit = np.ones(len(seed), dtype=bool)
-            for slot in filter_slots(seed):
-                hit &= (bits.value[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1) == 1
+            hit = wanted(seed)
             at.append(places[hit])
             hashes.append(seed[hit])
         at = np.concatenate(at)
@@ -116,7 +85,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     offsets = F.array(*(F.array(*(F.lit(o).cast("long") for o in mask)) for mask in OFFSETS))
     under_mask = F.transform(F.element_at(offsets, F.col("mask").cast("int") + 1), lambda o: o + F.col("place"))
     on_diagonal = (
-        hits.join(items.drop("slot_a", "slot_b"), "seed")
+        hits.join(items, "seed")
         .groupBy("doc_id", "item_id", "n_words", (F.col("doc_place") - F.col("place")).alias("first_word"))
         .agg(F.size(F.array_distinct(F.flatten(F.collect_set(under_mask)))).cast("long").alias("n_found"))
     )
