@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.documents import read
-from riskframe.llm.membership import membership
+from riskframe.llm.membership import membership, without
 from riskframe.llm.texts import LETTERS_DIGITS, Texts, Words, map_texts, whole_windows, window_hashes
 
 MASKS = ("1111111", "1101101011", "11101001101")
@@ -101,8 +101,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``docs`` without the documents that hold an item of ``benchmark``; all columns stay."""
-    leaks = find_leaks(docs, benchmark, **options).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return without(docs, find_leaks(docs, benchmark, **options).select("doc_id"))
 
 
 def leak_report(spark: SparkSession, tables: str) -> DataFrame:

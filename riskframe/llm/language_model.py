@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from riskframe.llm import pitman_yor
 from riskframe.llm.documents import fold, read
-from riskframe.llm.pitman_yor import ORDER, ByteModel
+from riskframe.llm.pitman_yor import ORDER, ByteModel, Sightings
 from riskframe.llm.stages import Stages
 from riskframe.llm.texts import NON_SPACE, Lookup, Texts, map_texts
 
-#: Contexts get a restaurant if what follows them makes up this share of all bytes, so there are a million keys at most;
-#: rarer ones count for the shorter context.  Likewise, words of this share or more are sent to all executors.
-MIN_SHARE = 1e-6
+#: A byte after a context is learned if both make up this share of the corpus, so there are two million such keys at most;
+#: rarer ones count for the shorter context.
+MIN_KEY_SHARE = 5e-7
+#: Words of this share or more, a million at most, are sent to all executors; the others' counts are joined.
+MIN_WORD_SHARE = 1e-6
 
 END = 0x00
 
@@ -43,7 +45,7 @@ def _keys(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_bytes(docs: DataFrame, stages: Stages) -> ByteModel:
-    """Fit to the whole texts of ``docs``; Spark counts, and the driver gets a million keys at most for each length."""
+    """Fit to the whole texts of ``docs``; Spark counts, and the driver gets two million keys at most for each length."""
 
     def count(batch, texts):
         key, times = np.unique(_keys(texts)[0], return_counts=True)
@@ -51,13 +53,22 @@ def fit_bytes(docs: DataFrame, stages: Stages) -> ByteModel:
 
     counted = map_texts(docs, count, "key long; n long").groupBy("key").agg(F.sum("n").alias("n"))
     rest = stages.write("keys", counted)
-    least = MIN_SHARE * (rest.agg(F.sum("n")).first()[0] or 0)
-    direct = []
+    least, direct = MIN_KEY_SHARE * (rest.agg(F.sum("n")).first()[0] or 0), []
     for length in range(ORDER, -1, -1):
-        kept = rest.filter(F.col("n") >= (least if length else 0)).toPandas().sort_values("key")
-        direct.append((kept["key"].to_numpy().astype(np.uint64), kept["n"].to_numpy(np.int64)))
+        frequent = F.col("n") >= (least if length else 0)
+        kept = rest.filter(frequent).toPandas().sort_values("key")
+        context = F.shiftright("key", 8).alias("context")
+        left = (
+            rest.groupBy(context)
+            .agg(F.sum(F.when(~frequent, F.col("n"))).alias("n"), F.max(frequent).alias("has"))
+            .filter("has AND n > 0")
+            .toPandas()
+        )
+        columns = (kept["key"], kept["n"], left["context"], left["n"])
+        keys, counts, contexts, rare = (c.to_numpy(np.int64) for c in columns)
+        direct.append(Sightings(keys.astype(np.uint64), counts, contexts.astype(np.uint64), rare))
         shorter = F.col("key").bitwiseAND(F.lit((1 << (8 * length)) - 1))
-        rest = rest.filter(F.col("n") < least).groupBy(shorter.alias("key")).agg(F.sum("n").alias("n"))
+        rest = rest.filter(~frequent).groupBy(shorter.alias("key")).agg(F.sum("n").alias("n"))
     stages.remove("keys")
     return pitman_yor.fit(direct[::-1])
 
@@ -87,7 +98,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = stages.write("counts", map_texts(training, count, "word long; n long").groupBy("word").agg(F.sum("n").alias("n")))
     totals, ends = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first(), training.count()
     n, v = (totals["n"] or 0) + ends, totals["v"] + (ends > 0)
-    common = counts.filter(F.col("n") >= MIN_SHARE * n).toPandas().sort_values("word")
+    common = counts.filter(F.col("n") >= MIN_WORD_SHARE * n).toPandas().sort_values("word")
     lookup = Lookup(common["word"].to_numpy().astype(np.uint64))
     times = np.zeros(len(lookup.hashes))
     times[lookup.find(common["word"].to_numpy().astype(np.uint64))] = common["n"]

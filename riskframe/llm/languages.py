@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.documents import fold, read
-from riskframe.llm.texts import BASE, LETTERS_DIGITS, Texts, map_texts
+from riskframe.llm.texts import BASE, LETTERS_DIGITS, Texts, map_texts, slices
 
 #: Label of texts without a letter.
 UNDETERMINED = "und"
@@ -133,22 +133,44 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     next one, from 0 to 1.  NULL and empty texts and texts without a letter give ``und`` and 0; so does
     every text if nothing was learned.  Ties go to the language that sorts first.
     """
+    predict = _predictor(docs, model)
+
+    def scan(batch, texts):
+        lang, score = predict(batch.column("text"), texts)
+        return {"doc_id": batch.column("doc_id"), "lang_pred": lang.tolist(), "score": score}
+
+    return map_texts(docs, scan, "doc_id long; lang_pred string; score double")
+
+
+def _predictor(docs: DataFrame, model: LanguageFilter):
+    """A function from a column of texts to their languages and scores that Spark can send to executors."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = np.array([*model.languages, UNDETERMINED], dtype=object)
 
-    def scan(batch, texts):
+    def predict(column: pa.Array, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         model = shared.value
-        letters = pc.fill_null(pc.match_substring_regex(batch.column("text"), r"\p{L}"), False).to_numpy(zero_copy_only=False)
+        letters = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
         best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
         if model.languages:
             total, held = model.counts(texts.lower())
             best = np.where(letters, held.argmax(axis=1), len(names) - 1)
             ranked = np.sort(np.concatenate([np.zeros((len(texts), 1)), held], axis=1), axis=1)
             score = np.where(letters, (ranked[:, -1] - ranked[:, -2]) / np.maximum(1, total), 0.0)
-            score = np.clip(score, 0, 1)
-        return {"doc_id": batch.column("doc_id"), "lang_pred": names[best].tolist(), "score": score}
+        return names[best], np.clip(score, 0, 1)
 
-    return map_texts(docs, scan, "doc_id long; lang_pred string; score double")
+    return predict
+
+
+def keep_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
+    """``docs`` (doc_id, text and others) without the documents whose language can't be told; all columns stay."""
+    predict = _predictor(docs, model)
+
+    def run(batches):
+        for part, texts in slices(batches):
+            lang, _ = predict(part.column(part.schema.get_field_index("text")), texts)
+            yield part.filter(pa.array(lang != UNDETERMINED))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def language_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -56,3 +56,23 @@ def membership(rows: DataFrame, column: str) -> Callable[[np.ndarray], np.ndarra
         return found
 
     return test
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` stands in ``ids`` (doc_id); all columns stay.
+
+    Only rows that may be among them are shuffled for the join.  A NULL doc_id stays.
+    """
+    doubtful = membership(ids, "doc_id")
+
+    def split(wanted: bool):
+        def run(batches):
+            for batch in batches:
+                column = batch.column(batch.schema.get_field_index("doc_id"))
+                hit = doubtful(column.fill_null(0).to_numpy(zero_copy_only=False)) & column.is_valid().to_numpy(zero_copy_only=False)
+                yield batch.filter(pa.array(hit == wanted))
+
+        return run
+
+    rest = docs.mapInArrow(split(True), docs.schema).join(ids.select("doc_id").distinct(), "doc_id", "left_anti")
+    return docs.mapInArrow(split(False), docs.schema).unionByName(rest)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.components import components
 from riskframe.llm.documents import read
-from riskframe.llm.membership import membership
+from riskframe.llm.membership import membership, without
 from riskframe.llm.stages import Stages
 from riskframe.llm.texts import NON_SPACE, Texts, map_texts, mix, slices, whole_windows, window_hashes
 
@@ -209,8 +209,7 @@ def group_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
 
 def drop_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id; all columns stay."""
-    dropped = group_near_duplicates(docs, min_percent).filter("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return without(docs, group_near_duplicates(docs, min_percent).filter("NOT kept").select("doc_id"))
 
 
 def near_duplicate_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A hierarchical Pitman-Yor model of the next byte, given up to four bytes before it.
+"""A hierarchical Pitman-Yor model of the next byte, given up to five bytes before it.
 
 Every context is a restaurant: its customers are the bytes seen after it, and each table that
 serves a byte is one customer of the restaurant of the shorter context.  Contexts that end alike so
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ORDER = 4
+ORDER = 5
 DISCOUNT, STRENGTH = 0.5, 1.0
 #: Rounds of seating: first those that are thrown away, then those that are averaged.
 BURN_IN, SAMPLES = 4, 4
@@ -70,25 +70,38 @@ class ByteModel:
         return chance
 
 
-def fit(direct: list[tuple[np.ndarray, np.ndarray]], seed: int = 11) -> ByteModel:
-    """Fit to ``direct``: for each context length from 0, sorted keys and how often each was seen.
+@dataclass
+class Sightings:
+    """Of one context length: sorted keys and how often each was seen; and for contexts, what was left to shorter ones."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    contexts: np.ndarray
+    left: np.ndarray
+
+
+def fit(direct: list[Sightings], seed: int = 11) -> ByteModel:
+    """Fit to the sightings of each context length from 0.
 
-    A sighting belongs to one length only, the longest context that has a restaurant.
+    A sighting is a customer at one length only.  Bytes that are too rare after a context sit in the shorter
+    one, and the context passes on as much of its chances as they make up.
     """
-    rng, all_keys = np.random.default_rng(seed), [keys for keys, _ in direct]
+    rng, all_keys = np.random.default_rng(seed), [level.keys for level in direct]
     for length in range(len(direct) - 1, 0, -1):
         shorter = all_keys[length] & np.uint64((1 << (8 * length)) - 1)
         all_keys[length - 1] = np.union1d(all_keys[length - 1], shorter)
-    seen, parent, context, contexts = [], [], [], []
+    seen, parent, context, contexts, left = [], [], [], [], []
     for length, keys in enumerate(all_keys):
         count = np.zeros(len(keys), dtype=np.int64)
-        count[np.searchsorted(keys, direct[length][0])] = direct[length][1]
+        count[np.searchsorted(keys, direct[length].keys)] = direct[length].counts
         seen.append(count)
         below = all_keys[length - 1] if length else None
         parent.append(np.searchsorted(below, keys & np.uint64((1 << (8 * length)) - 1)) if length else None)
         own, index = np.unique(keys >> np.uint64(8), return_inverse=True)
         contexts.append(own)
         context.append(index)
+        left.append(np.zeros(len(own)))
+        left[length][np.searchsorted(own, direct[length].contexts)] = direct[length].left
     tables = [np.ones(len(keys), dtype=np.int64) for keys in all_keys]
     chances = [np.zeros(len(keys)) for keys in all_keys]
     rests = [np.zeros(len(own)) for own in contexts]
@@ -105,8 +118,8 @@ def fit(direct: list[tuple[np.ndarray, np.ndarray]], seed: int = 11) -> ByteMode
             rate = (STRENGTH + DISCOUNT * n_tables)[context[length]] * base
             tables[length] = seat(customers[length], rate, rng)
             n_tables = np.bincount(context[length], tables[length], len(contexts[length]))
-            total = STRENGTH + np.bincount(context[length], customers[length], len(contexts[length]))
-            rest = (STRENGTH + DISCOUNT * n_tables) / total
+            total = STRENGTH + left[length] + np.bincount(context[length], customers[length], len(contexts[length]))
+            rest = (STRENGTH + DISCOUNT * n_tables + left[length]) / total
             below = (customers[length] - DISCOUNT * tables[length]) / total[context[length]] + rest[context[length]] * base
             if turn >= BURN_IN:
                 chances[length] += below / SAMPLES
