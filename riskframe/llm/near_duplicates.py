@@ -2,10 +2,11 @@
 
 Each set is sketched once by HyperMinHash: its hashes are dealt to buckets, and of the smallest
 hash in each bucket the number of leading zeros and some bits after them are kept.  Documents
-that agree on all registers of a band are candidates.  In each bucket of candidates only pairs
-with a few hubs are compared, first by their sketches and then by their full sets; what these
-links join needs no more comparing, and the rest meets new hubs until nothing is left untested.
-So a large group of copies costs about as many comparisons as it has members, and no link is lost.
+that agree on all registers of a band are candidates.  The smallest document of each band is its
+hub: all others are compared with it, first by their sketches and then by their full sets.  That
+joins most groups at a cost that grows with their size only.  Where a hub's candidates still fall
+apart, they are compared with each other in blocks of bounded size, and only links that join two
+groups leave the block.  So no link between groups is lost, and pairs are never listed.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ MANTISSA_BITS = 10
 #: Pairs that the sketches estimate below this are not compared in full; over five standard deviations under 0.75.
 MIN_ESTIMATE = 0.5
 
+#: Documents in a block; twice as many are compared with each other at a time.
+BLOCK = 1000
+
 #: Where an empty bucket looks for a register: at odd steps, so it passes every bucket.
 STEPS = np.random.default_rng(7).integers(0, REGISTERS // 2, REGISTERS) * 2 + 1
 
@@ -129,29 +133,100 @@ def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "registers_a", "registers_b").mapInArrow(run, "a long, b long")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, min_percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full sets are similar enough."""
-    involved = membership(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "doc_id")
+def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of the documents whose id stands in ``ids`` (doc_id), and of a few others."""
+    involved = membership(ids, "doc_id")
 
     def thin(batches):
         for batch in batches:
             yield batch.filter(pa.array(involved(batch.column("doc_id").to_numpy())))
 
-    texts = docs.select("doc_id", "text").mapInArrow(thin, "doc_id long, text string")
+    return docs.select("doc_id", "text").mapInArrow(thin, "doc_id long, text string")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, min_percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full sets are similar enough."""
+    texts = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
 
     def run(batches):
         for part, texts_a in slices(batches, "text_a"):
             a, b = shingle_sets(texts_a), shingle_sets(Texts.of(part.column("text_b")))
             both = np.sort(np.concatenate([a, b]))
-            size = [np.bincount((s >> np.uint64(HASH_BITS)).astype(np.int64), minlength=len(part)) for s in (both[1:][both[1:] == both[:-1]], both)]
-            keep = 100 * size[0] >= min_percent * (size[1] - size[0])
-            yield part.select(["a", "b"]).filter(pa.array(keep & (size[0] > 0)))
+            common, all_ = (
+                np.bincount((s >> np.uint64(HASH_BITS)).astype(np.int64), minlength=len(part))
+                for s in (both[1:][both[1:] == both[:-1]], both)
+            )
+            keep = (common > 0) & (100 * common >= min_percent * (all_ - common))
+            yield part.select(["a", "b"]).filter(pa.array(keep))
 
     for side in "ba":
         pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def _blocks(members: DataFrame) -> DataFrame:
+    """(hub, cell, rep, root) for the hubs whose members have different roots.
+
+    Members are dealt to blocks of about ``BLOCK``; a cell holds two blocks, so any two members meet in one.
+    """
+    size = F.count("*")
+    hubs = members.groupBy("hub").agg(F.ceil(size / BLOCK).alias("blocks"), F.min("root").alias("low"), F.max("root").alias("high"))
+    block = F.pmod(F.xxhash64("rep"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != block)
+    cells = F.transform(others, lambda other: F.least(block, other) * F.col("blocks") + F.greatest(block, other))
+    cells = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(cells)
+    apart = hubs.filter("low < high").select("hub", "blocks")
+    return members.join(apart, "hub").select("hub", F.explode(cells).alias("cell"), "rep", "root")
+
+
+def common_shingles(sets: np.ndarray, n: int) -> np.ndarray:
+    """For ``n`` sets: how many shingles each two of them share, as a matrix."""
+    hashes, doc = sets & np.uint64((1 << HASH_BITS) - 1), (sets >> np.uint64(HASH_BITS)).astype(np.int64)
+    _, column, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    several = times > 1
+    number = np.cumsum(several) - 1
+    keep = several[column]
+    doc, column = doc[keep], number[column[keep]]
+    order = np.argsort(column, kind="stable")
+    doc, column = doc[order], column[order]
+    common = np.zeros((n, n), dtype=np.float32)
+    for low in range(0, int(several.sum()), 1024):
+        own = slice(*np.searchsorted(column, [low, low + 1024]))
+        has = np.zeros((n, 1024), dtype=np.float32)
+        has[doc[own], column[own] - low] = 1
+        common += has @ has.T
+    return common
+
+
+def _links_in_blocks(cells: DataFrame, docs: DataFrame, min_percent: int) -> DataFrame:
+    """Links (a, b) between members of a cell that join different roots, no more than it takes to join them."""
+
+    def run(table: pa.Table) -> pa.Table:
+        n, ids, root = len(table), table.column("rep").to_pylist(), table.column("root").to_pylist()
+        sets = shingle_sets(Texts.of(table.column("text")))
+        size = np.bincount((sets >> np.uint64(HASH_BITS)).astype(np.int64), minlength=n)
+        common = common_shingles(sets, n)
+        linked = 100 * common >= min_percent * (size[:, None] + size[None, :] - common)
+        number = np.unique(root, return_inverse=True)[1]
+        linked &= number[:, None] < number[None, :]
+        groups, links = list(range(n)), []
+
+        def top(k: int) -> int:
+            while groups[k] != k:
+                groups[k] = k = groups[groups[k]]
+            return k
+
+        for i, j in zip(*(x.tolist() for x in np.nonzero(linked)), strict=True):
+            a, b = top(int(number[i])), top(int(number[j]))
+            if a != b:
+                groups[a] = b
+                links.append((ids[i], ids[j]))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    texts = _texts(docs, cells.select(F.col("rep").alias("doc_id"))).withColumnRenamed("doc_id", "rep")
+    return cells.join(texts, "rep").groupBy("hub", "cell").applyInArrow(run, "a long, b long")
+
+
 def group_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """One row per document of ``docs`` (doc_id, text): n_shingles, component_id and kept.
 
@@ -173,37 +248,20 @@ def group_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
     )
     banded = sets.select("rep", F.explode(band).alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    waiting = stages.write("waiting", banded.join(shared, "band").select("band", "rep", F.col("rep").alias("root")))
-
-    links, hubs_per_band = None, 1
-    while not waiting.isEmpty():
-        # Each band's smallest documents, one for each remainder, are compared with all others of the band.
-        turn = F.pmod(F.xxhash64("rep"), F.lit(hubs_per_band))
-        hubs = waiting.groupBy("band", turn.alias("turn")).agg(F.min_by(F.struct("rep", "root"), "rep").alias("hub"))
-        hubs = hubs.select("band", F.col("hub.rep").alias("hub"), F.col("hub.root").alias("hub_root"))
-        pairs = (
-            waiting.join(hubs, "band")
-            .filter("root <> hub_root")
-            .select(F.least("rep", "hub").alias("a"), F.greatest("rep", "hub").alias("b"))
-            .distinct()
-        )
-        likely = stages.write("likely", _likely(pairs, sets))
-        found = _linked(likely, docs, min_percent)
-        links = stages.write("links", found if links is None else found.unionByName(links))
-        roots = components(links, stages).withColumnRenamed("node", "rep").withColumnRenamed("root", "new_root")
-
-        left = waiting.join(hubs.select("band", F.col("hub").alias("rep")), ["band", "rep"], "left_anti")
-        left = left.join(roots, "rep", "left").select("band", "rep", F.coalesce("new_root", "rep").alias("root"))
-        mixed = left.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-        waiting = stages.write("waiting", left.join(mixed.select("band"), "band"))
-        hubs_per_band *= 4
-
-    grouped = sketches.join(sets.select("set_a", "set_b", "rep"), ["set_a", "set_b"], "left")
-    if links is not None:
-        grouped = grouped.join(roots, "rep", "left")
-    else:
-        grouped = grouped.withColumn("new_root", F.lit(None).cast("long"))
-    component = F.coalesce("new_root", "rep", "doc_id")
+    waiting = stages.write("waiting", banded.join(shared, "band").select("band", "rep"))
+
+    hubs = waiting.groupBy("band").agg(F.min("rep").alias("hub"))
+    members = stages.write("members", waiting.join(hubs, "band").select("hub", "rep").distinct())
+    pairs = members.filter("rep <> hub").select(F.col("hub").alias("a"), F.col("rep").alias("b"))
+    links = stages.write("links", _linked(stages.write("likely", _likely(pairs, sets)), docs, min_percent))
+    roots = components(links, stages).withColumnRenamed("node", "rep")
+    rooted = members.join(roots, "rep", "left").select("hub", "rep", F.coalesce("root", "rep").alias("root"))
+    apart = stages.write("apart", _blocks(stages.write("rooted", rooted)))
+    links = stages.write("links", links.unionByName(_links_in_blocks(apart, docs, min_percent)))
+    roots = components(links, stages).withColumnRenamed("node", "rep")
+    grouped = sketches.join(sets.select("set_a", "set_b", "rep"), ["set_a", "set_b"], "left").join(roots, "rep", "left")
+    stages.remove("waiting", "members", "likely", "links", "rooted", "apart")
+    component = F.coalesce("root", "rep", "doc_id")
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
