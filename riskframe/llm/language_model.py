@@ -110,8 +110,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         at = lookup.find(words)
         known = at >= 0
         keys, first = _keys(texts)
-        different, index = np.unique(keys, return_inverse=True)
-        total = np.concatenate([[0], np.cumsum(np.log10(model.probabilities(different))[index])])
+        total = np.concatenate([[0], np.cumsum(np.log10(model.probabilities(keys)))])
         return {
             "doc_id": batch.column("doc_id"),
             "n_tokens": sizes + 1,

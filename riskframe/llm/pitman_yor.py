@@ -10,6 +10,7 @@ rounds are averaged.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -52,12 +53,39 @@ class Level:
     rest: np.ndarray  # what each context leaves to the shorter one
 
 
+#: Slots of the table of frequent keys.
+SLOT_BITS = 21
+
+
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
 @dataclass
 class ByteModel:
     levels: list[Level]
 
+    @cached_property
+    def _frequent(self) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of the longest contexts and their chances, each at the slot that its hash gives, for one quick look."""
+        level = self.levels[-1]
+        keys, chance = np.zeros(1 << SLOT_BITS, dtype=np.uint64), np.full(1 << SLOT_BITS, -1.0)
+        _, one = np.unique(_slot(level.keys), return_index=True)
+        slot = _slot(level.keys[one])
+        keys[slot], chance[slot] = level.keys[one], level.chance[one]
+        return keys, chance
+
     def probabilities(self, keys: np.ndarray) -> np.ndarray:
         """Chance of the last byte of each key after the ``ORDER`` bytes before it."""
+        known, chances = self._frequent
+        slot = _slot(keys)
+        found = chances[slot]
+        rest = np.flatnonzero((known[slot] != keys) | (found < 0))
+        different, index = np.unique(keys[rest], return_inverse=True)
+        found[rest] = self._search(different)[index]
+        return found
+
+    def _search(self, keys: np.ndarray) -> np.ndarray:
         chance = np.full(len(keys), 1 / 256)
         for length, level in enumerate(self.levels):
             if not len(level.keys):

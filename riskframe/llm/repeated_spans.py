@@ -29,7 +29,7 @@ WIDTH, ANCHOR = 200, 48
 #: Text of whole anchors that one suffix array holds, about.
 SHARD_BYTES = 4 << 20
 #: Different runs of one anchor that go into one shard; more are dealt to several shards.
-SHARD_RUNS = 10_000
+SHARD_RUNS = 2_000
 
 #: Stands between runs in a shard; never part of UTF-8.
 BORDER = np.uint8(0xFF)
