@@ -56,7 +56,7 @@ EXAMPLE_DESCRIPTION = "Unplanned outage of the central case-management platform
 
 # Recently loaded policies, keyed by session, policy name and the identity of the
 # policy tables' files; a changed file has a new identity and is read again.
-_POLICIES: OrderedDict[tuple, Policy] = OrderedDict()
+_POLICIES: OrderedDict[tuple, tuple[SparkSession, Policy]] = OrderedDict()
 _MAX_CACHED_POLICIES = 32
 
 
@@ -69,11 +69,11 @@ def policy(spark: SparkSession, tables: str, name: str = "default") -> Policy:
     files = _fingerprint(spark, [table_path(tables, "appetite"), table_path(tables, "rating_matrix")])
     key = (id(spark), name, files)
     cached = _POLICIES.get(key)
-    if cached is not None and cached.appetite.sparkSession is spark:
+    if cached is not None and cached[0] is spark:
         _POLICIES.move_to_end(key)
-        return cached
-    loaded = Policy.from_tables(read_appetite(spark, tables), read_matrix(spark, tables), name)
-    _POLICIES[key] = loaded
+        return cached[1]
+    loaded = Policy(name, lambda: read_appetite(spark, tables), lambda: read_matrix(spark, tables))
+    _POLICIES[key] = (spark, loaded)
     while len(_POLICIES) > _MAX_CACHED_POLICIES:
         _POLICIES.popitem(last=False)
     return loaded
@@ -265,7 +265,9 @@ def type_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def risk_dashboard(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Counts by type and residual rating, published with a CSV export."""
-    return _publish(summ.risk_dashboard(read_risks(spark, tables)), _out(spark, "risk_dashboard", out_dir), csv=True)
+    counts = summ.risk_dashboard(read_risks(spark, tables))
+    # Files are read back in any order.
+    return _publish(counts, _out(spark, "risk_dashboard", out_dir), csv=True).orderBy("risk_type", "residual_risk_rating")
 
 
 def owner_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -465,7 +467,8 @@ def _fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     h = hashlib.sha1()
     for path in paths:
         fs, p = storage._hadoop_path(spark, path)
-        for status in sorted(fs.globStatus(p) or [], key=lambda s: s.getPath().toString()):
+        found = [f for s in fs.globStatus(p) or [] for f in (fs.listStatus(s.getPath()) if s.isDirectory() else [s])]
+        for status in sorted(found, key=lambda s: s.getPath().toString()):
             h.update(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()};".encode())
     return h.hexdigest()[:16]
 
@@ -514,6 +517,13 @@ def daily_register_sizes(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def owner_overdue_risks(
+    spark: SparkSession, tables: str, as_of: str = "2025-12-31", review_days: int = 365
+) -> DataFrame:
+    """Open register risks of each owner that are due for review, for follow-up lists."""
+    return app.owner_overdue_risks(read_risks(spark, tables), policy(spark, tables), as_of, review_days)
+
+
 # ---------------------------------------------------------------- streams
 
 

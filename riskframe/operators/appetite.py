@@ -85,6 +85,27 @@ def risk_register(df: DataFrame, policy: Policy, keep_appetite: bool = True) ->
     return flagged.select(*cols)
 
 
+def owner_overdue_risks(df: DataFrame, policy: Policy, as_of: str, review_days: int) -> DataFrame:
+    """Open register risks last updated more than ``review_days`` days before ``as_of``, with each owner's number of them.
+
+    Owners compare as whole text; risks without an owner form one group.  Totals are counted before they are
+    joined to the risks, so an owner of very many risks is never gathered in one task.
+    """
+    age = F.datediff(F.lit(as_of).cast("date"), F.col("date_last_updated"))
+    overdue = register_rows(df, policy).filter((F.col("status") == F.lit("Open")) & (age > review_days))
+    totals = overdue.groupBy(F.col("risk_owners").alias("__owner")).agg(F.count(F.lit(1)).alias("owner_total"))
+    return overdue.join(totals, F.col("risk_owners").eqNullSafe(F.col("__owner"))).select(
+        "risk_owners",
+        "owner_total",
+        "id",
+        "risk_description",
+        "risk_type",
+        "residual_risk_rating",
+        "date_last_updated",
+        age.cast("int").alias("days_since_update"),
+    )
+
+
 def register_rows(df: DataFrame, policy: Policy) -> DataFrame:
     """The register as plain risk rows (all risk columns, no appetite list)."""
     return risk_register(df, policy, keep_appetite=False)

@@ -35,9 +35,10 @@ def date_predicate(start: DateLike | None = None, end: DateLike | None = None, c
 
 
 def filter_dates(df: DataFrame, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
-    """Risks last updated within ``[start, end]``, both ends inclusive; NULL dates never pass."""
-    if start is not None and end is not None and _dt.date.fromisoformat(str(start)) > _dt.date.fromisoformat(str(end)):
-        raise ValueError(f"start {start} is after end {end}")
+    """Risks last updated within ``[start, end]``, both ends inclusive.
+
+    NULL dates never pass; with ``start`` after ``end`` no row does.
+    """
     return df.filter(date_predicate(start, end))
 
 
@@ -61,7 +62,7 @@ def filter_owner(df: DataFrame, owner: str | None) -> DataFrame:
 
 def filter_category(df: DataFrame, category: str | None) -> DataFrame:
     """Risks of one category; an input without a ``risk_category`` column passes whole."""
-    if category is None or "risk_category" not in df.columns:
+    if category is None or "risk_category" not in (c.lower() for c in df.columns):
         return df
     return df.filter(F.col("risk_category") == F.lit(category))
 
@@ -97,6 +98,8 @@ def filter_trend(
     An absent list keeps every value, NULL included; an empty list keeps nothing.
     NULL matches only when ``None`` is listed.  ``start`` after ``end`` is an error.
     """
+    if start is not None and end is not None and _dt.date.fromisoformat(str(start)) > _dt.date.fromisoformat(str(end)):
+        raise ValueError(f"start {start} is after end {end}")
     out = filter_dates(df, start, end)
     for cond in (in_list("risk_type", types), in_list("risk_owners", owners)):
         if cond is not None:

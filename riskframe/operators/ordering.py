@@ -51,8 +51,8 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
 
 
 def risks_newest_first(df: DataFrame) -> DataFrame:
-    """Every risk with its listing ``position`` (1 = most recently updated)."""
-    return with_positions(df, newest_first_order())
+    """Every risk with its listing ``position`` (1 = most recently updated), in that order."""
+    return with_positions(df, newest_first_order()).orderBy("position")
 
 
 def latest_risk(df: DataFrame, k: int = 1) -> DataFrame:

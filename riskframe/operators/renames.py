@@ -53,7 +53,8 @@ def next_event_after(queries: DataFrame, events: DataFrame, bucket_width: int =
         .withColumn("bucket", bucket)
     )
     # Level 1: next event inside the same (name, bucket); events sort before queries on equal seq.
-    w_in = Window.partitionBy("name", "bucket").orderBy("seq", "is_query").rowsBetween(1, Window.unboundedFollowing)
+    # Latest first, so the frame only grows and its minimum is kept as it goes.
+    w_in = Window.partitionBy("name", "bucket").orderBy(F.desc("seq"), F.desc("is_query")).rowsBetween(Window.unboundedPreceding, -1)
     level1 = rows.withColumn(
         "in_bucket", F.min(F.when(F.col("is_query") == 0, F.col("seq"))).over(w_in)
     ).filter(F.col("is_query") == 1)
@@ -61,22 +62,20 @@ def next_event_after(queries: DataFrame, events: DataFrame, bucket_width: int =
     per_bucket = rows.groupBy("name", "bucket").agg(
         F.min(F.when(F.col("is_query") == 0, F.col("seq"))).alias("bucket_min")
     )
-    w_after = Window.partitionBy("name").orderBy("bucket").rowsBetween(1, Window.unboundedFollowing)
+    w_after = Window.partitionBy("name").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
     later = per_bucket.withColumn("later_min", F.min("bucket_min").over(w_after)).select("name", "bucket", "later_min")
     joined = level1.join(later, ["name", "bucket"], "left")
     return joined.select("qid", F.coalesce(F.col("in_bucket"), F.col("later_min")).alias("next_seq"))
 
 
-def _chain_ends(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _chain_ends(links: DataFrame) -> DataFrame:
     """Pointer doubling over ``seq, next_seq, new``: covered count and last name from each rename."""
     spark = links.sparkSession
     ensure_checkpoint_dir(spark)
     state = links.select(
         "seq", F.col("next_seq").alias("ptr"), F.lit(1).cast("bigint").alias("cnt"), F.col("new").alias("last")
     ).transform(materialize)
-    for _ in range(max_rounds):
-        if state.filter(F.col("ptr").isNotNull()).limit(1).count() == 0:
-            return state
+    while not state.filter(F.col("ptr").isNotNull()).isEmpty():
         target = state.select(
             F.col("seq").alias("__t"), F.col("ptr").alias("__ptr"), F.col("cnt").alias("__cnt"), F.col("last").alias("__last")
         )
@@ -88,7 +87,7 @@ def _chain_ends(links: DataFrame, max_rounds: int = 64) -> DataFrame:
             (F.col("cnt") + F.when(has, F.col("__cnt")).otherwise(F.lit(0))).alias("cnt"),
             F.when(has, F.col("__last")).otherwise(F.col("last")).alias("last"),
         ).transform(materialize)
-    raise RuntimeError("rename chains did not converge; increase max_rounds")
+    return state
 
 
 def rename_chains(risks: DataFrame, changes: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:

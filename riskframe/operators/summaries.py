@@ -20,9 +20,6 @@ from riskframe.operators.appetite import register_rows
 
 STAGES: tuple[str, ...] = ("inherent", "residual")
 
-# Distinct values that a pivot or zero-fill may spread into columns or a grid.
-MAX_TREND_TYPES = 10_000
-
 
 def date_bounds(df: DataFrame, today: _dt.date | None = None) -> DataFrame:
     """One row ``min_date, max_date`` over non-NULL update dates; each falls back to ``today``."""
@@ -243,40 +240,19 @@ def performance_shares(df: DataFrame) -> DataFrame:
     )
 
 
-def discover_values(df: DataFrame, column: str, limit: int = MAX_TREND_TYPES) -> list[str]:
-    """Sorted distinct non-NULL values of a low-cardinality column, checked against ``limit``.
-
-    Used where the values become output columns or a zero-fill grid; a larger set
-    means the column is not a category and the caller must pass the values.
-    """
-    rows = (
-        df.select(column).filter(F.col(column).isNotNull()).distinct().orderBy(column).limit(limit + 1).collect()
-    )
-    if len(rows) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values; pass them explicitly")
-    return [r[0] for r in rows]
-
-
 def date_type_counts(df: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
     """``date_last_updated, risk_type, n`` zero-filled over observed dates x types.
 
-    Rows need both a date and a type.  ``types`` fixes the type axis; by default it
-    is the observed types (a checked, bounded list).  The grid is made by exploding
-    the type list on each distinct date, not by a join.  No calendar fill.
+    Rows need both a date and a type.  ``types`` fixes the type axis; by default it is the
+    observed types.  Risks are counted once; dates and types come from the counts, and each
+    date takes the list of types as a scalar.  No calendar fill.
     """
     considered = df.filter(F.col("date_last_updated").isNotNull() & F.col("risk_type").isNotNull())
-    if types is None:
-        types = discover_values(considered, "risk_type")
-    types = list(types)
     counts = considered.groupBy("date_last_updated", "risk_type").agg(F.count(F.lit(1)).alias("n"))
-    dates = considered.select("date_last_updated").distinct()
-    grid = dates.select(
-        "date_last_updated",
-        F.explode(F.array(*[F.lit(t) for t in types]) if types else F.array().cast("array<string>")).alias("risk_type"),
-    )
-    return (
-        grid.join(counts, ["date_last_updated", "risk_type"], "left")
-        .select("date_last_updated", "risk_type", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+    axis = counts.agg(F.collect_set("risk_type")).scalar() if types is None else F.lit(list(types)).cast("array<string>")
+    grid = counts.select("date_last_updated").distinct().select("date_last_updated", F.explode(axis).alias("risk_type"))
+    return grid.join(counts, ["date_last_updated", "risk_type"], "left").select(
+        "date_last_updated", "risk_type", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
     )
 
 
@@ -288,10 +264,10 @@ def risk_trend(df: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
 def trend_wide(long: DataFrame) -> DataFrame:
     """One row per date and one count column per type, for the trend export.
 
-    Column names are the type texts; types that differ only in letter case get a
+    The types become the header, so their names are read first.  Column names are the type texts; types that differ only in letter case get a
     ``#2``, ``#3`` suffix because Spark resolves column names case-insensitively.
     """
-    types = discover_values(long, "risk_type")
+    types = [r[0] for r in long.select("risk_type").distinct().orderBy("risk_type").collect()]
     seen: dict[str, int] = {}
     aggs = []
     for t in types:

@@ -260,7 +260,8 @@ def daily_register_sizes(risks: DataFrame, changes: DataFrame, accounts: DataFra
     per_day = deltas.groupBy("day").agg(F.sum("delta").alias("delta"))
 
     base = register_rows(risks, policy).agg(F.count(F.lit(1)).alias("n")).scalar()
-    days = ok.select("day").distinct()
+    # Every day of the log counts, also one whose changes are all refused or concern another table.
+    days = changes.select(F.to_date("submitted_at").alias("day")).filter("day IS NOT NULL").distinct()
     # One row per calendar day of the log: a bounded table, so a single ordered window is fine.
     running = F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(
         Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -9,14 +9,14 @@ Policy tables are tiny next to the risk tables.  The matrices are limited by
 construction to the 25 cells of a 5x5 grid, so they are read once and become
 literal 25-entry arrays: a rating is then a plain projection,
 ``try_element_at(cells, (probability - 1) * 5 + impact)``, inside whole-stage code
-generation, with no join at all.  The appetite table is counted once against
-``max_broadcast_types`` and broadcast only within that bound; beyond it, joins fall
-back to a shuffle.
+code generation, with no join at all.  The appetite table is joined; Spark broadcasts
+it while its size in bytes allows that.  Each table is read only when a job needs it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +24,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.labels import level_score, rating_from_rank, rating_rank
 from riskframe.schema import APPETITE_SCHEMA, MATRIX_SCHEMA, conform_schema
 
-# Upper bound on appetite entries that is still broadcast to executors.
-MAX_BROADCAST_TYPES = 100_000
 
-
-
-
-@dataclass(frozen=True)
 class Policy:
     """Appetite and matrices of one named policy.
 
@@ -40,43 +34,46 @@ class Policy:
     cell the table leaves out.
     """
 
-    name: str
-    appetite: DataFrame
-    scoring_cells: tuple[str | None, ...]
-    display_cells: tuple[str | None, ...]
-
-    @classmethod
-    def from_tables(
-        cls,
-        appetite: DataFrame,
-        matrix: DataFrame,
-        name: str = "default",
+    def __init__(
+        self,
+        name: str,
+        appetite: Callable[[], DataFrame],
+        matrix: Callable[[], DataFrame],
         scoring_matrix: str = "scoring",
         display_matrix: str = "display",
-        max_broadcast_types: int = MAX_BROADCAST_TYPES,
-    ) -> "Policy":
-        entries = (
-            conform_schema(appetite, APPETITE_SCHEMA)
-            .filter(F.col("policy") == F.lit(name))
-            .filter(F.col("risk_type").isNotNull())
+    ):
+        self.name = name
+        self._read_appetite, self._read_matrix = appetite, matrix
+        self._scoring_matrix, self._display_matrix = scoring_matrix, display_matrix
+
+    @classmethod
+    def from_tables(cls, appetite: DataFrame, matrix: DataFrame, name: str = "default", **matrices: str) -> "Policy":
+        return cls(name, lambda: appetite, lambda: matrix, **matrices)
+
+    @cached_property
+    def appetite(self) -> DataFrame:
+        entries = conform_schema(self._read_appetite(), APPETITE_SCHEMA).filter(
+            (F.col("policy") == F.lit(self.name)) & F.col("risk_type").isNotNull()
         )
-        # The size bound is checked on the entries before deduplication (a plain scan,
-        # no shuffle); the deduplicated table can only be smaller.
-        small = entries.limit(max_broadcast_types + 1).count() <= max_broadcast_types
         app = entries.dropDuplicates(["risk_type"]).select(
             "risk_type",
             F.coalesce(F.col("risk_appetite"), F.array().cast("array<string>")).alias("risk_appetite"),
         )
         # Ceiling = highest-ranked rating of the list, computed once on the small table.
         ranked = app.withColumn("ceiling_rank", F.array_max(F.transform("risk_appetite", lambda r: rating_rank(r))))
-        ranked = ranked.withColumn("ceiling", rating_from_rank("ceiling_rank"))
-        cells = _matrix_cells(matrix, (scoring_matrix, display_matrix))
-        return cls(
-            name=name,
-            appetite=F.broadcast(ranked) if small else ranked,
-            scoring_cells=cells[scoring_matrix],
-            display_cells=cells[display_matrix],
-        )
+        return ranked.withColumn("ceiling", rating_from_rank("ceiling_rank"))
+
+    @cached_property
+    def _cells(self) -> dict[str, tuple[str | None, ...]]:
+        return _matrix_cells(self._read_matrix(), (self._scoring_matrix, self._display_matrix))
+
+    @property
+    def scoring_cells(self) -> tuple[str | None, ...]:
+        return self._cells[self._scoring_matrix]
+
+    @property
+    def display_cells(self) -> tuple[str | None, ...]:
+        return self._cells[self._display_matrix]
 
     def scoring_rating(self, probability: Column, impact: Column) -> Column:
         """The scoring-matrix rating at two level labels; NULL unless both are exact levels."""

@@ -12,6 +12,7 @@ counts or applies twice.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +64,6 @@ def register_alerts(stream: DataFrame, policy: Policy) -> DataFrame:
     )
     rated = policy.rating_of(cand, F.col("residual_risk_probability"), F.col("residual_risk_impact"), "residual_rating")
     app = policy.appetite.select(F.col("risk_type").alias("__type"), "ceiling", "ceiling_rank")
-    # The policy's appetite table already carries a broadcast hint when its size check passed.
     joined = rated.join(app, rated["risk_type"] == app["__type"], "left")
     alert = F.coalesce(rating_rank("residual_rating") > F.col("ceiling_rank"), F.lit(False)) & ~is_opportunity()
     return joined.filter(alert).select(
@@ -79,10 +79,14 @@ def _batch_dirs(spark: SparkSession, root: str) -> list[str]:
     return sorted(n for n in names if n.startswith(BATCH_PREFIX))
 
 
+def _batch_id(name: str) -> int:
+    return int(name[len(BATCH_PREFIX) :].split("-")[0])
+
+
 def latest_committed(spark: SparkSession, root: str, before: int | None = None) -> str | None:
     """Folder of the newest committed micro-batch output under ``root`` (optionally older than ``before``)."""
     for name in reversed(_batch_dirs(spark, root)):
-        if before is not None and int(name[len(BATCH_PREFIX):]) >= before:
+        if before is not None and _batch_id(name) >= before:
             continue
         path = f"{root.rstrip('/')}/{name}"
         if is_committed(spark, path):
@@ -90,8 +94,16 @@ def latest_committed(spark: SparkSession, root: str, before: int | None = None)
     return None
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}"
+def _attempt_dir(root: str, batch_id: int) -> str:
+    """A new folder for one try at a micro-batch: what an earlier, broken-off try left is never in the way."""
+    return f"{root.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:10]}"
+
+
+def _is_done(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """Whether any try at the micro-batch was committed."""
+    return any(
+        _batch_id(name) == batch_id and is_committed(spark, f"{root.rstrip('/')}/{name}") for name in _batch_dirs(spark, root)
+    )
 
 
 def _run(query_df: DataFrame, checkpoint: str, mode: str, sink: Callable | str, path: str | None = None):
@@ -109,16 +121,15 @@ def _run(query_df: DataFrame, checkpoint: str, mode: str, sink: Callable | str,
 def run_change_counts(spark: SparkSession, log_path: str, out_dir: str) -> DataFrame:
     """Run the change-count stream until the log is consumed; return the final counts.
 
-    Each micro-batch writes the complete running counts to its own folder; a replayed
-    batch finds its folder committed and skips the write.  Rerunning with the same
+    Each try at a micro-batch writes the complete running counts to a folder of its own; a
+    replayed batch finds one that was committed and skips the write.  Rerunning with the same
     ``out_dir`` resumes from its checkpoint.
     """
     results = f"{out_dir.rstrip('/')}/counts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = _batch_dir(results, batch_id)
-        if not is_committed(spark, target):
-            write_snapshot(batch, target)
+        if not _is_done(spark, results, batch_id):
+            write_snapshot(batch, _attempt_dir(results, batch_id))
 
     _run(change_counts(change_stream(spark, log_path)), f"{out_dir.rstrip('/')}/_checkpoint", "complete", write)
     latest = latest_committed(spark, results)
@@ -157,8 +168,7 @@ def run_risk_changes(
     snapshots = f"{root}/snapshots"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        target = _batch_dir(snapshots, batch_id)
-        if is_committed(spark, target):
+        if _is_done(spark, snapshots, batch_id):
             return
         prev_path = latest_committed(spark, snapshots, before=batch_id)
         prev = spark.read.parquet(prev_path) if prev_path else initial
@@ -166,8 +176,8 @@ def run_risk_changes(
         batch = batch.persist()
         try:
             result = apply_risk_changes(prev, batch, accounts, policy)
-            write_snapshot(result.refused, f"{root}/refused/{BATCH_PREFIX}{batch_id:012d}")
-            write_snapshot(result.snapshot, target)
+            write_snapshot(result.refused, _attempt_dir(f"{root}/refused", batch_id))
+            write_snapshot(result.snapshot, _attempt_dir(snapshots, batch_id))
         finally:
             batch.unpersist()
 

@@ -53,7 +53,7 @@ def brute_force_sizes(folder: str) -> list[tuple[dt.date, int]]:
 
     state = [dict(r) for r in _rows(folder, "risk_data")]
     out = []
-    for day in sorted({c["submitted_at"].date() for c in log}):
+    for day in sorted({c["submitted_at"].date() for c in _rows(folder, "risk_changes")}):
         batch = [c for c in log if c["submitted_at"].date() == day]
         deletes = {c["target_key"] for c in batch if c["action"] == "delete" and c["target_key"] is not None}
         winners = {}
