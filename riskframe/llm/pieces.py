@@ -14,6 +14,7 @@ import os
 from dataclasses import dataclass
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,9 @@ from riskframe.llm.texts import map_texts
 
 SPACE = "▁"
 
+#: Score of two neighbours that make no piece.
+NEVER = float("-inf")
+
 #: Words, and pairs of pieces, that one Python worker remembers.
 REMEMBERED = 600_000
 
@@ -69,18 +73,21 @@ class Encoder:
             self.matcher.add_word(piece, piece)
         self.matcher.make_automaton()
         self.together: dict[tuple[str, str], bool] = {}
+        self.shorter: dict[str, str] = _Memory(self._next_shorter)
         self.known: dict[str, tuple[str, str]] = _Memory(self._ids_after_space)
 
     def merge(self, text: str) -> list[str]:
         """Pieces by the definition: join the neighbours whose piece scores best, leftmost first, until none is left."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.scores.get(a + b) for a, b in zip(parts, parts[1:], strict=False)]
-            best = max((s for s in scores if s is not None), default=None)
-            if best is None:
-                break
+        parts, score = list(text), self.scores.get
+        scores = [score(a + b, NEVER) for a, b in zip(parts, parts[1:], strict=False)]
+        while scores and (best := max(scores)) > NEVER:
             at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            parts[at] += parts.pop(at + 1)
+            del scores[at]
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], NEVER)
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], NEVER)
         return parts
 
     def _fits(self, before: str, piece: str) -> bool:
@@ -92,38 +99,52 @@ class Encoder:
             known = self.together[pair] = self.merge(before + piece) == ([before, piece] if before else [piece])
         return known
 
-    def _longest(self, text: str, start: int, end: int) -> str:
-        """The longest piece at ``start`` that ends by ``end``, or nothing."""
-        for stop in range(min(end, start + self.longest), start, -1):
-            if text[start:stop] in self.ids:
+    def _longest(self, text: str, start: int) -> str:
+        """The longest piece at ``start``, or nothing at the end."""
+        ids = self.ids
+        for stop in range(min(len(text), start + self.longest), start, -1):
+            if text[start:stop] in ids:
                 return text[start:stop]
         return ""
 
+    def _next_shorter(self, piece: str) -> str:
+        """The longest piece that ``piece`` begins with, other than itself, or nothing."""
+        return next((piece[:k] for k in range(len(piece) - 1, 0, -1) if piece[:k] in self.ids), "")
+
     def split(self, text: str) -> list[str]:
         """Pieces of a text all of whose characters are pieces."""
         greedy = [piece for _, piece in self.matcher.iter_long(text)]
-        before = ""
+        together, before, at = self.together, "", 0
+        pieces: list[str] = []
         for piece in greedy:
-            if not self._fits(before, piece):
+            fits = together.get((before, piece))
+            if not (self._fits(before, piece) if fits is None else fits):
                 break
+            pieces.append(piece)
+            at += len(piece)
             before = piece
         else:
             return greedy
 
-        size, pieces, at = len(text), [], 0
+        size, shorter = len(text), self.shorter
         open_ = (1 << (size + 1)) - 1
-        piece = self._longest(text, 0, size)
+        piece = shorter[piece]
         while at < size:
-            end = at + len(piece)
             if not piece:  # no piece leads on from here: take back the one before and try a shorter one
                 open_ &= ~(1 << at)
-                piece = pieces.pop()
-                at -= len(piece)
-            elif open_ >> end & 1 and self._fits(pieces[-1] if pieces else "", piece):
-                pieces.append(piece)
-                at, piece = end, self._longest(text, end, size)
-            else:
-                piece = self._longest(text, at, end - 1)
+                last = pieces.pop()
+                at -= len(last)
+                piece = shorter[last]
+                continue
+            end = at + len(piece)
+            if open_ >> end & 1:
+                before = pieces[-1] if pieces else ""
+                fits = together.get((before, piece))
+                if self._fits(before, piece) if fits is None else fits:
+                    pieces.append(piece)
+                    at, piece = end, self._longest(text, end)
+                    continue
+            piece = shorter[piece]
         return pieces
 
     def encode_chunk(self, chunk: str) -> list[int]:
@@ -167,7 +188,11 @@ class Encoder:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, without the space that encoding puts first."""
-        parts, raw = [], bytearray()
+        try:
+            parts, raw = [self.text[i] for i in ids], bytearray()
+            ids = []
+        except KeyError:  # some ids are bytes
+            parts, raw = [], bytearray()
         for i in ids:
             if self.first_byte <= i < self.first_byte + 256:
                 raw.append(i - self.first_byte)
@@ -214,10 +239,14 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(model))
 
     def scan(batch, texts):
-        known = _worker_encoder(shared).known
-        words = _worker_encoder(shared).words
-        ids = [",".join([known[w][0] for w in words(text or "")]) for text in batch.column("text").to_pylist()]
-        return {"doc_id": batch.column("doc_id"), "ids": pa.array([[int(i) for i in x.split(",")] if x else [] for x in ids], pa.list_(pa.int32()))}
+        encoder = _worker_encoder(shared)
+        known, rows = encoder.known, []
+        for text in batch.column("text").to_pylist():
+            rows.append(",".join([known[word][0] for word in encoder.words(text or "")]))
+        counts = [row.count(",") + 1 if row else 0 for row in rows]
+        ids = np.fromstring(",".join(filter(None, rows)), dtype=np.int32, sep=",")
+        offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
+        return {"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(offsets, pa.array(ids))}
 
     return map_texts(docs, scan, "doc_id long; ids array<int>")
 
