@@ -6,15 +6,16 @@ labelled with the stored rating of its *oldest* counted risk (smallest update da
 a NULL date older than any, ties to the highest id); an empty cell takes the
 display matrix's rating.
 
-Cells are counted with a hash aggregate of ``count`` and the oldest age key, both
-combined map-side, so a crowded cell is never gathered in one task; only the rows
-tied at a cell's oldest date are then compared by id to pick the label.  The
-50-cell grid is generated, not joined, and the small per-cell results are joined
-to it.
+Everything comes from one hash aggregate, combined map-side: a task hands on at most
+one row per cell and rating, so no risk row is shuffled and a crowded cell is never
+gathered in one task.  The 50-cell grid is generated, not joined, and the small
+per-cell results are joined to it.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +26,22 @@ from riskframe.policy import Policy
 STAGES = ("inherent", "residual")
 
 
-# Age key of a row: 0 for a NULL date (older than any date), else the date's day
-# number shifted above 0.  A fixed-width long, so the oldest date per cell is a
-# plain hash aggregate.
+# An age is one decimal number, so that its minimum is a plain hash aggregate: the day
+# (0 for a NULL date, which is older than any other), then the id counted down from the
+# largest long, in 20 digits.
 _DAY_SHIFT = 1 << 32
+_MAX_ID = (1 << 63) - 1
+
+
+def _age() -> Column:
+    """A number that is smaller the older a risk is; of one day, the highest id is the oldest."""
+    day = F.coalesce(F.unix_date("date_last_updated").cast("long") + F.lit(_DAY_SHIFT), F.lit(0))
+    id_ = F.coalesce(F.col("id").cast("long"), F.lit(-_MAX_ID)).cast("decimal(19,0)")
+    return day.cast("decimal(10,0)") * F.lit(Decimal(10**20)) + (F.lit(Decimal(_MAX_ID)) - id_)
 
 
 def _stage_cells(df: DataFrame, extra: list[str]) -> DataFrame:
-    """One row per (risk, stage) that counts in a cell: the cell, the age key, the id and the rating."""
+    """One row per (risk, stage) that counts in a cell: the cell, the risk's age and the rating."""
     per_stage = [
         F.struct(
             F.lit(stage).alias("stage"),
@@ -42,34 +51,20 @@ def _stage_cells(df: DataFrame, extra: list[str]) -> DataFrame:
         )
         for stage in STAGES
     ]
-    d = F.col("date_last_updated")
-    age_key = F.when(d.isNull(), F.lit(0).cast("long")).otherwise(F.unix_date(d).cast("long") + F.lit(_DAY_SHIFT))
-    cells = df.select(*extra, age_key.alias("age_key"), "id", F.explode(F.array(*per_stage)).alias("c")).select(
-        *extra, "age_key", "id", "c.stage", "c.probability", "c.impact", "c.rating"
-    )
+    cells = df.select(*extra, _age().alias("age"), F.explode(F.array(*per_stage)).alias("c")).select(*extra, "age", "c.*")
     return cells.filter(
         F.col("probability").isNotNull() & F.col("impact").isNotNull() & F.col("rating").isin(*RATINGS)
     )
 
 
 def _cell_stats(cells: DataFrame, keys: list[str]) -> DataFrame:
-    """Per cell: ``n`` and ``oldest``, a struct (age_key, neg_id, rating) of the oldest counted row.
+    """Per cell: ``n`` and ``oldest``, a struct (age, rating) of the oldest counted row.
 
-    First a hash aggregate finds each cell's count and oldest age key; then only the
-    rows tied at that age pick the highest id (and its rating).  Both steps combine
-    map-side.  ``oldest`` structs order as age: a smaller struct is an older row.
+    Risks are reduced to one row per cell and rating first; only those are compared as structs.
     """
     group = [*keys, "stage", "probability", "impact"]
-    first = cells.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.min("age_key").alias("oldest_key"))
-    tied = cells.join(first.select(*group, "oldest_key"), group).filter(F.col("age_key") == F.col("oldest_key"))
-    pick = tied.groupBy(*group).agg(F.max(F.struct("id", "rating")).alias("w"))
-    return first.join(pick, group).select(
-        *group,
-        "n",
-        F.struct(
-            F.col("oldest_key").alias("age_key"), (-F.col("w.id")).alias("neg_id"), F.col("w.rating").alias("rating")
-        ).alias("oldest"),
-    )
+    per_rating = cells.groupBy(*group, "rating").agg(F.count(F.lit(1)).alias("n"), F.min("age").alias("age"))
+    return per_rating.groupBy(*group).agg(F.sum("n").alias("n"), F.min(F.struct("age", "rating")).alias("oldest"))
 
 
 def _grid_cells() -> Column:

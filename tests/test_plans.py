@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from riskframe import jobs
 from riskframe.operators import appetite, scoring, summaries
 from riskframe.sources.tables import read_risks
@@ -42,3 +44,39 @@ def test_results_do_not_depend_on_input_partitioning(spark, small_tables):
         a = sorted(map(tuple, fn(risks).collect()))
         b = sorted(map(tuple, fn(risks.repartition(7, "risk_owners")).collect()))
         assert a == b
+
+
+def test_heat_maps_scan_once_and_shuffle_no_risks(spark, small_tables):
+    from riskframe.operators import heatmap
+
+    risks, policy = read_risks(spark, small_tables), jobs.policy(spark, small_tables)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(heatmap.heat_maps(risks, policy))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("FileScan") == 1 and "SortMergeJoin" not in plan
+    # Read from the scan upwards, the first exchange comes after an aggregate on hashes.
+    below = plan[plan.rindex("Exchange hashpartitioning"):]
+    assert "HashAggregate" in below and "SortAggregate" not in below
+
+
+def test_heat_map_cells_are_named_by_their_oldest_risk(spark, small_tables):
+    from riskframe.operators import heatmap
+
+    policy = jobs.policy(spark, small_tables)
+    schema = (
+        "id long, date_last_updated date, inherent_risk_probability string, inherent_risk_impact string, inherent_risk_rating string, "
+        "residual_risk_probability string, residual_risk_impact string, residual_risk_rating string"
+    )
+    early, late = dt.date(1950, 1, 1), dt.date(2024, 1, 1)
+    for rows, oldest in (
+        ([(1, late, "Low"), (2, early, "High"), (3, late, "Critical")], "High"),
+        ([(1, early, "Low"), (2, early, "High")], "High"),
+        ([(9, early, "Low"), (2, None, "Critical"), (5, None, "Moderate"), (99, late, "High")], "Moderate"),
+        ([(None, None, "Low"), (-4, None, "High")], "High"),
+    ):
+        df = spark.createDataFrame([(i, day, "Low", "High", rating, None, "Low", "Low") for i, day, rating in rows], schema)
+        cells = [r for r in heatmap.heat_maps(df, policy).collect() if r["n"]]
+        assert [(r["stage"], r["probability"], r["impact"], r["n"], r["rating"]) for r in cells] == [("inherent", 2, 4, len(rows), oldest)]
