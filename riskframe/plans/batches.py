@@ -30,7 +30,7 @@ def refused_changes(changes: DataFrame, accounts: DataFrame, table: str | None =
     return decisions if table is None else decisions.filter(F.col("target_table") == F.lit(table))
 
 
-def _screened_batch(changes: DataFrame, accounts: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+def screened_batch(changes: DataFrame, accounts: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """Accepted changes (change columns) and refusals (decisions) of ``table``, screened once.
 
     The screened batch is written once, so the deletes, updates, inserts and the
@@ -48,7 +48,7 @@ def apply_risk_changes(risks: DataFrame, changes: DataFrame, accounts: DataFrame
     Deletes and updates match descriptions as stored before the batch, and inserts
     are checked against those descriptions too.
     """
-    ok, refused = _screened_batch(changes, accounts, "risk_data")
+    ok, refused = screened_batch(changes, accounts, "risk_data")
     survivors = ch.delete_risks(risks, ok)
     updated = ch.update_risks(survivors, ok, policy)
     inserted = ch.insert_new_risks(risks, ok, policy).select(*RISK_COLUMNS)
@@ -57,7 +57,7 @@ def apply_risk_changes(risks: DataFrame, changes: DataFrame, accounts: DataFrame
 
 def apply_register_changes(register: DataFrame, changes: DataFrame, accounts: DataFrame, policy: Policy) -> BatchResult:
     """Next stored register after the authorized register changes: patches, deletes, then appends."""
-    ok, refused = _screened_batch(changes, accounts, "risk_register")
+    ok, refused = screened_batch(changes, accounts, "risk_register")
     patched = ch.patch_register(register, ok)
     kept = ch.delete_from_register(patched, ok)
     # Deletes match descriptions before the batch; patches never change the description.

@@ -52,7 +52,7 @@ from riskframe.sources.storage import ensure_checkpoint_dir, materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def linked_names(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``node, comp``: every node labelled by its component under the undirected ``a, b`` links.
 
     Nodes without links are their own component.  Linked nodes (renames and padded
@@ -83,24 +83,40 @@ def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             return nodes.join(labels, "node", "left").select("node", F.coalesce("comp", "node").alias("comp"))
 
 
-def _apply_day(state: dict, deletes: set, updates: dict, inserts: list) -> dict:
-    """One day's batch on ``name -> [rows outside, rows in register]``; returns the new state."""
-    alive = {n for n, c in state.items() if c[0] + c[1] > 0}
-    nxt: dict = defaultdict(lambda: [0, 0])
-    for name, counts in state.items():
-        total = counts[0] + counts[1]
-        if total == 0 or (name is not None and name.strip(" ") in deletes):
-            continue
-        if name in updates:
-            new_name, flag = updates[name]
-            nxt[new_name][int(flag)] += total
-        else:
-            nxt[name][0] += counts[0]
-            nxt[name][1] += counts[1]
-    for name, flag in inserts:
-        if name not in alive:
-            nxt[name][int(flag)] += 1
-    return nxt
+class _Names:
+    """How many rows outside and inside the register each description of one component has."""
+
+    def __init__(self):
+        self.rows: dict = {}
+        self.by_trimmed: dict = defaultdict(set)
+        self.in_register = 0
+
+    def add(self, name: str | None, flag: bool, count: int) -> None:
+        if name not in self.rows:
+            self.rows[name] = [0, 0]
+            if name is not None:
+                self.by_trimmed[name.strip(" ")].add(name)
+        self.rows[name][int(flag)] += count
+        self.in_register += count if flag else 0
+
+    def take(self, name: str) -> int:
+        """Remove a description; returns how many rows it had."""
+        outside, inside = self.rows.pop(name)
+        self.by_trimmed[name.strip(" ")].discard(name)
+        self.in_register -= inside
+        return outside + inside
+
+    def apply_day(self, deletes: set, updates: dict, inserts: list) -> None:
+        """One day's batch; only the descriptions that it names are touched."""
+        fresh = [(name, flag) for name, flag in inserts if name not in self.rows]
+        for key in deletes:
+            for name in list(self.by_trimmed.get(key, ())):
+                self.take(name)
+        moved = [(*updates[name], self.take(name)) for name in updates if name in self.rows]
+        for name, flag, count in moved:
+            self.add(name, flag, count)
+        for name, flag in fresh:
+            self.add(name, flag, 1)
 
 
 def _replay_partitions(batches):
@@ -110,24 +126,21 @@ def _replay_partitions(batches):
     of each day that changed it.  Only the current component is held in memory.
     """
     comp = day = None
-    state: dict = {}
+    names = _Names()
     deletes: set = set()
     updates: dict = {}
     inserts: list = []
-    reg = 0
     days: list = []
     deltas: list = []
 
     def close_day():
-        nonlocal state, reg
         if day is None:
             return
-        state = _apply_day(state, deletes, updates, inserts)
-        new_reg = sum(c[1] for c in state.values())
-        if new_reg != reg:
+        before = names.in_register
+        names.apply_day(deletes, updates, inserts)
+        if names.in_register != before:
             days.append(day)
-            deltas.append(new_reg - reg)
-        reg = new_reg
+            deltas.append(names.in_register - before)
 
     for pdf in batches:
         cols = [pdf[c].tolist() for c in ("comp", "kind", "day", "name", "new_name", "flag", "cnt")]
@@ -135,11 +148,10 @@ def _replay_partitions(batches):
             if c != comp or d != day:
                 close_day()
                 if c != comp:
-                    comp, state, reg = c, defaultdict(lambda: [0, 0]), 0
+                    comp, names = c, _Names()
                 day, deletes, updates, inserts = d, set(), {}, []
             if kind == "init":
-                state[name][int(bool(flag))] += int(cnt)
-                reg += int(cnt) if flag else 0
+                names.add(name, bool(flag), int(cnt))
             elif kind == "delete":
                 deletes.add(name)
             elif kind == "update":
@@ -249,7 +261,7 @@ def daily_register_sizes(risks: DataFrame, changes: DataFrame, accounts: DataFra
     links = nodes.select(F.col("name").alias("a"), trim_spaces("name").alias("b")).unionByName(
         raw.filter(F.col("kind") == F.lit("update")).select(F.col("name").alias("a"), F.col("new_name").alias("b"))
     )
-    comp = _components(nodes.select(F.col("name").alias("node")), links)
+    comp = linked_names(nodes.select(F.col("name").alias("node")), links)
     events = raw.join(comp.withColumnRenamed("node", "name"), "name").select(
         "comp", "kind", "day", "name", "new_name", "flag", "cnt"
     )

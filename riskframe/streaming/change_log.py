@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.labels import is_opportunity, rating_rank
-from riskframe.plans.batches import apply_risk_changes
+from riskframe.plans.in_order import apply_in_order
 from riskframe.policy import Policy
 from riskframe.schema import CHANGE_SCHEMA
 from riskframe.sources.storage import _hadoop_path, is_committed, write_snapshot
@@ -161,11 +161,17 @@ def run_risk_changes(
 ) -> DataFrame:
     """Keep risk_data current by applying each micro-batch of new changes to the last snapshot.
 
-    Snapshots are written per batch id; the first batch starts from ``initial``.
+    Snapshots are written per batch id; the first batch starts from ``initial``.  The changes of
+    a batch are made one after another by ``seq``, so a log that arrives in order gives the same
+    table however it is cut into batches; one that arrives late is made when it arrives.
     Changes refused by role checks go to a side table beside each snapshot.
     """
     root = out_dir.rstrip("/")
-    snapshots = f"{root}/snapshots"
+    snapshots, numbering = f"{root}/snapshots", f"{root}/numbering"
+    if latest_committed(spark, numbering) is None:
+        # New ids count from here in every batch, also after a restart.
+        write_snapshot(initial.agg(F.coalesce(F.max("id"), F.lit(0)).alias("largest_id")), _attempt_dir(numbering, 0))
+    largest_id = F.lit(spark.read.parquet(latest_committed(spark, numbering)).first()["largest_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if _is_done(spark, snapshots, batch_id):
@@ -175,7 +181,7 @@ def run_risk_changes(
         # The batch feeds several joins and two writes; keep it instead of re-reading the source.
         batch = batch.persist()
         try:
-            result = apply_risk_changes(prev, batch, accounts, policy)
+            result = apply_in_order(prev, batch, accounts, policy, largest_id)
             write_snapshot(result.refused, _attempt_dir(f"{root}/refused", batch_id))
             write_snapshot(result.snapshot, _attempt_dir(snapshots, batch_id))
         finally:

@@ -97,7 +97,7 @@ def test_daily_register_sizes_match_brute_force(spark, data_root, table_set):
 
 
 def test_components_label_long_chains_and_isolated_nodes(spark):
-    from riskframe.plans.replay import _components
+    from riskframe.plans.replay import linked_names
 
     chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(60)]
     cycle = [("c1", "c2"), ("c2", "c3"), ("c3", "c1")]
@@ -105,7 +105,7 @@ def test_components_label_long_chains_and_isolated_nodes(spark):
     links = spark.createDataFrame(chain + cycle + pair + [("solo", None)], "a string, b string")
     names = sorted({x for e in chain + cycle + pair for x in e} | {"solo", "alone"})
     nodes = spark.createDataFrame([(n,) for n in names], "node string")
-    got = {r["node"]: r["comp"] for r in _components(nodes, links).collect()}
+    got = {r["node"]: r["comp"] for r in linked_names(nodes, links).collect()}
     assert set(got) == set(names)
     assert {got[f"n{i:03d}"] for i in range(61)} == {"n000"}
     assert {got[c] for c in ("c1", "c2", "c3")} == {"c1"}

@@ -9,8 +9,14 @@ import tempfile
 
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from riskframe import jobs
+from riskframe.operators.accounts import authorized
+from riskframe.plans.in_order import apply_in_order
+from riskframe.schema import ENTERED_COLUMNS, RISK_COLUMNS
 from riskframe.sources import storage
+from riskframe.sources.tables import read_accounts, read_changes, read_risks
 from riskframe.streaming import change_log
 from tests.tables import risk, write_tables
 
@@ -86,7 +92,7 @@ def test_a_stopped_load_attempt_is_never_read(spark):
     # A half-written attempt: new rows written, snapshot never committed.
     os.makedirs(f"{root}/attempt-0/loaded")
     from riskframe.plans import loads
-    from riskframe.sources.tables import read_risks, read_upload
+    from riskframe.sources.tables import read_upload
 
     assert loads.committed_attempt(spark, root) is None
     loaded = loads.load_upload(spark, read_risks(spark, folder), read_upload(spark, folder), root)
@@ -119,22 +125,61 @@ def test_register_job_writes_a_new_folder_and_a_csv(spark, small_tables):
         assert os.path.exists(f"{f}/table/_SUCCESS") and glob.glob(f"{f}/csv/part-*.csv")
 
 
-def test_risk_table_stream_applies_each_change_once_across_restarts(spark, small_tables):
-    from riskframe.plans import batches
-    from riskframe.sources.tables import read_accounts, read_changes, read_risks
+def _one_by_one(risks, changes, largest_id):
+    """Make each change on a list of rows, in order."""
+    rows = [r.asDict() for r in risks]
+    for c in sorted(changes, key=lambda c: c["seq"]):
+        key = c["target_key"]
+        values = {n: c[n] for n in (*ENTERED_COLUMNS, "inherent_risk_rating", "residual_risk_rating")}
+        if c["action"] == "insert" and c["risk_description"] is not None:
+            if all(r["risk_description"] != c["risk_description"] for r in rows):
+                rows.append({**dict.fromkeys(RISK_COLUMNS), **values, "id": largest_id + 1 + c["seq"]})
+        elif c["action"] == "update" and key is not None:
+            for r in rows:
+                if r["risk_description"] == key:
+                    r.update(values)
+        elif c["action"] == "delete" and key is not None:
+            rows = [r for r in rows if r["risk_description"] is None or r["risk_description"].strip(" ") != key]
+    return sorted((tuple(r[c] for c in RISK_COLUMNS) for r in rows), key=repr)
+
+
+def _sorted_rows(df):
+    return sorted((tuple(r) for r in df.select(*RISK_COLUMNS).collect()), key=repr)
+
 
+def test_risk_table_stream_applies_each_change_once_across_restarts(spark, small_tables):
     policy = jobs.policy(spark, small_tables)
     risks, accounts = read_risks(spark, small_tables), read_accounts(spark, small_tables)
     log = read_changes(spark, small_tables)
     inbox = tempfile.mkdtemp(prefix="riskframe-inbox-")
     out_dir = tempfile.mkdtemp(prefix="riskframe-stream-")
-    first, second = log.filter("seq <= 150"), log.filter("seq > 140")
-    first.write.mode("append").parquet(inbox)
+    log.filter("seq <= 150").write.mode("append").parquet(inbox)
     change_log.run_risk_changes(spark, inbox, risks, accounts, policy, out_dir)
-    second.write.mode("append").parquet(inbox)
+    # The second part delivers some changes again.
+    log.filter("seq > 140").write.mode("append").parquet(inbox)
     final = change_log.run_risk_changes(spark, inbox, risks, accounts, policy, out_dir)
-    # Expected: the first part as one batch, then the rows not seen before as the next batch.
-    step1 = batches.apply_risk_changes(risks, first, accounts, policy).snapshot
-    step1 = spark.createDataFrame(step1.collect(), step1.schema)
-    step2 = batches.apply_risk_changes(step1, second.filter("seq > 150"), accounts, policy).snapshot
-    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, step2.collect()))
+    made = policy.with_ratings(authorized(log.filter("target_table = 'risk_data'"), accounts)).collect()
+    stored = risks.select(*RISK_COLUMNS).collect()
+    assert _sorted_rows(final) == _one_by_one(stored, made, max(r["id"] for r in stored))
+
+
+def test_linked_changes_do_not_depend_on_how_the_log_is_cut(spark, small_tables):
+    # Made-up risks and changes: an insert, a rename and an edit of one risk, merged names, and a padded name.
+    policy, accounts = jobs.policy(spark, small_tables), read_accounts(spark, small_tables)
+    log = read_changes(spark, small_tables)
+    sample = authorized(log.filter("target_table = 'risk_data' AND action = 'delete'"), accounts).first().asDict()
+    steps = [
+        ("insert", None, "A"), ("update", "A", "B"), ("update", "B", "C"), ("insert", None, "A"), ("insert", None, "C"),
+        ("update", "P", "Q"), ("update", "Q", " Q "), ("delete", "Q", None), ("insert", None, "Q"), ("update", "S", "C"),
+        ("update", "C", "C"), ("update", "T", None), ("delete", "A", None), ("insert", None, "A"), ("update", "none", "A"),
+    ]
+    rows = [{**sample, "seq": n, "action": a, "target_key": k, "risk_description": d, "controls": f"c{n}"} for n, (a, k, d) in enumerate(steps, 1)]
+    changes = spark.createDataFrame([tuple(r[c] for c in log.columns) for r in rows], log.schema)
+    stored = [{**dict.fromkeys(RISK_COLUMNS), "id": n, "risk_description": d} for n, d in enumerate(["P", "P", "Q", "S", "T", "U", None], 1)]
+    schema = read_risks(spark, small_tables).select(*RISK_COLUMNS).schema
+    risks = spark.createDataFrame([tuple(r[c] for c in RISK_COLUMNS) for r in stored], schema)
+    expected = _one_by_one(risks.collect(), policy.with_ratings(changes).collect(), 7)
+    assert _sorted_rows(apply_in_order(risks, changes, accounts, policy, F.lit(7)).snapshot) == expected
+    for part in ("seq <= 1", "seq BETWEEN 2 AND 7", "seq > 7"):
+        risks = storage.materialize(apply_in_order(risks, changes.filter(part), accounts, policy, F.lit(7)).snapshot)
+    assert _sorted_rows(risks) == expected
