@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +11,17 @@ from pyspark.sql import functions as F
 
 from riskframe.llm import pitman_yor
 from riskframe.llm.documents import fold, read
-from riskframe.llm.pitman_yor import ORDER, ByteModel, Sightings
+from riskframe.llm.pitman_yor import ORDER, ByteModel, shorten
 from riskframe.llm.stages import Stages
-from riskframe.llm.texts import NON_SPACE, Lookup, Texts, map_texts
-
-#: A byte after a context is learned if both make up this share of the corpus, so there are two million such keys at most;
-#: rarer ones count for the shorter context.
-MIN_KEY_SHARE = 5e-7
+from riskframe.llm.texts import BASE, NON_SPACE, Lookup, Texts, map_texts
+
+#: Contexts of this many bytes and more are seated in tasks, dealt out by their last bytes.  Shorter ones have at most
+#: 2**24 keys for any corpus, and far fewer in real text.
+SPLIT = 3
+#: Keys that a task seats at a time, if the contexts that belong together are not more.
+KEYS_AT_ONCE = 1 << 17
+#: Chances of keys of this share or more, five million at most, are sent to all executors; the others' are joined.
+MIN_KEY_SHARE = 2e-7
 #: Words of this share or more, a million at most, are sent to all executors; the others' counts are joined.
 MIN_WORD_SHARE = 1e-6
 
@@ -44,33 +50,105 @@ def _keys(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return key[inside], texts.offsets + np.arange(n + 1)
 
 
-def fit_bytes(docs: DataFrame, stages: Stages) -> ByteModel:
-    """Fit to the whole texts of ``docs``; Spark counts, and the driver gets two million keys at most for each length."""
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and their counts, cut only between different ends of contexts, by which the rows are sorted."""
+    keys, counts, size, enough = [], [], 0, KEYS_AT_ONCE
+    for batch in batches:
+        keys.append(batch.column(0).to_numpy().astype(np.uint64))
+        counts.append(batch.column(1).to_numpy())
+        size += len(batch)
+        if size >= enough:
+            key, count = np.concatenate(keys), np.concatenate(counts)
+            ends = shorten(key >> np.uint64(8), SPLIT - 1)
+            cut = int(np.searchsorted(ends, ends[-1]))
+            if cut:
+                yield key[:cut], count[:cut]
+            keys, counts, size = [key[cut:]], [count[cut:]], size - cut
+            enough = max(KEYS_AT_ONCE, 2 * size)
+    if size:
+        yield np.concatenate(keys), np.concatenate(counts)
+
+
+def byte_chances(docs: DataFrame, training: DataFrame, stages: Stages) -> DataFrame:
+    """Every byte of ``docs`` and ``training`` with the bytes before it (key), its count in training (n) and its chance.
+
+    All of ``training`` is learned.  The driver only gets keys of contexts shorter than ``SPLIT``.
+    """
 
-    def count(batch, texts):
-        key, times = np.unique(_keys(texts)[0], return_counts=True)
-        return {"key": key.astype(np.int64), "n": times}
-
-    counted = map_texts(docs, count, "key long; n long").groupBy("key").agg(F.sum("n").alias("n"))
-    rest = stages.write("keys", counted)
-    least, direct = MIN_KEY_SHARE * (rest.agg(F.sum("n")).first()[0] or 0), []
-    for length in range(ORDER, -1, -1):
-        frequent = F.col("n") >= (least if length else 0)
-        kept = rest.filter(frequent).toPandas().sort_values("key")
-        context = F.shiftright("key", 8).alias("context")
-        left = (
-            rest.groupBy(context)
-            .agg(F.sum(F.when(~frequent, F.col("n"))).alias("n"), F.max(frequent).alias("has"))
-            .filter("has AND n > 0")
-            .toPandas()
-        )
-        columns = (kept["key"], kept["n"], left["context"], left["n"])
-        keys, counts, contexts, rare = (c.to_numpy(np.int64) for c in columns)
-        direct.append(Sightings(keys.astype(np.uint64), counts, contexts.astype(np.uint64), rare))
-        shorter = F.col("key").bitwiseAND(F.lit((1 << (8 * length)) - 1))
-        rest = rest.filter(~frequent).groupBy(shorter.alias("key")).agg(F.sum("n").alias("n"))
+    def count(learn: bool):
+        def run(batch, texts):
+            key, times = np.unique(_keys(texts)[0], return_counts=True)
+            return {"key": key.astype(np.int64), "n": times * learn}
+
+        return run
+
+    schema = "key long; n long"
+    both = map_texts(training, count(True), schema).unionByName(map_texts(docs, count(False), schema))
+    keys = stages.write("keys", both.groupBy("key").agg(F.sum("n").alias("n")))
+    ends = F.shiftright("key", 8).bitwiseAND(F.lit((1 << (8 * SPLIT)) - 1))
+    dealt = keys.repartition(ends).sortWithinPartitions(ends, "key")
+
+    def shorter(customers: DataFrame) -> ByteModel:
+        rows = customers.toPandas().sort_values("key")
+        return pitman_yor.fit(rows["key"].to_numpy(np.uint64), rows["n"].to_numpy(np.int64), range(SPLIT))[0]
+
+    def longer(model: ByteModel, samples: int):
+        shared = docs.sparkSession.sparkContext.broadcast(model)
+
+        def run(batches):
+            for key, n in _together(batches):
+                order = np.argsort(key)
+                key, n = key[order], n[order]
+                seen, lengths = n > 0, range(SPLIT, ORDER + 1)
+                fitted, short, tables = pitman_yor.fit(key[seen], n[seen], lengths, shared.value.probabilities, samples)
+                if samples:
+                    columns = {"key": key.astype(np.int64), "n": n, "chance": fitted.probabilities(key)}
+                else:
+                    columns = {"key": shorten(short, SPLIT - 1).astype(np.int64), "n": tables}
+                yield pa.RecordBatch.from_pydict(columns)
+
+        return run
+
+    def mask(length: int):
+        return F.col("key").bitwiseAND(F.lit((1 << (8 * (length + 1))) - 1)).alias("key")
+
+    first = keys.filter("n > 0").select(mask(SPLIT)).distinct().groupBy(mask(SPLIT - 1)).agg(F.count("*").alias("n"))
+    tables = dealt.mapInArrow(longer(shorter(first), 0), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    chances = dealt.mapInArrow(longer(shorter(tables), pitman_yor.SAMPLES), "key long, n long, chance double")
+    written = stages.write("chances", chances)
     stages.remove("keys")
-    return pitman_yor.fit(direct[::-1])
+    return written
+
+
+class Frequent:
+    """Logarithms of the chances of frequent keys, each at a slot that its hash gives, for a quick look.
+
+    A key whose slots are taken by more frequent ones is not found.
+    """
+
+    def __init__(self, keys: np.ndarray, logs: np.ndarray):
+        """``keys``: the most frequent first."""
+        self.tables, self.bits = [], min(21, len(keys).bit_length())
+        for probe in range(2):
+            known, values = np.zeros(1 << self.bits, dtype=np.uint64), np.full(1 << self.bits, np.nan)
+            slot, one = np.unique(self._slot(keys, probe), return_index=True)
+            known[slot], values[slot] = keys[one], logs[one]
+            self.tables.append((known, values))
+            keys, logs = np.delete(keys, one), np.delete(logs, one)
+
+    def _slot(self, keys: np.ndarray, probe: int) -> np.ndarray:
+        shift = 64 - self.bits * (probe + 1)
+        return ((keys * np.uint64(BASE)) >> np.uint64(min(63, shift))).astype(np.int64) & ((1 << self.bits) - 1)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The logarithm for each key, NaN for those not found."""
+        found, rest = np.full(len(keys), np.nan), np.arange(len(keys))
+        for probe, (known, values) in enumerate(self.tables):
+            slot = self._slot(keys[rest], probe)
+            same = known[slot] == keys[rest]
+            found[rest[same]] = values[slot[same]]
+            rest = rest[~same]
+        return found
 
 
 def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,7 +167,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     Without training texts no token is known and all bytes are equally likely.  doc_id must be unique.
     """
     stages = Stages(docs.sparkSession, "language-model")
-    model = fit_bytes(training, stages)
+    chances = byte_chances(docs, training, stages)
+    n_bytes = chances.agg(F.sum("n")).first()[0] or 0
+    top = chances.filter(F.col("n") >= max(1, MIN_KEY_SHARE * n_bytes)).toPandas().sort_values(["n", "key"], ascending=False)
+    frequent = Frequent(top["key"].to_numpy(np.uint64), np.log10(top["chance"].to_numpy()))
 
     def count(batch, texts):
         word, times = np.unique(_words(texts)[0], return_counts=True)
@@ -102,21 +183,21 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     lookup = Lookup(common["word"].to_numpy().astype(np.uint64))
     times = np.zeros(len(lookup.hashes))
     times[lookup.find(common["word"].to_numpy().astype(np.uint64))] = common["n"]
-    shared = docs.sparkSession.sparkContext.broadcast((model, lookup, np.log10(times + 0.5)))
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, lookup, np.log10(times + 0.5)))
 
     def local(batch, texts):
-        model, lookup, logs = shared.value
+        frequent, lookup, logs = shared.value
         words, doc, sizes = _words(texts)
         at = lookup.find(words)
         known = at >= 0
         keys, first = _keys(texts)
-        total = np.concatenate([[0], np.cumsum(np.log10(model.probabilities(keys)))])
+        total = np.concatenate([[0], np.cumsum(np.nan_to_num(frequent.find(keys)))])
         return {
             "doc_id": batch.column("doc_id"),
             "n_tokens": sizes + 1,
             "n_common": np.bincount(doc[known], minlength=len(texts)),
             "common_logs": np.bincount(doc[known], logs[at[known]], len(texts)).astype(float),
-            "score": total[first[1:]] - total[first[:-1]],
+            "frequent_logs": total[first[1:]] - total[first[:-1]],
         }
 
     def rare(batch, texts):
@@ -125,22 +206,41 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         other = lookup.find(words) < 0
         return {"doc_id": batch.column("doc_id").take(pa.array(doc[other])), "word": words[other].astype(np.int64)}
 
-    scored = map_texts(docs, local, "doc_id long; n_tokens long; n_common long; common_logs double; score double")
+    def rare_bytes(batch, texts):
+        keys, first = _keys(texts)
+        other = np.isnan(shared.value[0].find(keys))
+        different, index = np.unique(keys[other], return_inverse=True)
+        doc = np.repeat(np.arange(len(texts)), np.diff(first))[other]
+        pairs, times = np.unique(doc << 32 | index, return_counts=True)
+        return {
+            "doc_id": batch.column("doc_id").take(pa.array(pairs >> 32)),
+            "key": different[pairs & 0xFFFFFFFF].astype(np.int64),
+            "times": times,
+        }
+
+    scored = map_texts(docs, local, "doc_id long; n_tokens long; n_common long; common_logs double; frequent_logs double")
     others = (
         map_texts(docs, rare, "doc_id long; word long")
         .join(counts, "word", "left")
         .groupBy("doc_id")
         .agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"))
     )
+    other_bytes = (
+        map_texts(docs, rare_bytes, "doc_id long; key long; times long")
+        .join(chances, "key")
+        .groupBy("doc_id")
+        .agg(F.sum(F.col("times") * F.log10("chance")).alias("other_logs"))
+    )
+    score = F.col("frequent_logs") + F.coalesce("other_logs", F.lit(0.0))
     logs = F.col("common_logs") + F.coalesce("rare_logs", F.lit(0.0)) + F.log10(F.lit(ends + 0.5))
-    return scored.join(others, "doc_id", "left").select(
+    return scored.join(others, "doc_id", "left").join(other_bytes, "doc_id", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + F.lit(int(ends > 0))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * F.log10(F.lit(n + 0.5 * (v + 1)))).alias("base_score"),
-        "score",
-        F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+        score.alias("score"),
+        F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"),
     )
 
 

@@ -5,15 +5,20 @@ serves a byte is one customer of the restaurant of the shorter context.  Context
 share what they know.  How many tables serve a byte is sampled: restaurants are seated anew, one
 level after the other, given the seating of the others, and the probabilities of several
 rounds are averaged.
+
+Longer contexts that end in the same bytes need nothing from other contexts but the chances of the
+shorter ones.  They can therefore be seated apart from each other, on different machines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 
+from riskframe.llm.texts import BASE, mix
+
 ORDER = 5
 DISCOUNT, STRENGTH = 0.5, 1.0
 #: Rounds of seating: first those that are thrown away, then those that are averaged.
@@ -22,75 +27,75 @@ BURN_IN, SAMPLES = 4, 4
 ONE_BY_ONE = 32
 
 
-def seat(customers: np.ndarray, rate: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Sample how many tables serve each dish.  ``rate``: weight of a new table for the dish."""
+def shorten(keys: np.ndarray, length: int) -> np.ndarray:
+    """The keys (context and next byte in one number) with ``length`` bytes of context."""
+    return keys & np.uint64((1 << (8 * (length + 1))) - 1)
+
+
+def uniform(keys: np.ndarray) -> np.ndarray:
+    """The chances of bytes of which nothing is known."""
+    return np.full(len(keys), 1 / 256)
+
+
+def seat(customers: np.ndarray, rate: np.ndarray, draw: Callable[[np.ndarray, int], np.ndarray]) -> np.ndarray:
+    """Sample how many tables serve each dish.
+
+    ``rate``: weight of a new table for the dish.  ``draw`` gives numbers from 0 to 1 for some dishes and a step.
+    """
     tables = (customers > 0).astype(np.int64)
     for seated in range(1, ONE_BY_ONE):
         more = np.flatnonzero(customers > seated)
         if not len(more):
             return tables
         chance = rate[more] / (seated - DISCOUNT * tables[more] + rate[more])
-        tables[more] += rng.random(len(more)) < chance
-    active = np.flatnonzero(customers > ONE_BY_ONE)
+        tables[more] += draw(more, seated) < chance
+    active, step = np.flatnonzero(customers > ONE_BY_ONE), ONE_BY_ONE
     seated = np.full(len(active), float(ONE_BY_ONE))
     while len(active):
         weight = seated - DISCOUNT * tables[active]
         with np.errstate(over="ignore", divide="ignore"):
-            seated = seated + 1 + np.floor(weight * (rng.random(len(active)) ** (-1 / rate[active]) - 1))
+            seated = seated + 1 + np.floor(weight * (draw(active, step) ** (-1 / rate[active]) - 1))
         inside = seated <= customers[active]
-        active, seated = active[inside], seated[inside]
+        active, seated, step = active[inside], seated[inside], step + 1
         tables[active] += 1
     return tables
 
 
+def _draws(keys: np.ndarray, turn: int) -> Callable[[np.ndarray, int], np.ndarray]:
+    """Random numbers that only key, round and step decide, so it doesn't matter which keys are seated together."""
+
+    def draw(at: np.ndarray, step: int) -> np.ndarray:
+        salt = np.uint64(((turn << 40) + step) * BASE & (2**64 - 1))
+        return (mix(keys[at] * np.uint64(BASE) + salt) >> np.uint64(11)) * 2.0**-53
+
+    return draw
+
+
 @dataclass
 class Level:
-    """One length of context.  ``keys``: context and next byte in one number, sorted."""
+    """One length of context.  ``keys`` and ``contexts`` are sorted."""
 
+    length: int
     keys: np.ndarray
     chance: np.ndarray
     contexts: np.ndarray
     rest: np.ndarray  # what each context leaves to the shorter one
 
 
-#: Slots of the table of frequent keys.
-SLOT_BITS = 21
-
-
-def _slot(keys: np.ndarray) -> np.ndarray:
-    return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
 @dataclass
 class ByteModel:
-    levels: list[Level]
+    """Contexts of some lengths; ``below`` gives the chances after shorter ones."""
 
-    @cached_property
-    def _frequent(self) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of the longest contexts and their chances, each at the slot that its hash gives, for one quick look."""
-        level = self.levels[-1]
-        keys, chance = np.zeros(1 << SLOT_BITS, dtype=np.uint64), np.full(1 << SLOT_BITS, -1.0)
-        _, one = np.unique(_slot(level.keys), return_index=True)
-        slot = _slot(level.keys[one])
-        keys[slot], chance[slot] = level.keys[one], level.chance[one]
-        return keys, chance
+    levels: list[Level]
+    below: Callable[[np.ndarray], np.ndarray] = uniform
 
     def probabilities(self, keys: np.ndarray) -> np.ndarray:
-        """Chance of the last byte of each key after the ``ORDER`` bytes before it."""
-        known, chances = self._frequent
-        slot = _slot(keys)
-        found = chances[slot]
-        rest = np.flatnonzero((known[slot] != keys) | (found < 0))
-        different, index = np.unique(keys[rest], return_inverse=True)
-        found[rest] = self._search(different)[index]
-        return found
-
-    def _search(self, keys: np.ndarray) -> np.ndarray:
-        chance = np.full(len(keys), 1 / 256)
-        for length, level in enumerate(self.levels):
+        """Chance of the last byte of each key after the bytes before it."""
+        chance = self.below(keys)
+        for level in self.levels:
             if not len(level.keys):
                 continue
-            key = keys & np.uint64((1 << (8 * (length + 1))) - 1)
+            key = shorten(keys, level.length)
             at = np.minimum(np.searchsorted(level.contexts, key >> np.uint64(8)), len(level.contexts) - 1)
             chance = np.where(level.contexts[at] == key >> np.uint64(8), level.rest[at], 1.0) * chance
             at = np.minimum(np.searchsorted(level.keys, key), len(level.keys) - 1)
@@ -98,58 +103,43 @@ class ByteModel:
         return chance
 
 
-@dataclass
-class Sightings:
-    """Of one context length: sorted keys and how often each was seen; and for contexts, what was left to shorter ones."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-    contexts: np.ndarray
-    left: np.ndarray
-
-
-def fit(direct: list[Sightings], seed: int = 11) -> ByteModel:
-    """Fit to the sightings of each context length from 0.
+def fit(
+    keys: np.ndarray,
+    customers: np.ndarray,
+    lengths: range,
+    below: Callable[[np.ndarray], np.ndarray] = uniform,
+    samples: int = SAMPLES,
+) -> tuple[ByteModel, np.ndarray, np.ndarray]:
+    """Fit contexts of the given lengths to the customers of the longest ones.
 
-    A sighting is a customer at one length only.  Bytes that are too rare after a context sit in the shorter
-    one, and the context passes on as much of its chances as they make up.
+    ``keys``: sorted, of the longest length.  All keys that end in the same ``lengths[0]`` bytes of context and
+    next byte must be there.  Returns the model, and the keys of the shortest length with their tables, which
+    are the customers of still shorter contexts.  Without ``samples`` the model has no chances, only tables.
     """
-    rng, all_keys = np.random.default_rng(seed), [level.keys for level in direct]
-    for length in range(len(direct) - 1, 0, -1):
-        shorter = all_keys[length] & np.uint64((1 << (8 * length)) - 1)
-        all_keys[length - 1] = np.union1d(all_keys[length - 1], shorter)
-    seen, parent, context, contexts, left = [], [], [], [], []
-    for length, keys in enumerate(all_keys):
-        count = np.zeros(len(keys), dtype=np.int64)
-        count[np.searchsorted(keys, direct[length].keys)] = direct[length].counts
-        seen.append(count)
-        below = all_keys[length - 1] if length else None
-        parent.append(np.searchsorted(below, keys & np.uint64((1 << (8 * length)) - 1)) if length else None)
-        own, index = np.unique(keys >> np.uint64(8), return_inverse=True)
-        contexts.append(own)
-        context.append(index)
-        left.append(np.zeros(len(own)))
-        left[length][np.searchsorted(own, direct[length].contexts)] = direct[length].left
-    tables = [np.ones(len(keys), dtype=np.int64) for keys in all_keys]
-    chances = [np.zeros(len(keys)) for keys in all_keys]
+    all_keys = [keys]
+    for length in lengths[:0:-1]:
+        all_keys.insert(0, np.unique(shorten(all_keys[0], length - 1)))
+    parent = [np.searchsorted(a, shorten(b, n)) for a, b, n in zip(all_keys, all_keys[1:], lengths, strict=False)]
+    contexts, context = zip(*(np.unique(k >> np.uint64(8), return_inverse=True) for k in all_keys), strict=True)
+    tables = [np.ones(len(k), dtype=np.int64) for k in all_keys]
+    chances = [np.zeros(len(k)) for k in all_keys]
     rests = [np.zeros(len(own)) for own in contexts]
-    for turn in range(BURN_IN + SAMPLES):
-        customers = list(seen)
-        for length in range(len(all_keys) - 1, 0, -1):
-            customers[length - 1] = seen[length - 1] + np.bincount(
-                parent[length], tables[length], len(all_keys[length - 1])
-            ).astype(np.int64)
-        below = None
-        for length, keys in enumerate(all_keys):
-            base = np.full(len(keys), 1 / 256) if below is None else below[parent[length]]
-            n_tables = np.bincount(context[length], tables[length], len(contexts[length]))
-            rate = (STRENGTH + DISCOUNT * n_tables)[context[length]] * base
-            tables[length] = seat(customers[length], rate, rng)
-            n_tables = np.bincount(context[length], tables[length], len(contexts[length]))
-            total = STRENGTH + left[length] + np.bincount(context[length], customers[length], len(contexts[length]))
-            rest = (STRENGTH + DISCOUNT * n_tables + left[length]) / total
-            below = (customers[length] - DISCOUNT * tables[length]) / total[context[length]] + rest[context[length]] * base
+    start = below(all_keys[0])
+    for turn in range(BURN_IN + samples):
+        seen = [np.bincount(p, t, len(k)).astype(np.int64) for p, t, k in zip(parent, tables[1:], all_keys, strict=False)]
+        seen.append(customers)
+        chance = start
+        for level, own in enumerate(all_keys):
+            base = chance[parent[level - 1]] if level else start
+            n_tables = np.bincount(context[level], tables[level], len(contexts[level]))
+            rate = (STRENGTH + DISCOUNT * n_tables)[context[level]] * base
+            tables[level] = seat(seen[level], rate, _draws(own, turn << 3 | lengths[level]))
+            n_tables = np.bincount(context[level], tables[level], len(contexts[level]))
+            total = STRENGTH + np.bincount(context[level], seen[level], len(contexts[level]))
+            rest = (STRENGTH + DISCOUNT * n_tables) / total
+            chance = (seen[level] - DISCOUNT * tables[level]) / total[context[level]] + rest[context[level]] * base
             if turn >= BURN_IN:
-                chances[length] += below / SAMPLES
-                rests[length] += rest / SAMPLES
-    return ByteModel([Level(*x) for x in zip(all_keys, chances, contexts, rests, strict=True)])
+                chances[level] += chance / samples
+                rests[level] += rest / samples
+    levels = [Level(*x) for x in zip(lengths, all_keys, chances, contexts, rests, strict=True)]
+    return ByteModel(levels, below), all_keys[0], tables[0]

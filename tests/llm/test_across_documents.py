@@ -10,7 +10,7 @@ from collections import Counter
 
 import numpy as np
 
-from riskframe.llm import decontamination, language_model, near_duplicates, repeated_spans
+from riskframe.llm import decontamination, language_model, near_duplicates, pitman_yor, repeated_spans
 from riskframe.llm.stages import Stages
 from riskframe.llm.suffix_array import repeated_windows
 from tests.llm.helpers import ODD, by_id, documents, prose
@@ -122,3 +122,26 @@ def test_language_model_scores(spark):
     worse = by_id(language_model.score_texts(mixed, docs.filter("doc_id % 5 <> 1")))
     assert all(found[5 * k + 1]["score"] > worse[k]["score"] + 50 for k in range(3))
     assert by_id(language_model.score_texts(docs.limit(1), docs.limit(0)))[0]["n_known"] == 0
+
+
+def test_language_model_learns_rare_words_of_a_large_corpus(spark, monkeypatch):
+    # Made-up words, seen three times among nine million bytes.
+    rare = "zyqwxvk jbvqzhx"
+    training = documents(spark, [prose(k, 400) * 90 for k in range(40)] + [rare] * 3)
+    new = documents(spark, [rare, "xkvwqyz xhzqvbj"])
+    found = by_id(language_model.score_texts(new, training))
+    assert found[0]["score"] > -10 and found[1]["score"] < -25
+    # How contexts are dealt out, and which chances are joined, changes nothing.
+    monkeypatch.setattr(language_model, "KEYS_AT_ONCE", 50)
+    monkeypatch.setattr(language_model, "MIN_KEY_SHARE", 1.0)
+    again = by_id(language_model.score_texts(new, training.repartition(3)))
+    assert all(math.isclose(found[k]["score"], again[k]["score"], rel_tol=1e-9) for k in range(2))
+
+
+def test_chances_after_one_seating_add_up_to_one():
+    draw = np.random.default_rng(3)
+    keys, counts = np.unique(draw.integers(0, 3, (5000, 6)) @ (256 ** np.arange(6)), return_counts=True)
+    model = pitman_yor.fit(keys.astype(np.uint64), counts, range(6), samples=1)[0]
+    for context in (keys[0] >> 8, keys[-1] >> 8, 77):
+        after = (context << 8) + np.arange(256)
+        assert math.isclose(model.probabilities(after.astype(np.uint64)).sum(), 1)
