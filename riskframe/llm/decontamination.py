@@ -3,8 +3,9 @@
 A spaced seed is a fixed mask over consecutive words: words under a 1 count, words under a 0
 may differ.  Benchmark items and documents that agree under a mask at some place share a seed
 hash.  Hits of one item that lie on the same diagonal (place in the document minus place in the
-item) show which of the item's words the document has in the right places; enough of them make
-a leak.
+item) show which of the item's words the document has in the right places.  Inserted and missing
+words move what follows to a diagonal nearby, so neighbouring diagonals are counted together.
+Enough words make a leak, also if they are a small part of a long item.
 """
 
 from __future__ import annotations
@@ -22,9 +23,13 @@ from riskframe.llm.texts import LETTERS_DIGITS, Texts, Words, map_texts, whole_w
 MASKS = ("1111111", "1101101011", "11101001101")
 OFFSETS = tuple(tuple(k for k, bit in enumerate(mask) if bit == "1") for mask in MASKS)
 
-#: Words of an item that must stand in the document: this share, and at least this many (all of a shorter item).
+#: Words of an item that must stand in the document: this share, but at least ``MIN_WORDS`` (all of a shorter item)
+#: and never more than ``ENOUGH_WORDS``.
 MIN_SHARE = 0.5
 MIN_WORDS = 10
+ENOUGH_WORDS = 13
+#: Diagonals that are this far apart or less are counted together.
+MAX_SHIFT = 16
 
 
 def seeds(column: pa.Array) -> tuple[Words, list[tuple[np.ndarray, np.ndarray]]]:
@@ -38,8 +43,14 @@ def seeds(column: pa.Array) -> tuple[Words, list[tuple[np.ndarray, np.ndarray]]]
     return words, found
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE, min_words: int = MIN_WORDS) -> DataFrame:
-    """Pairs of a document of ``docs`` (doc_id, text) and an item of ``benchmark`` (item_id, text) it holds.
+def find_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_share: float = MIN_SHARE,
+    min_words: int = MIN_WORDS,
+    enough_words: int = ENOUGH_WORDS,
+) -> DataFrame:
+    """Pairs of a document of ``docs`` (doc_id, text) and an item of ``benchmark`` (item_id, text) it holds or quotes.
 
     Words are runs of digits, letters and characters beyond ASCII, so punctuation and case don't
     matter.  Returns doc_id, item_id, n_words (of the item), n_found (its words that the document has in
@@ -87,12 +98,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     on_diagonal = (
         hits.join(items, "seed")
         .groupBy("doc_id", "item_id", "n_words", (F.col("doc_place") - F.col("place")).alias("first_word"))
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_set(under_mask)))).cast("long").alias("n_found"))
+        .agg(F.array_distinct(F.flatten(F.collect_set(under_mask))).alias("in_item"))
+        .withColumn("in_doc", F.transform("in_item", lambda place: place + F.col("first_word")))
     )
-    needed = F.least(F.col("n_words"), F.greatest(F.lit(min_words), F.ceil(F.col("n_words") * min_share)))
+    # Bands of diagonals overlap by half, so any two that are close enough share one.
+    band = F.floor(F.col("first_word") / MAX_SHIFT)
+
+    def different(places: str):
+        return F.size(F.array_distinct(F.flatten(F.collect_list(places)))).cast("long")
+
+    in_bands = (
+        on_diagonal.withColumn("band", F.explode(F.array(band, band + 1)))
+        .groupBy("doc_id", "item_id", "n_words", "band")
+        .agg(
+            F.least(different("in_item"), different("in_doc")).alias("n_found"),
+            F.max_by("first_word", F.struct(F.size("in_item"), -F.col("first_word"))).alias("first_word"),
+        )
+    )
+    share = F.least(F.lit(enough_words), F.ceil(F.col("n_words") * min_share))
+    needed = F.least(F.col("n_words"), F.greatest(F.lit(min_words), share))
     best = F.max_by(F.struct("n_found", "first_word"), F.struct("n_found", -F.col("first_word")))
     return (
-        on_diagonal.filter(F.col("n_found") >= needed)
+        in_bands.filter(F.col("n_found") >= needed)
         .groupBy("doc_id", "item_id", "n_words")
         .agg(best.alias("best"))
         .select("doc_id", "item_id", "n_words", "best.n_found", "best.first_word")

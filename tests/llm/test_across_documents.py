@@ -38,6 +38,16 @@ def test_leaks_with_replaced_words(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_parts_and_with_inserted_words(spark):
+    item, long, loop = prose(1, 30).split(), prose(2, 1000).split(), "one two three four " * 10
+    benchmark = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(long)), (2, loop)], "item_id long, text string")
+    cut = [*item[:10], "inserted", *item[10:20], "again", *item[20:]]
+    missing = [*item[:9], *item[10:19], *item[20:]]
+    texts = [" ".join([prose(9, 40), *part, prose(8, 40)]) for part in (cut, missing, long[300:329], long[:8], loop.split()[:8])]
+    found = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 0), (2, 1)}
+
+
 def shingles(text: str | None) -> frozenset:
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
     return frozenset(tuple(words[k : k + 5]) for k in range(len(words) - 4)) if len(words) > 4 else frozenset([tuple(words)] if words else [])
