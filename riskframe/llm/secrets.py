@@ -33,8 +33,13 @@ SHAPES = {
 MIN_ASSIGNED = 6
 KINDS = [*SHAPES, "random"]
 
-#: Unbroken strings worth encoding; a slash, dot or equals sign inside splits paths, hosts and queries.
-CANDIDATE = re.compile(r"[A-Za-z0-9+_-]{20,}={0,2}")
+#: Unbroken strings worth encoding; a dot or equals sign inside splits hosts and queries.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: What is judged one by one in a path or an address.
+PIECE = re.compile(r"[A-Za-z0-9+_-]{20,}={0,2}")
+WORD = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{3,}")
+#: Words in paths have at least so many characters per token.
+WORD_CHARS_PER_TOKEN = 3
 #: Digests (hexadecimal, of 128 to 512 bits), UUIDs, numbers, and identifiers made of words.
 KNOWN = re.compile(
     r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
@@ -74,13 +79,40 @@ def shaped_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _is_path(text: str, found: re.Match, encoding) -> bool:
+    """Whether a string with slashes is a path, an address or a list, and not a key in base64.
+
+    Keys have letters of both cases and few slashes, are no part of a host or file name, and have neither words
+    nor digests between slashes.
+    """
+    string = found[0]
+    if string.count("/") > 3 + len(string) / 16 or string in (string.lower(), string.upper()):
+        return True
+    if text[max(0, found.start() - 1) : found.start()] == "." or re.match(r"\.\w", text[found.end() : found.end() + 2]):
+        return True
+    for part in string.split("/"):
+        if WORD.fullmatch(part) and len(part) >= WORD_CHARS_PER_TOKEN * len(encoding.encode_ordinary(part)):
+            return True
+        if PIECE.fullmatch(part) and KNOWN.fullmatch(part):
+            return True
+    return False
+
+
 def random_spans(text: str, encoding, max_chars_per_token: float) -> list[tuple[int, int, int]]:
     """Spans of kind ``random``: strings with few characters per token that are no digest or identifier."""
-    return [
-        (m.start(), len(SHAPES), m.end())
-        for m in CANDIDATE.finditer(text)
-        if not KNOWN.fullmatch(m[0]) and len(m[0]) < max_chars_per_token * len(encoding.encode_ordinary(m[0]))
-    ]
+
+    def random(found: str) -> bool:
+        return not KNOWN.fullmatch(found) and len(found) < max_chars_per_token * len(encoding.encode_ordinary(found))
+
+    spans = []
+    for m in CANDIDATE.finditer(text):
+        whole = "/" not in m[0] or not _is_path(text, m, encoding)
+        if whole and random(m[0]):
+            spans.append((m.start(), len(SHAPES), m.end()))
+        elif "/" in m[0]:
+            pieces = PIECE.finditer(text, m.start(), m.end())
+            spans += [(p.start(), len(SHAPES), p.end()) for p in pieces if random(p[0])]
+    return spans
 
 
 def span_finder(
