@@ -25,6 +25,9 @@ UNDETERMINED = "und"
 #: Training documents per language, about; n-grams must stand in this share of a language's sample to be learned.
 SAMPLE_PER_LANGUAGE = 400
 MIN_SHARE = 0.02
+#: Share of a text's n-grams that a language must have for the text to be in a known language.  Texts in others reach
+#: this by false positives only if they are a few letters long.
+MIN_HELD = 0.1
 WIDTH = 4
 SLOTS = 1 << 18
 PROBES = 2
@@ -136,39 +139,46 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     predict = _predictor(docs, model)
 
     def scan(batch, texts):
-        lang, score = predict(batch.column("text"), texts)
+        lang, score, _ = predict(batch.column("text"), texts)
         return {"doc_id": batch.column("doc_id"), "lang_pred": lang.tolist(), "score": score}
 
     return map_texts(docs, scan, "doc_id long; lang_pred string; score double")
 
 
 def _predictor(docs: DataFrame, model: LanguageFilter):
-    """A function from a column of texts to their languages and scores that Spark can send to executors."""
+    """A function that Spark can send to executors, from a column of texts to their languages and scores.
+
+    It also tells whether each text is in a known language; one too short for an n-gram gets the benefit of the doubt.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = np.array([*model.languages, UNDETERMINED], dtype=object)
 
-    def predict(column: pa.Array, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    def predict(column: pa.Array, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         model = shared.value
         letters = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-        best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
+        best, score, held_enough = np.full(len(texts), len(names) - 1), np.zeros(len(texts)), True
         if model.languages:
             total, held = model.counts(texts.lower())
             best = np.where(letters, held.argmax(axis=1), len(names) - 1)
+            held_enough = held.max(axis=1) >= MIN_HELD * total
             ranked = np.sort(np.concatenate([np.zeros((len(texts), 1)), held], axis=1), axis=1)
             score = np.where(letters, (ranked[:, -1] - ranked[:, -2]) / np.maximum(1, total), 0.0)
-        return names[best], np.clip(score, 0, 1)
+        return names[best], np.clip(score, 0, 1), (best < len(names) - 1) & held_enough
 
     return predict
 
 
 def keep_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
-    """``docs`` (doc_id, text and others) without the documents whose language can't be told; all columns stay."""
+    """``docs`` (doc_id, text and others) without the documents in no known language; all columns stay.
+
+    Those are texts without a letter and texts whose n-grams no learned language has.
+    """
     predict = _predictor(docs, model)
 
     def run(batches):
         for part, texts in slices(batches):
-            lang, _ = predict(part.column(part.schema.get_field_index("text")), texts)
-            yield part.filter(pa.array(lang != UNDETERMINED))
+            *_, known = predict(part.column(part.schema.get_field_index("text")), texts)
+            yield part.filter(pa.array(known))
 
     return docs.mapInArrow(run, docs.schema)
 
