@@ -14,44 +14,45 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.texts import mix
 
-#: The filter has 2**24 bits, 2 MB, for any number of rows.
+#: By default the filter has 2**24 bits, 2 MB, for any number of rows.
 SLOT_BITS = 24
-BLOCKS = 1 << (SLOT_BITS - 6)
 
 
-def _slots(numbers: np.ndarray) -> list[np.ndarray]:
+def _slots(numbers: np.ndarray, slot_bits: int) -> list[np.ndarray]:
     """The two bits that stand for each number."""
     h = mix(numbers.astype(np.uint64))
-    return [(h >> np.uint64(shift)) & np.uint64((1 << SLOT_BITS) - 1) for shift in (0, SLOT_BITS)]
+    return [(h >> np.uint64(shift)) & np.uint64((1 << slot_bits) - 1) for shift in (0, slot_bits)]
 
 
 def _bits(slot: np.ndarray) -> np.ndarray:
     return np.uint64(1) << (slot & np.uint64(63))
 
 
-def membership(rows: DataFrame, column: str) -> Callable[[np.ndarray], np.ndarray]:
+def membership(rows: DataFrame, column: str, slot_bits: int = SLOT_BITS) -> Callable[[np.ndarray], np.ndarray]:
     """A test for arrays of 64-bit numbers: true for all in ``column`` (long) and, by chance, for some others.
 
-    Each partition sends its blocks of 64 bits to Spark's aggregation, so the driver gets 2**18 numbers at most.
+    Each partition sends its blocks of 64 bits to Spark's aggregation, so the driver gets one number
+    at most for each 64 of the filter's 2**slot_bits bits.
     """
+    size = 1 << (slot_bits - 6)
 
     def blocks(batches):
-        bits = np.zeros(BLOCKS, dtype=np.uint64)
+        bits = np.zeros(size, dtype=np.uint64)
         for batch in batches:
-            for slot in _slots(batch.column(0).drop_null().to_numpy(zero_copy_only=False)):
+            for slot in _slots(batch.column(0).drop_null().to_numpy(zero_copy_only=False), slot_bits):
                 np.bitwise_or.at(bits, (slot >> np.uint64(6)).astype(np.int64), _bits(slot))
         used = np.flatnonzero(bits)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(bits[used].view(np.int64))], ["block", "bits"])
 
     sent = rows.select(column).mapInArrow(blocks, "block long, bits long")
     joined = sent.groupBy("block").agg(F.bit_or("bits").alias("bits")).toPandas()
-    table = np.zeros(BLOCKS, dtype=np.int64)
+    table = np.zeros(size, dtype=np.int64)
     table[joined["block"].to_numpy(np.int64)] = joined["bits"].to_numpy(np.int64)
     shared = rows.sparkSession.sparkContext.broadcast(table.view(np.uint64))
 
     def test(numbers: np.ndarray) -> np.ndarray:
         found = np.ones(len(numbers), dtype=bool)
-        for slot in _slots(numbers):
+        for slot in _slots(numbers, slot_bits):
             found &= (shared.value[(slot >> np.uint64(6)).astype(np.int64)] & _bits(slot)) != 0
         return found
 
