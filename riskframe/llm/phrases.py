@@ -18,16 +18,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.documents import read
-from riskframe.llm.membership import membership
+from riskframe.llm.membership import large_filter_bits, large_membership
 from riskframe.llm.stages import Stages
 from riskframe.llm.texts import map_texts, mix
 from riskframe.llm.word_runs import Runs
 
 #: One document in so many is in the sample, and a phrase seen so often there is proposed.
 SAMPLED, SEEN = 8, 2
-#: The filter of proposed phrases has 2**26 bits, 8 MB.  A full one makes more phrases be counted, and loses none.
-SLOT_BITS = 26
-
 Test = Callable[[np.ndarray], np.ndarray]
 
 
@@ -38,26 +35,30 @@ def _salts(languages: pa.Array) -> np.ndarray:
     return np.array(salts, dtype=np.uint64)[coded.indices.to_numpy(zero_copy_only=False)]
 
 
-def _count(docs: DataFrame, longest: int, proposed: Test | None, before: Test | None) -> DataFrame:
-    """Occurrences (lang, phrase, key, n) of the phrases that ``proposed`` opens and ``before`` did not count.
+def _count(docs: DataFrame, longest: int, proposed: Test | None = None, before: Test | None = None, by_key: bool = True) -> DataFrame:
+    """Occurrences (lang, phrase, key, n) of phrases, each counted in one pass only.
+
+    Without ``proposed``: every phrase, by ``key``, a hash of 64 bits, with NULL as phrase.
+
+    In the first pass over all documents: every phrase whose parts are proposed.  Proposed ones are counted by their
+    text, those of the border by their key; two may share a key, which can only propose one too many.  The phrase of no
+    words, '', stands for all words.
 
-    Proposed phrases are counted by their text.  Border phrases are counted by a hash of 64 bits, ``key``, with NULL
-    as phrase: two may share a key, which can only propose one too many.  Without ``proposed`` every phrase is counted
-    by its key.  The phrase of no words, '', stands for all words and is counted when there is no ``before``.
+    In later passes, with what was proposed ``before``: the phrases that were opened since, by their text, with a key
+    if they are not proposed themselves.  Where the pass before went ``by_key``, also the phrases proposed since.
     """
 
     def scan(batch, texts):
         runs, languages = Runs(texts), batch.column("lang")
         salts, parts = _salts(languages), []
 
-        def add(at: np.ndarray, keys: np.ndarray, words: int, by_text: bool) -> None:
+        def add(at: np.ndarray, keys: np.ndarray, words: int, border: np.ndarray, by_text: bool) -> None:
             found, first, times = np.unique(keys, return_index=True, return_counts=True)
             at = at[first]
+            names = [pa.nulls(len(at), pa.string())] * 2
             if by_text:
-                columns = [languages.take(pa.array(runs.doc[at])), runs.phrases(at, words), pa.nulls(len(at), pa.int64())]
-            else:
-                columns = [pa.nulls(len(at), pa.string()), pa.nulls(len(at), pa.string()), pa.array(found.view(np.int64))]
-            parts.append([*columns, pa.array(times)])
+                names = [languages.take(pa.array(runs.doc[at])), runs.phrases(at, words)]
+            parts.append([*names, pa.array(found.view(np.int64), mask=~border[first]), pa.array(times)])
 
         if proposed and not before:
             total = np.bincount(runs.doc, minlength=len(texts))
@@ -66,20 +67,20 @@ def _count(docs: DataFrame, longest: int, proposed: Test | None, before: Test |
         now = earlier = np.ones(len(runs.doc) + 1, dtype=bool)
         for words in range(1, longest + 1):
             at = runs.whole(words)
-            opened, counted = now[at] & now[at + 1], earlier[at] & earlier[at + 1]
-            at, counted = at[opened], counted[opened]
+            opened, known = now[at] & now[at + 1], earlier[at] & earlier[at + 1]
+            at, known = at[opened], known[opened]
             keys = mix(runs.hashes(at, words) ^ salts[runs.doc[at]])
-            if proposed is None:
-                add(at, keys, words, by_text=False)
-                continue
-            chosen = proposed(keys)
-            old = before(keys) & counted if before else np.zeros(len(keys), dtype=bool)
-            add(at[chosen & ~old], keys[chosen & ~old], words, by_text=True)
-            if not before:
-                counted[:] = False
-            add(at[~chosen & ~counted], keys[~chosen & ~counted], words, by_text=False)
-            now, earlier = np.zeros(len(runs.doc) + 1, dtype=bool), np.zeros(len(runs.doc) + 1, dtype=bool)
-            now[at[chosen]], earlier[at[old]] = True, True
+            border = ~proposed(keys) if proposed else np.ones(len(keys), dtype=bool)
+            now, earlier = np.zeros((2, len(runs.doc) + 1), dtype=bool)
+            now[at] = ~border if proposed else True
+            if before:
+                was = before(keys) & known
+                earlier[at] = was
+                new = ~known | ~was & ~border if by_key else ~known
+                add(at[new], keys[new], words, border[new], by_text=True)
+            else:
+                add(at[border], keys[border], words, border[border], by_text=False)
+                add(at[~border], keys[~border], words, border[~border], by_text=True)
         columns = [pa.concat_arrays([part[k] for part in parts]) for k in range(4)]
         return dict(zip(("lang", "phrase", "key", "n"), columns, strict=True))
 
@@ -96,14 +97,19 @@ def frequent_phrases(docs: DataFrame, stages: Stages, longest: int = 3, least: i
     """
     docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("und")).alias("lang"))
     sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
-    likely = _count(sample, longest, None, None).filter(F.col("n") >= SEEN).select("key")
+    likely = _count(sample, longest).filter(F.col("n") >= SEEN).select("key")
     proposals, before, found, number = stages.write("proposals-0", likely), None, None, 0
+    # Filters of one size, so that what one lets through the next does too.  A full one only makes more be counted.
+    bits = large_filter_bits(proposals.count())
     while True:
-        proposed = membership(proposals, "key", SLOT_BITS)
-        counts = stages.write(f"counts-{number}", _count(docs, longest, proposed, before))
-        exact = counts.filter("phrase IS NOT NULL").filter((F.col("n") >= least) | (F.col("phrase") == "")).select("lang", "phrase", "n")
+        proposed = large_membership(proposals, "key", bits)
+        counts = stages.write(f"counts-{number}", _count(docs, longest, proposed, before, by_key=number == 1))
+        enough = F.col("n") >= least
+        exact = counts.filter("phrase IS NOT NULL").filter(enough | (F.col("phrase") == "")).select("lang", "phrase", "n")
         found = exact if found is None else found.unionByName(exact)
-        missed = counts.filter("phrase IS NULL").filter(F.col("n") >= least).select("key")
+        # What was counted by its text and can't be part of a longer phrase needs no other pass.
+        open_ended = F.col("phrase").isNull() | (F.size(F.split("phrase", " ")) < longest)
+        missed = counts.filter("key IS NOT NULL").filter(enough & open_ended).select("key")
         if missed.isEmpty():
             result = stages.write("phrases", found)
             stages.remove(*(f"{name}-{k}" for name in ("counts", "proposals") for k in range(number + 1)))

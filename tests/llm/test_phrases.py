@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from riskframe.llm import phrases
+from riskframe.llm import membership, phrases
 from riskframe.llm.stages import Stages
 from tests.llm.helpers import ODD, documents, prose
 
@@ -61,10 +61,11 @@ def test_the_sample_and_the_filter_change_nothing(spark, monkeypatch):
     expected = {(lang, p, n) for lang, own in counted(texts, langs, 4).items() for p, n in own.items() if n >= 12 or p == ""}
     docs = documents(spark, texts, langs)
     # No proposal at all, everything proposed, and a filter so small that it lets nearly everything through.
-    for sampled, seen, bits in ((1, 10**9, 20), (1, 1, 20), (8, 2, 7)):
+    for sampled, seen, bits in ((1, 10**9, 20), (1, 1, 22), (8, 2, 10)):
         monkeypatch.setattr(phrases, "SAMPLED", sampled)
         monkeypatch.setattr(phrases, "SEEN", seen)
-        monkeypatch.setattr(phrases, "SLOT_BITS", bits)
+        monkeypatch.setattr(membership, "SEGMENT_BITS", min(bits, 20))
+        monkeypatch.setattr(phrases, "large_filter_bits", lambda rows, bits=bits: bits)
         found = phrases.frequent_phrases(docs, Stages(spark, "test"), longest=4, least=12)
         assert {tuple(r) for r in found.collect()} == expected
     assert phrases.collocations(phrases.frequent_phrases(docs.limit(0), Stages(spark, "test"))).count() == 0
