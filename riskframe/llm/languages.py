@@ -148,7 +148,8 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
 def _predictor(docs: DataFrame, model: LanguageFilter):
     """A function that Spark can send to executors, from a column of texts to their languages and scores.
 
-    It also tells whether each text is in a known language; one too short for an n-gram gets the benefit of the doubt.
+    It also tells whether each text is in a known language; one too short for an n-gram gets the benefit of the doubt,
+    and so does every text with a letter if nothing was learned.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = np.array([*model.languages, UNDETERMINED], dtype=object)
@@ -156,14 +157,14 @@ def _predictor(docs: DataFrame, model: LanguageFilter):
     def predict(column: pa.Array, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         model = shared.value
         letters = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-        best, score, held_enough = np.full(len(texts), len(names) - 1), np.zeros(len(texts)), True
+        best, score, known = np.full(len(texts), len(names) - 1), np.zeros(len(texts)), letters
         if model.languages:
             total, held = model.counts(texts.lower())
             best = np.where(letters, held.argmax(axis=1), len(names) - 1)
-            held_enough = held.max(axis=1) >= MIN_HELD * total
+            known = letters & (held.max(axis=1) >= MIN_HELD * total)
             ranked = np.sort(np.concatenate([np.zeros((len(texts), 1)), held], axis=1), axis=1)
             score = np.where(letters, (ranked[:, -1] - ranked[:, -2]) / np.maximum(1, total), 0.0)
-        return names[best], np.clip(score, 0, 1), (best < len(names) - 1) & held_enough
+        return names[best], np.clip(score, 0, 1), known
 
     return predict
 
@@ -171,16 +172,17 @@ def _predictor(docs: DataFrame, model: LanguageFilter):
 def keep_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     """``docs`` (doc_id, text and others) without the documents in no known language; all columns stay.
 
-    Those are texts without a letter and texts whose n-grams no learned language has.
+    Those are texts without a letter and texts whose n-grams no learned language has.  If no language was learned,
+    all texts with a letter stay.
     """
     predict = _predictor(docs, model)
 
-    def run(batches):
-        for part, texts in slices(batches):
-            *_, known = predict(part.column(part.schema.get_field_index("text")), texts)
-            yield part.filter(pa.array(known))
+    @F.arrow_udf("boolean")
+    def known(column: pa.Array) -> pa.Array:
+        parts = slices(iter([pa.RecordBatch.from_arrays([column], ["text"])]))
+        return pa.array(np.concatenate([np.zeros(0, dtype=bool), *(predict(part.column(0), texts)[2] for part, texts in parts)]))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.filter(known(F.col("text")))
 
 
 def language_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.texts import mix
@@ -58,24 +58,25 @@ def membership(rows: DataFrame, column: str) -> Callable[[np.ndarray], np.ndarra
     return test
 
 
+def possibly(column: str, test: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """``test`` of a column of longs as a condition; NULL fails it.  Python gets this column only, never whole rows."""
+
+    @F.arrow_udf("boolean")
+    def tested(numbers: pa.Array) -> pa.Array:
+        found = test(numbers.fill_null(0).to_numpy(zero_copy_only=False))
+        return pa.array(found & numbers.is_valid().to_numpy(zero_copy_only=False))
+
+    return tested(F.col(f"`{column}`").cast("long"))
+
+
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` stands in ``ids`` (doc_id); all columns stay.
 
     Only rows that may be among them are shuffled for the join.  A NULL doc_id stays.
     """
-    doubtful = membership(ids, "doc_id")
-
-    def split(wanted: bool):
-        def run(batches):
-            for batch in batches:
-                column = batch.column(batch.schema.get_field_index("doc_id"))
-                hit = doubtful(column.fill_null(0).to_numpy(zero_copy_only=False)) & column.is_valid().to_numpy(zero_copy_only=False)
-                yield batch.filter(pa.array(hit == wanted))
-
-        return run
-
-    rest = docs.mapInArrow(split(True), docs.schema).join(ids.select("doc_id").distinct(), "doc_id", "left_anti")
-    return docs.mapInArrow(split(False), docs.schema).unionByName(rest)
+    doubtful = possibly("doc_id", membership(ids, "doc_id"))
+    rest = docs.filter(doubtful).join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.filter(~doubtful).unionByName(rest)
 
 
 #: A large filter is built in segments of 2**20 bits and has 2**29 bits, 64 MB, at most.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.components import components
 from riskframe.llm.documents import read
-from riskframe.llm.membership import membership, without
+from riskframe.llm.membership import membership, possibly, without
 from riskframe.llm.stages import Stages
 from riskframe.llm.texts import NON_SPACE, Texts, map_texts, mix, slices, whole_windows, window_hashes
 
@@ -135,13 +135,7 @@ def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
 def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """doc_id and text of the documents whose id stands in ``ids`` (doc_id), and of a few others."""
-    involved = membership(ids, "doc_id")
-
-    def thin(batches):
-        for batch in batches:
-            yield batch.filter(pa.array(involved(batch.column("doc_id").to_numpy())))
-
-    return docs.select("doc_id", "text").mapInArrow(thin, "doc_id long, text string")
+    return docs.select("doc_id", "text").filter(possibly("doc_id", membership(ids, "doc_id")))
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, min_percent: int) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.llm.documents import read
+from riskframe.llm.remembered import Remembered
 from riskframe.llm.texts import map_texts
 
 SPACE = "▁"
@@ -26,7 +27,7 @@ SPACE = "▁"
 #: Score of two neighbours that make no piece.
 NEVER = float("-inf")
 
-#: Words, and pairs of pieces, that one Python worker remembers.
+#: Pairs of pieces that one Python worker remembers.
 REMEMBERED = 600_000
 
 
@@ -73,8 +74,8 @@ class Encoder:
             self.matcher.add_word(piece, piece)
         self.matcher.make_automaton()
         self.together: dict[tuple[str, str], bool] = {}
-        self.shorter: dict[str, str] = _Memory(self._next_shorter)
-        self.known: dict[str, tuple[str, str]] = _Memory(self._ids_after_space)
+        self.shorter: dict[str, str] = Remembered(self._next_shorter)
+        self.known: dict[str, tuple[str, str]] = Remembered(self._ids_after_space)
 
     def merge(self, text: str) -> list[str]:
         """Pieces by the definition: join the neighbours whose piece scores best, leftmost first, until none is left."""
@@ -206,19 +207,6 @@ class Encoder:
         return (text[1:] if text.startswith(SPACE) else text).replace(SPACE, " ")
 
 
-class _Memory(dict):
-    """Remembers what a function gave for each word; starts afresh when full."""
-
-    def __init__(self, function):
-        self.function = function
-
-    def __missing__(self, word):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[word] = self.function(word)
-        return value
-
-
 _SHARED: dict[int, Encoder] = {}
 
 

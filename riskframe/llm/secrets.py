@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.documents import read
-from riskframe.llm.texts import map_texts
+from riskframe.llm.texts import map_texts, slices
 
 #: Known shapes, in the order in which spans that start together are listed.
 SHAPES = {
@@ -168,7 +168,7 @@ def redact(docs: DataFrame, mask: str = "[SECRET]", **options) -> DataFrame:
         return "".join([*parts, text[at:]])
 
     def run(batches):
-        for batch in batches:
+        for batch, _ in slices(batches):
             place = batch.schema.get_field_index("text")
             cleaned = [None if text is None else clean(text) for text in batch.column(place).to_pylist()]
             yield batch.set_column(place, batch.schema.field(place), pa.array(cleaned, batch.schema.field(place).type))
@@ -201,32 +201,3 @@ def secret_report(spark: SparkSession, tables: str) -> DataFrame:
         listed(found).alias("spans"),
         count("random").alias("n_random"),
     )
-
-
-def redact(docs: DataFrame, mask: str = "[SECRET]", **options) -> DataFrame:
-    """``docs`` with every secret replaced by ``mask``; all documents and columns stay.
-
-    Overlapping spans are replaced once.  ``n_chars``, if present, is brought up to date.  A NULL text stays NULL.
-    """
-    columns = docs.columns
-    path = options.get("vocabulary") or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    limit = options.get("max_chars_per_token", MAX_CHARS_PER_TOKEN)
-    with open(path, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
-
-    def clean(text: str, encoding) -> str:
-        parts, at = [], 0
-        for start, _, end in sorted(shaped_spans(text) + random_spans(text, encoding, limit)):
-            if start >= at:
-                parts += [text[at:start], mask]
-            at = max(at, end)
-        return "".join([*parts, text[at:]])
-
-    def run(batches):
-        for batch in batches:
-            encoding, place = _encoding(ranks.value), batch.schema.get_field_index("text")
-            cleaned = [None if t is None else clean(t, encoding) for t in batch.column(place).to_pylist()]
-            yield batch.set_column(place, batch.schema.field(place), pa.array(cleaned, batch.schema.field(place).type))
-
-    out = docs.mapInArrow(run, docs.schema)
-    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in columns else out
