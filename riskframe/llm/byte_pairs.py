@@ -234,9 +234,12 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     NULL and empty texts have no ids; other columns are not read.  The text of an added token becomes that token.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(vocabulary))
+    own: list[Encoder] = []  # of one task, so that the words it remembers don't stay in memory afterwards
 
     def scan(batch, texts):
-        encoder = _worker_encoder(shared)
+        if not own:
+            own.append(Encoder(shared.value))
+        encoder = own[0]
         rows = [",".join([ids for ids, _ in encoder.encode_text(text or "")]) for text in batch.column("text").to_pylist()]
         counts = [row.count(",") + 1 if row else 0 for row in rows]
         ids = np.fromstring(",".join(filter(None, rows)), dtype=np.int32, sep=",")

@@ -225,9 +225,12 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     NULL and empty texts have no ids.  The driver reads the model file; Spark hands the vocabulary to the executors.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(model))
+    own: list[Encoder] = []  # of one task, so that the words it remembers don't stay in memory afterwards
 
     def scan(batch, texts):
-        encoder = _worker_encoder(shared)
+        if not own:
+            own.append(Encoder(shared.value))
+        encoder = own[0]
         known, rows = encoder.known, []
         for text in batch.column("text").to_pylist():
             rows.append(",".join([known[word][0] for word in encoder.words(text or "")]))
