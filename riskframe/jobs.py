@@ -496,6 +496,11 @@ def apply_risk_changes(spark: SparkSession, tables: str, out_dir: str | None = N
     return storage.write_snapshot(result.snapshot, f"{folder}/risk_data")
 
 
+def changes_without_sign_in(spark: SparkSession, tables: str) -> DataFrame:
+    """Logged risk changes whose submitter could not have signed in at that moment, to find forged or misattributed edits."""
+    return acc.changes_without_sign_in(read_changes(spark, tables), read_accounts(spark, tables), read_account_changes(spark, tables))
+
+
 def apply_register_changes(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Register-targeted changes applied to the stored register, with role checks."""
     result = batches.apply_register_changes(

@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.dates import strict_ymd_date
 from riskframe.operators.changes import distinct_changes, new_ids
+from riskframe.operators.timeline import carry
 
 KNOWN_TABLES = ("risk_data", "risk_register")
 
@@ -24,17 +25,21 @@ def account_status(accounts: DataFrame, as_of: _dt.date | None = None) -> DataFr
     (NULL or empty); otherwise ``active``.  A NULL or empty expiry never expires.
     """
     day = F.lit(as_of) if as_of is not None else F.current_date()
+    status = F.coalesce(sign_in_fault(day), F.lit("active"))
+    return accounts.select("id", "user_name", "role", strict_ymd_date("expiry_date").alias("expiry"), status.alias("status"))
+
+
+def sign_in_fault(day: Column) -> Column:
+    """Why an account (has_password, expiry_date, role) can't sign in on ``day``; NULL if it can."""
     text = F.col("expiry_date")
     expiry = strict_ymd_date(text)
     absent = text.isNull() | (text == F.lit(""))
-    status = (
+    return (
         F.when(~F.coalesce(F.col("has_password"), F.lit(False)), F.lit("no_password"))
         .when(~absent & expiry.isNull(), F.lit("invalid_expiry"))
         .when(expiry <= day, F.lit("expired"))
         .when(F.col("role").isNull() | (F.col("role") == F.lit("")), F.lit("no_role"))
-        .otherwise(F.lit("active"))
     )
-    return accounts.select("id", "user_name", "role", expiry.alias("expiry"), status.alias("status"))
 
 
 def actor_accounts(accounts: DataFrame) -> DataFrame:
@@ -104,6 +109,59 @@ def authorized(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     return screen_changes(changes, accounts).filter("allowed").select(*changes.columns)
 
 
+def _by_superadmins(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Account changes of a known kind whose actor is a ``superadmin`` in ``accounts``."""
+    supers = accounts.filter(F.col("role") == F.lit("superadmin")).select(F.col("user_name").alias("actor")).distinct()
+    return changes.filter(F.col("action").isin("add", "update", "delete")).join(supers, "actor", "left_semi")
+
+
+def changes_without_sign_in(changes: DataFrame, accounts: DataFrame, account_changes: DataFrame) -> DataFrame:
+    """Logged risk changes whose submitter could not have signed in when they were submitted, with the ``reason``.
+
+    The account log is applied in the order of submission, and each risk change sees what was submitted up to
+    its own time.  An account lives until the next delete of its name: the given accounts at first (the one with the
+    lowest id counts), afterwards the first one added.  Its role and expiry are those of the last update in its life.
+    So a moment needs only the last delete and the last update before it, which are carried along both logs, and
+    the first addition after that delete, which is an aggregate.
+
+    ``reason`` is the first that applies: ``unknown`` (no account, or no submitter), ``no_password``,
+    ``invalid_expiry``, ``expired``, ``no_role``.  Changes delivered twice count once.
+    """
+    log = _by_superadmins(accounts, account_changes).withColumn("place", F.struct("submitted_at", "seq"))
+    is_delete, is_update = F.col("action") == "delete", F.col("action") == "update"
+    given = F.struct("place", "role", F.date_format("expiry_date", "yyyy-MM-dd").alias("expiry_date"))
+    moments = log.select(
+        F.col("user_name").alias("name"), "submitted_at", F.lit(0).alias("source"), "seq",
+        F.when(is_delete, F.col("place")).alias("deleted"), F.when(is_update, given).alias("updated"),
+        F.when(F.col("action") == "add", F.struct("place", "has_password")).alias("added"),
+    )
+    submitted = distinct_changes(changes).select("seq", "submitted_at", "actor", "action", "target_table", "target_key")
+    asked = submitted.select(F.col("actor").alias("name"), "submitted_at", F.lit(1).alias("source"), "seq")
+    known = carry(moments.unionByName(asked, allowMissingColumns=True), "name", "submitted_at", ["source", "seq"], ["deleted", "updated"])
+
+    first_added = known.filter("added IS NOT NULL").groupBy("name", "deleted").agg(F.min("added").alias("creator"))
+    originals = accounts.groupBy(F.col("user_name").alias("name")).agg(
+        F.min(F.struct("id", "has_password", "role", "expiry_date")).alias("original")
+    )
+    lives = known.filter("source = 1").join(originals, "name", "left").alias("k").join(
+        first_added.alias("a"), (F.col("k.name") == F.col("a.name")) & F.col("k.deleted").eqNullSafe(F.col("a.deleted")), "left"
+    )
+    original = F.when(F.col("k.deleted").isNull(), F.col("original"))
+    creator = F.when(original.isNull() & (F.col("creator.place.submitted_at") <= F.col("submitted_at")), F.col("creator"))
+    born = F.coalesce(creator["place"], F.col("k.deleted"))
+    update = F.when(born.isNull() | (F.col("updated.place") > born), F.col("updated"))
+
+    def now(column: str) -> Column:
+        return F.when(update.isNotNull(), update[column]).otherwise(original[column]).alias(column)
+
+    states = lives.select(
+        "seq", (original.isNull() & creator.isNull()).alias("unknown"), now("role"), now("expiry_date"),
+        F.coalesce(original["has_password"], creator["has_password"]).alias("has_password"),
+    )
+    reason = F.when(F.col("unknown"), F.lit("unknown")).otherwise(sign_in_fault(F.to_date("submitted_at")))
+    return submitted.join(states, "seq").withColumn("reason", reason).filter("reason IS NOT NULL").select(*submitted.columns, "reason")
+
+
 def apply_account_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     """Final accounts after applying the administration log one change at a time by ``seq``.
 
@@ -119,8 +177,7 @@ def apply_account_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     the fold is two grouped aggregates (combinable map-side, safe for a name with
     very many changes) instead of a per-name loop.
     """
-    supers = accounts.filter(F.col("role") == F.lit("superadmin")).select(F.col("user_name").alias("actor")).distinct()
-    valid = changes.filter(F.col("action").isin("add", "update", "delete")).join(supers, "actor", "left_semi")
+    valid = _by_superadmins(accounts, changes)
 
     last_delete = valid.groupBy("user_name").agg(
         F.max(F.when(F.col("action") == F.lit("delete"), F.col("seq"))).alias("last_delete")
