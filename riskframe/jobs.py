@@ -31,7 +31,7 @@ from riskframe.operators import renames
 from riskframe.operators import scoring
 from riskframe.operators import summaries as summ
 from riskframe.plans import batches, tabs, units
-from riskframe.plans import loads, replay
+from riskframe.plans import histories, loads, replay
 from riskframe.policy import Policy
 from riskframe.schema import OPTIONAL_RISK_COLUMNS, RISK_COLUMNS, RISK_SCHEMA, conform_schema
 from riskframe.sources import storage
@@ -522,6 +522,27 @@ def daily_register_sizes(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def _histories(spark: SparkSession, tables: str) -> histories.Histories:
+    return histories.risk_histories(
+        read_risks(spark, tables), read_changes(spark, tables), read_accounts(spark, tables), policy(spark, tables)
+    )
+
+
+def register_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The days on which each risk entered and left the register, to show when an exposure arose."""
+    return histories.register_history(read_risks(spark, tables), _histories(spark, tables), policy(spark, tables))
+
+
+def risk_audit_trail(spark: SparkSession, tables: str) -> DataFrame:
+    """Who changed which value of which risk, when, from what to what."""
+    return histories.audit_trail(read_risks(spark, tables), _histories(spark, tables))
+
+
+def monthly_risk_movements(spark: SparkSession, tables: str) -> DataFrame:
+    """Risks per residual rating at each month's start and end, and how many came, went or were rated anew."""
+    return histories.monthly_movements(read_risks(spark, tables), read_changes(spark, tables), _histories(spark, tables))
+
+
 def owner_overdue_risks(
     spark: SparkSession, tables: str, as_of: str = "2025-12-31", review_days: int = 365
 ) -> DataFrame:
