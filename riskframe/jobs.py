@@ -27,7 +27,7 @@ from riskframe.operators import heatmap as hm
 from riskframe.operators import kpis
 from riskframe.operators import ordering as order
 from riskframe.operators import quality
-from riskframe.operators import renames
+from riskframe.operators import renames, repairs
 from riskframe.operators import scoring
 from riskframe.operators import summaries as summ
 from riskframe.plans import batches, tabs, units
@@ -334,6 +334,26 @@ def duplicate_descriptions(spark: SparkSession, tables: str) -> DataFrame:
     return quality.duplicate_descriptions(read_risks(spark, tables))
 
 
+def repair_labels(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Write risk_data with its labels repaired; every value that was no label, and what it became."""
+    risks = read_risks(spark, tables)
+    storage.write_snapshot(repairs.repair_labels(risks), f"{_out(spark, 'repair_labels', out_dir)}/risk_data")
+    return repairs.label_repairs(risks)
+
+
+def merge_duplicate_risks(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Write risk_data with risks that were entered more than once merged into one; the merged risks."""
+    risks, folder = read_risks(spark, tables), _out(spark, "merge_duplicate_risks", out_dir)
+    merged = storage.write_snapshot(repairs.merged_risks(risks, policy(spark, tables)), f"{folder}/merged")
+    storage.write_snapshot(repairs.replace_merged(risks, merged), f"{folder}/risk_data")
+    return merged
+
+
+def time_to_close_curve(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of risks still open after so many days, per risk type; open risks count as not closed yet."""
+    return summ.time_to_close_curve(read_risks(spark, tables))
+
+
 def approx_distinct_owners(spark: SparkSession, tables: str) -> DataFrame:
     return quality.approx_distinct_owners(read_risks(spark, tables))
 
@@ -486,6 +506,14 @@ def bulk_upload_load(spark: SparkSession, tables: str, out_dir: str | None = Non
     return loaded.select(*RISK_COLUMNS, "seq")
 
 
+def screened_upload_load(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Load uploaded lines that keep the entry form's rules, quarantine the others; every line with its faults."""
+    inputs = [table_path(tables, name) for name in ("risk_data", "risk_upload", "rating_matrix")]
+    root = f"{(out_dir or storage.shared_dir(spark)).rstrip('/')}/screened_upload_load/{_fingerprint(spark, inputs)}"
+    lines = loads.load_screened(spark, read_risks(spark, tables), read_upload(spark, tables), policy(spark, tables), root)
+    return lines.select("seq", "upload_name", "risk_description", "inherent_risk_rating", "residual_risk_rating", "faults")
+
+
 def apply_risk_changes(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """One batch of the change log applied to risk_data; the next snapshot and the refused changes are written."""
     result = batches.apply_risk_changes(

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.labels import RATINGS, opportunity_label
@@ -278,3 +278,18 @@ def trend_wide(long: DataFrame) -> DataFrame:
     if not aggs:
         return long.select("date_last_updated").distinct()
     return long.groupBy("date_last_updated").agg(*aggs).orderBy("date_last_updated")
+
+
+def time_to_close_curve(df: DataFrame) -> DataFrame:
+    """Share of risks still open after so many days, per risk type (Kaplan-Meier estimate).
+
+    One row per ``risk_type`` and ``time_open`` at which a risk of that type closed.  Open risks count as at risk up to
+    their days so far.  Rows are counted by type and day first, so running sums and products go over days, not risks.
+    """
+    usable = df.filter(F.col("risk_type").isNotNull() & F.col("status").isin("Open", "Closed") & (F.col("time_open") >= 0))
+    days = usable.groupBy("risk_type", "time_open").agg(F.count("*").alias("n"), F.count_if(F.col("status") == "Closed").alias("closed"))
+    by_day = Window.partitionBy("risk_type").orderBy("time_open")
+    at_risk = F.sum("n").over(by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    closings = days.withColumn("at_risk", at_risk).filter("closed > 0")
+    still_open = F.product(1 - F.col("closed") / F.col("at_risk")).over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return closings.select("risk_type", "time_open", "at_risk", "closed", still_open.alias("still_open"))
