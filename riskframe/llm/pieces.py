@@ -28,7 +28,10 @@ SPACE = "▁"
 NEVER = float("-inf")
 
 #: Pairs of pieces that one Python worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
+
+#: Room for the words that one task remembers where ids are all that is asked for.
+TASK_ROOM = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -60,6 +63,25 @@ class Vocabulary:
         return cls(pieces, model.piece_to_id("<0x00>"))
 
 
+def split_words(text: str) -> list[str]:
+    """The parts that are encoded one by one, each without the space before it."""
+    text = text.replace(SPACE, " ")
+    if not text:
+        return []
+    parts = text.split(" ")
+    if "" not in parts:
+        return parts
+    # Spaces in a row may merge, so they stay with the word after them.
+    joined, spaces = [], ""
+    for k, part in enumerate(parts):
+        if part or k == len(parts) - 1:
+            joined.append(spaces + part)
+            spaces = ""
+        else:
+            spaces += SPACE
+    return joined
+
+
 class Encoder:
     """Encodes and decodes; remembers words and pairs of pieces it has seen."""
 
@@ -166,26 +188,8 @@ class Encoder:
         ids = self.encode_chunk(SPACE + word)
         return ",".join(map(str, ids)), self.decode(ids)
 
-    def words(self, text: str) -> list[str]:
-        """The parts that are encoded one by one, each without the space before it."""
-        text = text.replace(SPACE, " ")
-        if not text:
-            return []
-        parts = text.split(" ")
-        if "" not in parts:
-            return parts
-        # Spaces in a row may merge, so they stay with the word after them.
-        joined, spaces = [], ""
-        for k, part in enumerate(parts):
-            if part or k == len(parts) - 1:
-                joined.append(spaces + part)
-                spaces = ""
-            else:
-                spaces += SPACE
-        return joined
-
     def encode(self, text: str) -> list[int]:
-        return [i for word in self.words(text) for i in self.encode_chunk(SPACE + word)]
+        return [i for word in split_words(text) for i in self.encode_chunk(SPACE + word)]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, without the space that encoding puts first."""
@@ -225,15 +229,14 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     NULL and empty texts have no ids.  The driver reads the model file; Spark hands the vocabulary to the executors.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(model))
-    own: list[Encoder] = []  # of one task, so that the words it remembers don't stay in memory afterwards
+    own: list[Remembered] = []  # ids by word, of one task, so that they don't stay in memory afterwards
 
     def scan(batch, texts):
         if not own:
-            own.append(Encoder(shared.value))
-        encoder = own[0]
-        known, rows = encoder.known, []
-        for text in batch.column("text").to_pylist():
-            rows.append(",".join([known[word][0] for word in encoder.words(text or "")]))
+            encoder = Encoder(shared.value)
+            own.append(Remembered(lambda word: ",".join(map(str, encoder.encode_chunk(SPACE + word))), TASK_ROOM))
+        known = own[0]
+        rows = [",".join([known[word] for word in split_words(text or "")]) for text in batch.column("text").to_pylist()]
         counts = [row.count(",") + 1 if row else 0 for row in rows]
         ids = np.fromstring(",".join(filter(None, rows)), dtype=np.int32, sep=",")
         offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
@@ -251,7 +254,7 @@ def piece_report(spark: SparkSession, tables: str, model: str | None = None) ->
         encoder = _worker_encoder(shared)
         known, counts, ids, decoded = encoder.known, [], [], []
         for text in batch.column("text").to_pylist():
-            found = [known[word] for word in encoder.words(text or "")]
+            found = [known[word] for word in split_words(text or "")]
             joined = ",".join([x for x, _ in found])
             counts.append(joined.count(",") + 1 if joined else 0)
             ids.append(hashlib.sha256(joined.encode()).hexdigest())

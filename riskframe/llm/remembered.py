@@ -13,10 +13,10 @@ LONGEST = 64
 
 
 class Remembered(dict):
-    """``self[word]`` is ``function(word)``.  Starts afresh when its room is used up, so it stays near 200 MB."""
+    """``self[word]`` is ``function(word)``.  Starts afresh when its room is used up, so by default it stays near 200 MB."""
 
-    def __init__(self, function: Callable[[str], Any]):
-        self.function, self.room = function, ROOM
+    def __init__(self, function: Callable[[str], Any], room: int = ROOM):
+        self.function, self.size, self.room = function, room, room
 
     def __missing__(self, word: str) -> Any:
         value = self.function(word)
@@ -24,6 +24,6 @@ class Remembered(dict):
             self.room -= len(word) + OVERHEAD
             if self.room < 0:
                 self.clear()
-                self.room = ROOM
+                self.room = self.size
             self[word] = value
         return value

@@ -3,12 +3,29 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.sources.storage import ensure_checkpoint_dir
 
 
+#: Setting for the size of the batches that Spark sends to Python, and a size that suits long texts.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send texts to Python in small batches meanwhile: by default each task holds several copies of up to 64 MB."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 class Stages:
     """Writes steps as Parquet and reads them back, so a lost executor costs no more than one step.
 
@@ -24,7 +41,8 @@ class Stages:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         path = f"{self.root}/{name}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(path)
+        with small_batches(self.spark):
+            rows.write.parquet(path)
         self.remove(name)
         self.written[name] = path
         return self.spark.read.schema(rows.schema).parquet(path)
