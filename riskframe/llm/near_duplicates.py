@@ -133,14 +133,17 @@ def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "registers_a", "registers_b").mapInArrow(run, "a long, b long")
 
 
-def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """doc_id and text of the documents whose id stands in ``ids`` (doc_id), and of a few others."""
-    return docs.select("doc_id", "text").filter(possibly("doc_id", membership(ids, "doc_id")))
+def _texts(docs: DataFrame, ids: DataFrame, stages: Stages) -> DataFrame:
+    """doc_id and text of the documents whose id stands in ``ids`` (doc_id), and of a few others.
+
+    They are written, so that what compares them doesn't run beside this filter with Python workers of its own.
+    """
+    return stages.write("texts", docs.select("doc_id", "text").filter(possibly("doc_id", membership(ids, "doc_id"))))
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, min_percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, docs: DataFrame, min_percent: int, stages: Stages) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full sets are similar enough."""
-    texts = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    texts = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), stages)
 
     def run(batches):
         for part, texts_a in slices(batches, "text_a"):
@@ -192,7 +195,7 @@ def common_shingles(sets: np.ndarray, n: int) -> np.ndarray:
     return common
 
 
-def _links_in_blocks(cells: DataFrame, docs: DataFrame, min_percent: int) -> DataFrame:
+def _links_in_blocks(cells: DataFrame, docs: DataFrame, min_percent: int, stages: Stages) -> DataFrame:
     """Links (a, b) between members of a cell that join different roots, no more than it takes to join them."""
 
     def run(table: pa.Table) -> pa.Table:
@@ -217,7 +220,7 @@ def _links_in_blocks(cells: DataFrame, docs: DataFrame, min_percent: int) -> Dat
                 links.append((ids[i], ids[j]))
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    texts = _texts(docs, cells.select(F.col("rep").alias("doc_id"))).withColumnRenamed("doc_id", "rep")
+    texts = _texts(docs, cells.select(F.col("rep").alias("doc_id")), stages).withColumnRenamed("doc_id", "rep")
     return cells.join(texts, "rep").groupBy("hub", "cell").applyInArrow(run, "a long, b long")
 
 
@@ -247,14 +250,14 @@ def group_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
     hubs = waiting.groupBy("band").agg(F.min("rep").alias("hub"))
     members = stages.write("members", waiting.join(hubs, "band").select("hub", "rep").distinct())
     pairs = members.filter("rep <> hub").select(F.col("hub").alias("a"), F.col("rep").alias("b"))
-    links = stages.write("links", _linked(stages.write("likely", _likely(pairs, sets)), docs, min_percent))
+    links = stages.write("links", _linked(stages.write("likely", _likely(pairs, sets)), docs, min_percent, stages))
     roots = components(links, stages).withColumnRenamed("node", "rep")
     rooted = members.join(roots, "rep", "left").select("hub", "rep", F.coalesce("root", "rep").alias("root"))
     apart = stages.write("apart", _blocks(stages.write("rooted", rooted)))
-    links = stages.write("links", links.unionByName(_links_in_blocks(apart, docs, min_percent)))
+    links = stages.write("links", links.unionByName(_links_in_blocks(apart, docs, min_percent, stages)))
     roots = components(links, stages).withColumnRenamed("node", "rep")
     grouped = sketches.join(sets.select("set_a", "set_b", "rep"), ["set_a", "set_b"], "left").join(roots, "rep", "left")
-    stages.remove("waiting", "members", "likely", "links", "rooted", "apart")
+    stages.remove("waiting", "members", "likely", "texts", "links", "rooted", "apart")
     component = F.coalesce("root", "rep", "doc_id")
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
