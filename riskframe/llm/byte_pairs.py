@@ -31,7 +31,7 @@ from riskframe.llm.remembered import Remembered
 from riskframe.llm.texts import map_texts
 
 #: Unicode white space.
-SPACES = "\t-\r \x85\xa0  -     　"
+SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 #: Arcs that one Python worker keeps in its table.
 ARCS = 1_000_000
