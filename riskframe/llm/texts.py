@@ -190,6 +190,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             part = batch.slice(low, high - low)
             yield part, Texts.of(part.column(index))
             low = high
+        # Arrow keeps freed memory for itself, and Spark keeps this process for later tasks.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(
