@@ -26,7 +26,7 @@ from riskframe.operators import filters as flt
 from riskframe.operators import heatmap as hm
 from riskframe.operators import kpis
 from riskframe.operators import ordering as order
-from riskframe.operators import quality
+from riskframe.operators import lookalikes, quality
 from riskframe.operators import renames, repairs
 from riskframe.operators import scoring
 from riskframe.operators import summaries as summ
@@ -46,7 +46,7 @@ from riskframe.sources.tables import (
     read_upload,
     table_path,
 )
-from riskframe.streaming import change_log
+from riskframe.streaming import change_log, reminders
 
 REPORT_DAY = _dt.date(2025, 6, 30)
 EXAMPLE_UNIT = "Quality Assurance"
@@ -334,6 +334,16 @@ def duplicate_descriptions(spark: SparkSession, tables: str) -> DataFrame:
     return quality.duplicate_descriptions(read_risks(spark, tables))
 
 
+def description_lookalikes(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of descriptions one or two typing mistakes apart, which the insert check takes for different risks."""
+    return lookalikes.lookalikes(read_risks(spark, tables))
+
+
+def lost_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Logged updates and deletes of risks that never existed, each with the description it most likely meant."""
+    return lookalikes.lost_changes(read_risks(spark, tables), read_changes(spark, tables))
+
+
 def repair_labels(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Write risk_data with its labels repaired; every value that was no label, and what it became."""
     risks = read_risks(spark, tables)
@@ -605,3 +615,8 @@ def stream_risk_changes(spark: SparkSession, tables: str, out_dir: str | None =
     )
 
 
+def stream_review_reminders(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """One reminder for each risk that was entered or edited and then left alone for the review period."""
+    return reminders.run_review_reminders(
+        spark, table_path(tables, "risk_changes"), _out(spark, "stream_review_reminders", out_dir)
+    )

@@ -56,12 +56,11 @@ def register_alerts(stream: DataFrame, policy: Policy) -> DataFrame:
     """Inserts and updates of risk_data whose entered levels rate above the type's appetite.
 
     The residual rating comes from the scoring matrix and the ceiling from the
-    appetite table, both small static tables broadcast to each micro-batch (the appetite
-    table only when its size check passed).
+    appetite table.  Changes of other kinds are left out first, so no state is kept for them.
     """
-    cand = stream.dropDuplicates(["seq"]).filter(
+    cand = stream.filter(
         (F.col("target_table") == F.lit("risk_data")) & F.col("action").isin("insert", "update")
-    )
+    ).dropDuplicates(["seq"])
     rated = policy.rating_of(cand, F.col("residual_risk_probability"), F.col("residual_risk_impact"), "residual_rating")
     app = policy.appetite.select(F.col("risk_type").alias("__type"), "ceiling", "ceiling_rank")
     joined = rated.join(app, rated["risk_type"] == app["__type"], "left")
