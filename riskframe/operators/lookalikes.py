@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.text import UNICODE_WHITE_SPACE, strip_unicode_space, trim_spaces
+from riskframe.functions.text import trim_spaces
 
 #: Edits apart that texts may be at most; an edit inserts, deletes or replaces one character.
 MOST_EDITS = 2
@@ -26,14 +26,22 @@ MOVES = [
 
 def plain_text(column: str) -> Column:
     """Lower-case text without white space around it and with single spaces inside."""
-    return F.lower(F.regexp_replace(strip_unicode_space(column), f"[{UNICODE_WHITE_SPACE}]+", " "))
+    return F.lower(F.trim(F.regexp_replace(column, r"(?U)\s+", " ")))
 
 
-def _piece(text: str, length: Column, number: int, moved: int = 0) -> Column:
-    """Piece ``number`` of a text of that length, looked for in ``text``, where it stands ``moved`` characters later."""
+def _with_pieces(texts: DataFrame, moves: list[tuple[int, int]]) -> DataFrame:
+    """``texts`` with their digits and, in rows of their own, hashes of pieces (``piece``).
+
+    Each is a piece of a text that is ``longer`` characters shorter, where it stands if it has ``moved``.
+    """
+    places = F.array(*(F.struct(*map(F.lit, (longer, moved, k))) for longer, moved in moves for k in range(PIECES)))
+    # Digits are found before rows are repeated, once for each text.
+    numbered = texts.withColumn("digits", F.regexp_replace("plain", r"[^\p{Nd}]+", ""))
+    placed = numbered.select("plain", "digits", F.explode(places).alias("at"))
+    length, number = F.length("plain") - F.col("at.col1"), F.col("at.col3")
     start, end = F.floor(length * number / PIECES), F.floor(length * (number + 1) / PIECES)
-    found = F.substring(F.col(text), (start + moved + 1).cast("int"), (end - start).cast("int"))
-    return F.struct(length.alias("length"), F.lit(number).alias("number"), found.alias("piece"))
+    piece = F.substring(F.col("plain"), (start + F.col("at.col2") + 1).cast("int"), (end - start).cast("int"))
+    return placed.select("plain", "digits", F.xxhash64("digits", length, number, piece).alias("piece"))
 
 
 def close_texts(texts: DataFrame, others: DataFrame) -> DataFrame:
@@ -41,15 +49,10 @@ def close_texts(texts: DataFrame, others: DataFrame) -> DataFrame:
 
     Both inputs have one column ``plain``, without repeated values.  Texts with other digits number other things.
     """
-    digits = F.regexp_replace("plain", r"[^\p{Nd}]+", "").alias("digits")
-    length = F.length("plain")
-    cut = others.select(
-        F.col("plain").alias("other"), digits, F.explode(F.array(*(_piece("plain", length, k) for k in range(PIECES)))).alias("shared")
-    )
-    looked_for = [_piece("plain", length - longer, k, moved) for longer, moved in MOVES for k in range(PIECES)]
-    wanted = texts.select("plain", digits, F.explode(F.array_distinct(F.array(*looked_for))).alias("shared"))
+    known = _with_pieces(others, [(0, 0)]).toDF("other", "same", "piece")
     edits = F.levenshtein("plain", "other", MOST_EDITS)
-    return wanted.join(cut, ["digits", "shared"]).select("plain", "other", edits.alias("edits")).filter("edits >= 0").distinct()
+    close = _with_pieces(texts, MOVES).join(known, "piece").filter("digits = same").select("plain", "other", edits.alias("edits"))
+    return close.filter("edits >= 0").distinct()
 
 
 def lookalikes(risks: DataFrame) -> DataFrame:
