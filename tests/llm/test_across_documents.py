@@ -38,6 +38,20 @@ def test_leaks_with_replaced_words(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_a_shared_prompt_is_one_row_for_each_document(spark):
+    """Items with a prompt in common don't multiply the documents that hold it; real leaks keep their own row."""
+    def own(name, n):
+        return " ".join(f"{name}w{k}" for k in range(n))
+
+    prompt, n = prose(70, 16), 60
+    items = spark.createDataFrame([(k, f"{prompt} {own(f'item{k}', 20)}") for k in range(n)], "item_id long, text string")
+    texts = [f"{own(f'before{k}', 30)} {prompt} {own(f'after{k}', 30)}" for k in range(n)] + [f"{own('before', 30)} {prompt} {own('item7', 20)}"]
+    found = decontamination.find_leaks(documents(spark, texts), items).collect()
+    shared = {(r["doc_id"], r["item_id"], r["n_items"]) for r in found if r["n_items"] > 1}
+    assert shared == {(k, 0, n) for k in range(n)} | {(n, 0, n - 1)}
+    assert [(r["doc_id"], r["item_id"], r["n_found"], r["first_word"]) for r in found if r["n_items"] == 1] == [(n, 7, 36, 30)]
+
+
 def test_leaks_of_parts_and_with_inserted_words(spark):
     item, long, loop = prose(1, 30).split(), prose(2, 1000).split(), "one two three four " * 10
     benchmark = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(long)), (2, loop)], "item_id long, text string")
