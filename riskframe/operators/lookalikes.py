@@ -3,6 +3,9 @@
 Descriptions serve as keys, and people retype them.  Two texts that are at most two edits apart have a piece in
 common: if one is cut into three, one piece is untouched, and stands in the other at nearly the same place.  Texts
 are joined on such pieces, on their lengths and on their digits, so each meets few others, and only those are compared.
+
+Spark guesses the size of a table from its compressed files and would send all descriptions, and pieces of them, to
+every machine by way of the driver.  These joins therefore ask for a sorted merge, which holds a few rows at a time.
 """
 
 from __future__ import annotations
@@ -29,6 +32,11 @@ def plain_text(column: str) -> Column:
     return F.lower(F.trim(F.regexp_replace(column, r"(?U)\s+", " ")))
 
 
+def digits_of(column: str) -> Column:
+    """The digits of a text, in order."""
+    return F.regexp_replace(column, r"[^\p{Nd}]+", "")
+
+
 def _with_pieces(texts: DataFrame, moves: list[tuple[int, int]]) -> DataFrame:
     """``texts`` with their digits and, in rows of their own, hashes of pieces (``piece``).
 
@@ -36,7 +44,7 @@ def _with_pieces(texts: DataFrame, moves: list[tuple[int, int]]) -> DataFrame:
     """
     places = F.array(*(F.struct(*map(F.lit, (longer, moved, k))) for longer, moved in moves for k in range(PIECES)))
     # Digits are found before rows are repeated, once for each text.
-    numbered = texts.withColumn("digits", F.regexp_replace("plain", r"[^\p{Nd}]+", ""))
+    numbered = texts.withColumn("digits", digits_of("plain"))
     placed = numbered.select("plain", "digits", F.explode(places).alias("at"))
     length, number = F.length("plain") - F.col("at.col1"), F.col("at.col3")
     start, end = F.floor(length * number / PIECES), F.floor(length * (number + 1) / PIECES)
@@ -49,7 +57,7 @@ def close_texts(texts: DataFrame, others: DataFrame) -> DataFrame:
 
     Both inputs have one column ``plain``, without repeated values.  Texts with other digits number other things.
     """
-    known = _with_pieces(others, [(0, 0)]).toDF("other", "same", "piece")
+    known = _with_pieces(others, [(0, 0)]).toDF("other", "same", "piece").hint("merge")
     edits = F.levenshtein("plain", "other", MOST_EDITS)
     close = _with_pieces(texts, MOVES).join(known, "piece").filter("digits = same").select("plain", "other", edits.alias("edits"))
     return close.filter("edits >= 0").distinct()
@@ -65,12 +73,15 @@ def lookalikes(risks: DataFrame) -> DataFrame:
         .groupBy(plain_text("risk_description").alias("plain"))
         .agg(F.min("risk_description").alias("description"), F.count(F.lit(1)).alias("n"))
     )
-    plain = names.select("plain")
+    # Most texts are the only one with their digits: no other can be close, and they are left before any are cut.
+    numbered = names.select("plain", digits_of("plain").alias("digits"))
+    shared = numbered.groupBy("digits").agg(F.count("*").alias("texts")).filter("texts > 1")
+    plain = numbered.join(shared.hint("merge"), "digits", "left_semi").select("plain")
     return (
         close_texts(plain, plain)
         .filter("plain < other")
-        .join(names, "plain")
-        .join(names.toDF("other", "similar_description", "n_similar"), "other")
+        .join(names.hint("merge"), "plain")
+        .join(names.toDF("other", "similar_description", "n_similar").hint("merge"), "other")
         .select("description", "similar_description", "edits", "n", "n_similar")
     )
 

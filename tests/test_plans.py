@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+
+import pytest
 
 from riskframe import jobs
 from riskframe.operators import appetite, scoring, summaries
@@ -80,3 +83,9 @@ def test_heat_map_cells_are_named_by_their_oldest_risk(spark, small_tables):
         df = spark.createDataFrame([(i, day, "Low", "High", rating, None, "Low", "Low") for i, day, rating in rows], schema)
         cells = [r for r in heatmap.heat_maps(df, policy).collect() if r["n"]]
         assert [(r["stage"], r["probability"], r["impact"], r["n"], r["rating"]) for r in cells] == [("inherent", 2, 4, len(rows), oldest)]
+
+
+@pytest.mark.parametrize("name", ["description_lookalikes"])
+def test_tables_that_grow_are_not_sent_whole_to_every_machine(spark, small_tables, name):
+    keys = re.findall(r"BroadcastHashJoin \[(\w+)", _plan(getattr(jobs, name)(spark, small_tables)))
+    assert set(keys) <= {"risk_type", "rating"}  # small by nature
