@@ -107,13 +107,13 @@ def lost_changes(risks: DataFrame, changes: DataFrame) -> DataFrame:
     lost = (
         changes.filter((F.col("target_table") == "risk_data") & F.col("action").isin("update", "delete"))
         .dropDuplicates(["seq"])
-        .join(reachable, ["action", "target_key"], "left_anti")
+        .join(reachable.hint("merge"), ["action", "target_key"], "left_anti")
         .select("seq", "submitted_at", "actor", "action", "target_key", plain_text("target_key").alias("plain"))
     )
     by_text = names.groupBy(plain_text("name").alias("plain")).agg(F.min("name").alias("name"))
     close = close_texts(lost.select("plain").filter("plain IS NOT NULL").distinct(), by_text.select("plain"))
     best = (
-        close.join(by_text.withColumnRenamed("plain", "other"), "other")
+        close.join(by_text.withColumnRenamed("plain", "other").hint("merge"), "other")
         .groupBy("plain")
         .agg(F.min(F.struct("edits", "name")).alias("best"))
     )
