@@ -29,6 +29,7 @@ def carry(rows: DataFrame, key: str, at: str, order: Sequence[str], columns: Seq
     )
     carried = last.select("__key", "__day", *(F.last(f"__{c}.__value", ignorenulls=True).over(other_days).alias(f"__{c}") for c in columns))
     inside = tagged.withColumns({c: F.last(c, ignorenulls=True).over(within) for c in columns})
-    return inside.join(carried, ["__key", "__day"]).select(
+    # A merge holds a few rows at a time; Spark may take the names of a long log for a small table to send around.
+    return inside.join(carried.hint("merge"), ["__key", "__day"]).select(
         *(F.coalesce(c, f"__{c}").alias(c) if c in columns else F.col(c) for c in rows.columns)
     )

@@ -8,6 +8,9 @@ made from each other, so a description that is changed thousands of times takes
 
 Whether an insert adds a risk depends on whether its description is in use.  It is, from the first risk that arrived
 under that description since it was last vacated; which updates carry any risk along is found over the same links.
+
+Risks and logged values are joined by a sorted merge: Spark guesses their size from compressed files, and would send
+tables many times larger than that to every machine by way of the driver.
 """
 
 from __future__ import annotations
@@ -60,7 +63,7 @@ def _first_changes(risks: DataFrame, changes: DataFrame) -> DataFrame:
     deletes = named.filter("action = 'delete'").select(F.col("target_key").alias("trimmed"), F.col("first").alias("delete"))
     inserted = changes.filter("action = 'insert'").select(F.col("risk_description").alias("name"), F.lit(True).alias("inserted")).distinct()
     rows = risks.select("id", F.col("risk_description").alias("name"), trim_spaces("risk_description").alias("trimmed"))
-    rows = rows.join(updates, "name", "left").join(deletes, "trimmed", "left").join(inserted, "name", "left")
+    rows = rows.join(updates.hint("merge"), "name", "left").join(inserted.hint("merge"), "name", "left").join(deletes.hint("merge"), "trimmed", "left")
     touched = rows.filter(F.coalesce("update", "delete").isNotNull() | F.col("inserted"))
     return touched.select("id", "name", F.least("update", "delete")["seq"].alias("next"))
 
@@ -95,7 +98,7 @@ def risk_histories(risks: DataFrame, changes: DataFrame, accounts: DataFrame, po
     log = policy.with_ratings(allowed.filter(usable)).transform(materialize)
 
     arriving = log.filter("action <> 'delete'").select("seq", "submitted_at", F.col("risk_description").alias("name"), "action")
-    nexts = _next_changes(arriving.drop("action"), log).join(arriving.select("seq", "action"), "seq").transform(materialize)
+    nexts = _next_changes(arriving.drop("action"), log).join(arriving.select("seq", "action").hint("merge"), "seq").transform(materialize)
     given = _first_changes(risks, log).transform(materialize)
     links = list(_doubled(nexts.filter("name IS NOT NULL AND next IS NOT NULL").select(F.col("seq").alias("a"), F.col("next").alias("b"))))
 
@@ -114,12 +117,12 @@ def risk_histories(risks: DataFrame, changes: DataFrame, accounts: DataFrame, po
     first_steps = first_steps.unionByName(added.select((highest + F.col("seq")).alias("id"), F.col("seq").alias("start"))).transform(materialize)
     starts = first_steps.select("start").distinct()
     paths = _reached(links, starts.select("start", F.col("start").alias("seq")))
-    return Histories(first_steps.join(paths, "start").select("id", "seq"), log)
+    return Histories(first_steps.join(paths.hint("merge"), "start").select("id", "seq"), log)
 
 
 def _timed_steps(histories: Histories, *columns: Column | str) -> DataFrame:
     """The steps of each risk with the time and action of each change and some of its values."""
-    return histories.steps.join(histories.changes.select("seq", "submitted_at", "action", *columns), "seq")
+    return histories.steps.join(histories.changes.select("seq", "submitted_at", "action", *columns).hint("merge"), "seq")
 
 
 def _by_time(key: str = "id"):
@@ -157,7 +160,7 @@ def audit_trail(risks: DataFrame, histories: Histories) -> DataFrame:
     entered = F.when(F.col("action") != "delete", text(changed)).alias("entered")
     steps = _timed_steps(histories, "actor", entered).withColumn("earlier", F.lag("entered").over(_by_time()))
     first = risks.select("id", text(changed).alias("given"), text(kept).alias("kept"))
-    steps = steps.join(first, "id", "left")
+    steps = steps.join(first.hint("merge"), "id", "left")
     no_kept = F.array(*[F.lit(None).cast("string")] * len(kept))
     kept_now = F.coalesce("kept", no_kept)
     before = F.when(F.col("action") == "insert", nothing).otherwise(F.concat(F.coalesce("earlier", "given"), kept_now))
@@ -181,7 +184,7 @@ def monthly_movements(risks: DataFrame, changes: DataFrame, histories: Histories
     ends = _timed_steps(histories, "residual_risk_rating").groupBy("id", month).agg(end).select("id", "month", "end.exists", "end.rating")
     given = risks.select("id", F.lit(True).alias("given"), F.col("residual_risk_rating").alias("given_rating"))
     months = Window.partitionBy("id").orderBy("month")
-    moves = ends.join(given, "id", "left").select(
+    moves = ends.join(given.hint("merge"), "id", "left").select(
         "month", "exists", F.when(F.col("exists"), F.col("rating")).alias("rating"),
         F.coalesce(F.lag("exists").over(months), "given", F.lit(False)).alias("existed"),
         F.when(F.lag("exists").over(months).isNull(), F.col("given_rating")).otherwise(F.lag("rating").over(months)).alias("was"),
