@@ -9,8 +9,8 @@ with ``min``/``max`` over ``(seq, ...)`` structs in a grouped aggregate.  Those
 combine map-side, so a hot key that receives a large share of all changes is
 reduced in every task before the shuffle rather than sorted in one window
 partition.  The snapshot side of a join is never collected or broadcast by the
-library: Spark's adaptive execution picks the strategy from runtime sizes and
-splits skewed partitions.
+library.  Deletes and updates of risks are merged with the snapshot in order of
+descriptions, so rows move once and as much for a short log as for a long one.
 """
 
 from __future__ import annotations
@@ -133,14 +133,22 @@ def delete_risks(risks: DataFrame, changes: DataFrame) -> DataFrame:
     """risk_data without rows whose space-trimmed description equals a logged delete key.
 
     Only the stored side is trimmed (U+0020 only): a padded key removes nothing.
+
+    Spaced descriptions are looked up first, without their other columns.  Whole rows are then joined on the
+    description as it stands, so an update that follows finds them dealt out already and moves them no second time.
     """
     keys = (
         changes_for(changes, "risk_data", "delete")
-        .filter(F.col("target_key").isNotNull())
+        .filter(F.col("target_key") == trim_spaces("target_key"))
         .select(F.col("target_key").alias("__key"))
         .distinct()
     )
-    return risks.join(keys, trim_spaces(risks["risk_description"]) == keys["__key"], "left_anti")
+    stored = risks.select(F.col("risk_description").alias("__stored"))
+    spaced = stored.filter(F.col("__stored") != trim_spaces("__stored")).join(
+        keys.hint("merge"), trim_spaces("__stored") == F.col("__key"), "left_semi"
+    ).distinct()
+    gone = keys.union(spaced).distinct().hint("merge")
+    return risks.join(gone, F.col("risk_description") == F.col("__key"), "left_anti")
 
 
 # Register columns a patch may set: everything entered except the key itself.

@@ -85,7 +85,7 @@ def test_heat_map_cells_are_named_by_their_oldest_risk(spark, small_tables):
         assert [(r["stage"], r["probability"], r["impact"], r["n"], r["rating"]) for r in cells] == [("inherent", 2, 4, len(rows), oldest)]
 
 
-@pytest.mark.parametrize("name", ["description_lookalikes", "lost_changes", "risk_audit_trail", "register_history", "monthly_risk_movements"])
+@pytest.mark.parametrize("name", ["description_lookalikes", "lost_changes", "risk_audit_trail", "register_history", "monthly_risk_movements", "delete_risks"])
 def test_tables_that_grow_are_not_sent_whole_to_every_machine(spark, small_tables, name):
     keys = re.findall(r"BroadcastHashJoin \[(\w+)", _plan(getattr(jobs, name)(spark, small_tables)))
     assert set(keys) <= {"risk_type", "rating"}  # small by nature
