@@ -120,7 +120,7 @@ def update_risks(risks: DataFrame, changes: DataFrame, policy: Policy) -> DataFr
     right = rated.select(
         F.col("target_key").alias("__key"), *[F.col(c).alias(f"__new_{c}") for c in new_cols]
     )
-    joined = risks.join(right, risks["risk_description"] == right["__key"], "left")
+    joined = risks.join(right.hint("merge"), risks["risk_description"] == right["__key"], "left")
     matched = F.col("__key").isNotNull()
     out = [
         F.when(matched, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) if c in new_cols else F.col(c)

@@ -8,8 +8,8 @@ import re
 import pytest
 
 from riskframe import jobs
-from riskframe.operators import appetite, scoring, summaries
-from riskframe.sources.tables import read_risks
+from riskframe.operators import appetite, changes, scoring, summaries
+from riskframe.sources.tables import read_changes, read_risks
 
 
 def _plan(df) -> str:
@@ -89,3 +89,12 @@ def test_heat_map_cells_are_named_by_their_oldest_risk(spark, small_tables):
 def test_tables_that_grow_are_not_sent_whole_to_every_machine(spark, small_tables, name):
     keys = re.findall(r"BroadcastHashJoin \[(\w+)", _plan(getattr(jobs, name)(spark, small_tables)))
     assert set(keys) <= {"risk_type", "rating"}  # small by nature
+
+
+def test_updates_after_deletes_move_no_risk_again(spark, small_tables):
+    risks, log, policy = read_risks(spark, small_tables), read_changes(spark, small_tables), jobs.policy(spark, small_tables)
+    kept = changes.delete_risks(risks, log)
+    deletes, updates, both = (
+        _plan(df).count("Exchange hashpartitioning") for df in (kept, changes.update_risks(risks, log, policy), changes.update_risks(kept, log, policy))
+    )
+    assert both == deletes + updates - 1
