@@ -31,6 +31,8 @@ from riskframe.sources.storage import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STORED = "stored"
+#: Outcomes that are sent back to Spark together.
+BATCH_ROWS = 10_000
 _OUTCOME = pa.schema([("name", pa.string()), ("born", pa.int64()), ("last", pa.int64()), ("gone", pa.bool_())])
 
 
@@ -78,19 +80,26 @@ class _Risks:
 
 
 def _follow(batches):
-    """Outcome of every group of names in a partition that is sorted by group and order of change."""
-    group, risks = None, _Risks()
+    """Outcome of every group of names in a partition that is sorted by group and order of change.
+
+    Most groups are a name or two, so many go out in one batch.
+    """
+    group, risks, found = None, _Risks(), []
 
     def table():
-        columns = list(zip(*risks.outcome())) or [[]] * 4
+        columns = list(zip(*found)) or [[]] * 4
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _OUTCOME)], schema=_OUTCOME)
 
     for batch in batches:
         for comp, *change in zip(*(batch.column(c).to_pylist() for c in ("comp", "action", "name", "new_name", "seq"))):
             if comp != group:
-                yield table()
+                found.extend(risks.outcome())
+                if len(found) >= BATCH_ROWS:
+                    yield table()
+                    found.clear()
                 group, risks = comp, _Risks()
             risks.apply(*change)
+    found.extend(risks.outcome())
     yield table()
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from riskframe import jobs
 from riskframe.operators import filters, summaries
+from riskframe.plans.in_order import STORED, _follow
 from riskframe.sources.tables import table_path
 from riskframe.streaming import change_log
 
@@ -47,3 +49,11 @@ def test_streams_start_again_after_a_half_written_batch(spark, small_tables, tmp
     assert change_log.run_change_counts(spark, log, counts).agg(F.sum("n")).first()[0] > 0
     expected = jobs.apply_risk_changes(spark, small_tables)
     assert change_log.run_risk_changes(spark, log, risks, accounts, policy, table).count() == expected.count()
+
+
+def test_outcomes_of_small_groups_go_out_together():
+    names = [f"risk {k:04d}" for k in range(3000)]
+    rows = [{"comp": n, "action": a, "name": n, "new_name": None, "seq": k} for n in names for k, a in enumerate((STORED, "delete"))]
+    sent = list(_follow([pa.RecordBatch.from_pylist(rows[:2001]), pa.RecordBatch.from_pylist(rows[2001:])]))
+    assert [r for batch in sent for r in batch.to_pylist()] == [{"name": n, "born": None, "last": None, "gone": True} for n in names]
+    assert len(sent) == 1
