@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,19 +13,23 @@ from riskframe.llm import pitman_yor
 from riskframe.llm.documents import fold, read
 from riskframe.llm.pitman_yor import ORDER, ByteModel, shorten
 from riskframe.llm.stages import Stages
-from riskframe.llm.texts import BASE, NON_SPACE, Lookup, Texts, map_texts
+from riskframe.llm.texts import BASE, NON_SPACE, Lookup, Texts, map_texts, slices
 
 #: Contexts of this many bytes and more are seated in tasks, dealt out by their last bytes.  Shorter ones have at most
 #: 2**24 keys for any corpus, and far fewer in real text.
 SPLIT = 3
 #: Keys that a task seats at a time, if the contexts that belong together are not more.
 KEYS_AT_ONCE = 1 << 17
+#: Different keys that a task counts in memory before it passes their counts on.
+COUNTED_AT_ONCE = 1 << 20
 #: Chances of keys of this share or more, five million at most, are sent to all executors; the others' are joined.
 MIN_KEY_SHARE = 2e-7
 #: Words of this share or more, a million at most, are sent to all executors; the others' counts are joined.
 MIN_WORD_SHARE = 1e-6
 
 END = 0x00
+#: What the byte model reads for each byte of a text.
+READ_AS = bytes(byte if NON_SPACE[byte] else 0x20 for byte in bytes(range(256)).lower())
 
 
 def _keys(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -33,16 +37,19 @@ def _keys(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
     A-Z are in lower case, white space reads as a space, and spaces stand before every text.
     """
-    n = len(texts)
-    room = ORDER + 1
+    n, room = len(texts), ORDER + 1
     data = np.full(len(texts.data) + n * room, 0x20, dtype=np.uint8)
-    lower = texts.lower().data
-    place = np.arange(len(lower)) + np.repeat(np.arange(n) * room + ORDER, np.diff(texts.offsets))
-    data[place] = np.where(NON_SPACE[lower], lower, 0x20)
-    data[texts.offsets[1:] + np.arange(n) * room + ORDER] = END
+    ends = texts.offsets[1:] + np.arange(n) * room + ORDER
+    own = np.ones(len(data), dtype=bool)
+    own[ends] = False
+    for k in range(ORDER):
+        own[texts.offsets[:-1] + np.arange(n) * room + k] = False
+    data[own] = np.frombuffer(texts.data.tobytes().translate(READ_AS), np.uint8)
+    data[ends] = END
+    pairs = data[:-1].astype(np.uint16) << np.uint16(8) | data[1:]
     key = np.zeros(max(0, len(data) - ORDER), dtype=np.uint64)
-    for k in range(ORDER + 1):
-        key = (key << np.uint64(8)) | data[k : k + len(key)]
+    for k in range(0, room, 2):
+        key = (key << np.uint64(16)) | pairs[k : k + len(key)]
     inside = np.ones(len(key), dtype=bool)
     for k in range(1, room):
         across = texts.offsets[1:] + np.arange(n) * room + k
@@ -50,6 +57,45 @@ def _keys(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return key[inside], texts.offsets + np.arange(n + 1)
 
 
+def _add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Every different key once, with the sum of its counts."""
+    key, count = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(key)
+    key, count = key[order], count[order]
+    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    return key[first], np.add.reduceat(count, first)
+
+
+def count_keys(texts: DataFrame, find: Callable[[Texts], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Every key that ``find`` sees in the texts, and how often (n) it is in those with ``learned``.
+
+    ``find`` returns the keys of some texts and how many each text has.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, size = [], [], 0
+        for batch, part in slices(batches):
+            found, sizes = find(part)
+            learned = np.repeat(batch.column("learned").to_numpy(zero_copy_only=False), sizes)
+            for some, weight in ((found[learned], 1), (found[~learned], 0)):
+                key, times = np.unique(some, return_counts=True)
+                keys.append(key)
+                counts.append(times * weight)
+                size += len(key)
+            if size >= COUNTED_AT_ONCE:
+                key, count = _add_up(keys, counts)
+                keys, counts, size = [key], [count], len(key)
+                if 2 * size >= COUNTED_AT_ONCE:
+                    yield pa.RecordBatch.from_pydict({"key": key.astype(np.int64), "n": count})
+                    keys, counts, size = [], [], 0
+        if size:
+            key, count = _add_up(keys, counts)
+            yield pa.RecordBatch.from_pydict({"key": key.astype(np.int64), "n": count})
+
+    counted = texts.select("text", "learned").mapInArrow(run, "key long, n long")
+    return counted.groupBy("key").agg(F.sum("n").alias("n"))
+
+
 def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Keys and their counts, cut only between different ends of contexts, by which the rows are sorted."""
     keys, counts, size, enough = [], [], 0, KEYS_AT_ONCE
@@ -69,22 +115,17 @@ def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, n
         yield np.concatenate(keys), np.concatenate(counts)
 
 
-def byte_chances(docs: DataFrame, training: DataFrame, stages: Stages) -> DataFrame:
-    """Every byte of ``docs`` and ``training`` with the bytes before it (key), its count in training (n) and its chance.
+def byte_chances(texts: DataFrame, stages: Stages) -> DataFrame:
+    """Every byte of ``texts`` with the bytes before it (key), its count in those learned (n) and its chance.
 
-    All of ``training`` is learned.  The driver only gets keys of contexts shorter than ``SPLIT``.
+    All texts with ``learned`` are learned.  The driver only gets keys of contexts shorter than ``SPLIT``.
     """
 
-    def count(learn: bool):
-        def run(batch, texts):
-            key, times = np.unique(_keys(texts)[0], return_counts=True)
-            return {"key": key.astype(np.int64), "n": times * learn}
+    def find(part: Texts) -> tuple[np.ndarray, np.ndarray]:
+        keys, first = _keys(part)
+        return keys, np.diff(first)
 
-        return run
-
-    schema = "key long; n long"
-    both = map_texts(training, count(True), schema).unionByName(map_texts(docs, count(False), schema))
-    keys = stages.write("keys", both.groupBy("key").agg(F.sum("n").alias("n")))
+    keys = stages.write("keys", count_keys(texts, find))
     ends = F.shiftright("key", 8).bitwiseAND(F.lit((1 << (8 * SPLIT)) - 1))
     dealt = keys.repartition(ends).sortWithinPartitions(ends, "key")
 
@@ -93,7 +134,7 @@ def byte_chances(docs: DataFrame, training: DataFrame, stages: Stages) -> DataFr
         return pitman_yor.fit(rows["key"].to_numpy(np.uint64), rows["n"].to_numpy(np.int64), range(SPLIT))[0]
 
     def longer(model: ByteModel, samples: int):
-        shared = docs.sparkSession.sparkContext.broadcast(model)
+        shared = texts.sparkSession.sparkContext.broadcast(model)
 
         def run(batches):
             for key, n in _together(batches):
@@ -142,12 +183,16 @@ class Frequent:
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The logarithm for each key, NaN for those not found."""
-        found, rest = np.full(len(keys), np.nan), np.arange(len(keys))
+        found, rest = np.empty(0), None
         for probe, (known, values) in enumerate(self.tables):
-            slot = self._slot(keys[rest], probe)
-            same = known[slot] == keys[rest]
-            found[rest[same]] = values[slot[same]]
-            rest = rest[~same]
+            some = keys if rest is None else keys[rest]
+            slot = self._slot(some, probe)
+            logs = np.where(known[slot] == some, values[slot], np.nan)
+            if rest is None:
+                found = logs
+            else:
+                found[rest] = logs
+            rest = np.flatnonzero(np.isnan(found))
         return found
 
 
@@ -166,17 +211,31 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     training tokens; score: log10 of the byte model's probability of the text; perplexity of it per token.
     Without training texts no token is known and all bytes are equally likely.  doc_id must be unique.
     """
-    stages = Stages(docs.sparkSession, "language-model")
-    chances = byte_chances(docs, training, stages)
+
+    def marked(rows: DataFrame, scored: bool) -> DataFrame:
+        return rows.select("doc_id", "text", F.lit(scored).alias("scored"), F.lit(not scored).alias("learned"))
+
+    return score_marked_texts(marked(docs, True).unionByName(marked(training, False)))
+
+
+def score_marked_texts(texts: DataFrame) -> DataFrame:
+    """What ``score_texts`` returns, for texts (doc_id, text) with ``scored``, learned from those with ``learned``.
+
+    A text with both marks is read once where two tables would have it read twice.
+    """
+    texts = texts.withColumn("learned", F.coalesce("learned", F.lit(False)))
+    docs, training = texts.filter("scored"), texts.filter("learned")
+    stages = Stages(texts.sparkSession, "language-model")
+    chances = byte_chances(texts, stages)
     n_bytes = chances.agg(F.sum("n")).first()[0] or 0
     top = chances.filter(F.col("n") >= max(1, MIN_KEY_SHARE * n_bytes)).toPandas().sort_values(["n", "key"], ascending=False)
     frequent = Frequent(top["key"].to_numpy(np.uint64), np.log10(top["chance"].to_numpy()))
 
-    def count(batch, texts):
-        word, times = np.unique(_words(texts)[0], return_counts=True)
-        return {"word": word.astype(np.int64), "n": times}
+    def find(part: Texts) -> tuple[np.ndarray, np.ndarray]:
+        words, _, sizes = _words(part)
+        return words, sizes
 
-    counts = stages.write("counts", map_texts(training, count, "word long; n long").groupBy("word").agg(F.sum("n").alias("n")))
+    counts = stages.write("counts", count_keys(training, find).withColumnRenamed("key", "word"))
     totals, ends = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first(), training.count()
     n, v = (totals["n"] or 0) + ends, totals["v"] + (ends > 0)
     common = counts.filter(F.col("n") >= MIN_WORD_SHARE * n).toPandas().sort_values("word")
@@ -246,6 +305,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
 def language_model_report(spark: SparkSession, tables: str) -> DataFrame:
     """Scores of every document, learned from four fifths of them."""
+    held_out = fold("doc_id", 5) == 1
     docs = read(spark, tables, "documents")
-    scores = score_texts(docs, docs.filter(fold("doc_id", 5) != 1))
-    return scores.select("doc_id", (fold("doc_id", 5) == 1).alias("held_out"), *scores.columns[1:])
+    scores = score_marked_texts(docs.select("doc_id", "text", F.lit(True).alias("scored"), (~held_out).alias("learned")))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

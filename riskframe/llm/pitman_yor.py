@@ -25,6 +25,10 @@ DISCOUNT, STRENGTH = 0.5, 1.0
 BURN_IN, SAMPLES = 4, 4
 #: Customers of a byte that are seated one by one; after them only the arrivals that open a table are drawn.
 ONE_BY_ONE = 32
+#: Tables of a byte that are opened singly after those; then the tables that a whole group of arrivals opens are drawn.
+SINGLE_TABLES = 5000
+#: Arrivals in such a group, as a share of those that sit already.
+GROUP_SHARE = 1 / 8
 
 
 def shorten(keys: np.ndarray, length: int) -> np.ndarray:
@@ -51,13 +55,25 @@ def seat(customers: np.ndarray, rate: np.ndarray, draw: Callable[[np.ndarray, in
         tables[more] += draw(more, seated) < chance
     active, step = np.flatnonzero(customers > ONE_BY_ONE), ONE_BY_ONE
     seated = np.full(len(active), float(ONE_BY_ONE))
-    while len(active):
+    while len(active) and step < ONE_BY_ONE + SINGLE_TABLES:
         weight = seated - DISCOUNT * tables[active]
         with np.errstate(over="ignore", divide="ignore"):
             seated = seated + 1 + np.floor(weight * (draw(active, step) ** (-1 / rate[active]) - 1))
         inside = seated <= customers[active]
         active, seated, step = active[inside], seated[inside], step + 1
         tables[active] += 1
+    while len(active):
+        weight = seated - DISCOUNT * tables[active]
+        group = np.minimum(np.ceil(GROUP_SHARE * weight), customers[active] - seated)
+        # The chance that an arrival opens a table falls as the group sits down; that of its middle one stands for all.
+        middle = weight + group / 2 * (1 + DISCOUNT * np.expm1(-rate[active] / weight))
+        chance = -np.expm1(-rate[active] / middle)
+        normal = np.sqrt(-2 * np.log1p(-draw(active, step))) * np.cos(2 * np.pi * draw(active, step + 1))
+        opened = np.rint(group * chance + normal * np.sqrt(group * chance * (1 - chance)))
+        tables[active] += np.clip(opened, 0, group).astype(np.int64)
+        seated += group
+        left = seated < customers[active]
+        active, seated, step = active[left], seated[left], step + 2
     return tables
 
 

@@ -162,6 +162,34 @@ def test_language_model_learns_rare_words_of_a_large_corpus(spark, monkeypatch):
     assert all(math.isclose(found[k]["score"], again[k]["score"], rel_tol=1e-9) for k in range(2))
 
 
+def test_texts_with_both_marks_score_like_two_tables(spark, monkeypatch):
+    docs = documents(spark, [prose(k, 80) for k in range(20)] + ODD[:-1])
+    expected = by_id(language_model.score_texts(docs, docs.filter("doc_id % 5 <> 1")))
+    monkeypatch.setattr(language_model, "COUNTED_AT_ONCE", 100)
+    marked = docs.selectExpr("doc_id", "text", "true AS scored", "doc_id % 5 <> 1 AS learned")
+    found = by_id(language_model.score_marked_texts(marked))
+    assert found.keys() == expected.keys()
+    for k, row in expected.items():
+        assert all(math.isclose(found[k][c], row[c], rel_tol=1e-9) for c in row.asDict())
+
+
+def test_seating_many_customers_takes_few_steps(monkeypatch):
+    customers, rate, steps = np.full(40, 10**6), np.linspace(2000, 6000, 40), []
+    draws = np.random.default_rng(5)
+
+    def draw(at, step):
+        steps.append(step)
+        return draws.random(len(at))
+
+    monkeypatch.setattr(pitman_yor, "SINGLE_TABLES", 10**9, raising=False)
+    singly = pitman_yor.seat(customers, rate, draw)
+    monkeypatch.undo()
+    steps.clear()
+    tables = pitman_yor.seat(customers, rate, draw)
+    assert len(steps) < 6000 < singly.min()
+    assert np.allclose(tables, singly, rtol=0.05) and math.isclose(tables.sum(), singly.sum(), rel_tol=0.005)
+
+
 def test_chances_after_one_seating_add_up_to_one():
     draw = np.random.default_rng(3)
     keys, counts = np.unique(draw.integers(0, 3, (5000, 6)) @ (256 ** np.arange(6)), return_counts=True)
